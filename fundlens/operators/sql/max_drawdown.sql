@@ -27,7 +27,6 @@ WITH src AS (
          100.0 * CAST(coalesce(c.sum_profit, 0) AS DOUBLE) AS num,
          CAST(b.base + coalesce(c.sum_in, 0) AS DOUBLE) AS divisor
   FROM cum c JOIN base b ON c.cust_no = b.cust_no
-)
 ), curve AS (
 SELECT cust_no AS uid, occur_date,
        CASE WHEN divisor = 0 THEN 0.0
