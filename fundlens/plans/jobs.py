@@ -151,3 +151,57 @@ def fund_score_accumulate_job(spark: SparkSession, source_dir: str) -> DataFrame
         .alias("amount")).where(F.col("kind").isNotNull())
     del clean_fund_trades
     return keyed.accumulate_scores(ops)
+
+
+def calendar_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date helpers for every trading day of the calendar version in force."""
+    from fundlens.functions.dates import calendar_columns
+    from fundlens.sources.tables import latest_version, parse_yyyymmdd
+    f = features(spark, source_dir)
+    cal = latest_version(f.src.trade_calendar, "etl_dt", f.p.as_of)
+    days = cal.select(parse_yyyymmdd("occur_date").alias("d")).where(F.col("d").isNotNull()).distinct()
+    return days.select(*calendar_columns("d", f.p.as_of))
+
+
+# Source columns the nightly feature jobs cannot run without.
+NIGHTLY_REQUIRED = [
+    ("security_pnl", "d_profit"), ("security_pnl", "d_begin_position"), ("security_pnl", "d_asset_in"),
+    ("cust_assets", "asset_jz"), ("cust_assets", "stk_gp_jz"), ("fund_holdings", "stock_asset"),
+    ("stock_holdings", "stock_balance"), ("fund_trades", "app_amt"), ("bank_transfers", "occur_bal"),
+    ("app_clicks", "event_time"), ("cust_info", "risk_tolerance"), ("instrument_tags", "weight"),
+    ("index_returns", "chg_1y"), ("trade_calendar", "occur_date"),
+]
+# The older risk scorecards also read the separate risk label's value.
+LEGACY_REQUIRED = [("cust_info", "evaluate_value")]
+READINESS_PAIRS = NIGHTLY_REQUIRED[:11] + LEGACY_REQUIRED + NIGHTLY_REQUIRED[11:]
+
+
+def readiness_inputs(src: Sources, as_of: date) -> dict[str, DataFrame]:
+    """The rows each source contributes to a run as of ``as_of``."""
+    from fundlens.sources.tables import latest_version
+    d = F.lit(as_of)
+    tables = {t: src.table(t).where(F.col("etl_dt") <= d)
+              for t in ("security_pnl", "cust_assets", "fund_holdings", "stock_holdings",
+                        "fund_trades", "bank_transfers", "cust_info")}
+    tables["app_clicks"] = src.app_clicks.where(F.col("ds") <= d)
+    tables["instrument_tags"] = latest_version(src.instrument_tags, "init_date", as_of)
+    tables["index_returns"] = latest_version(src.index_returns, "init_date", as_of)
+    tables["trade_calendar"] = latest_version(src.trade_calendar, "etl_dt", as_of)
+    return tables
+
+
+def source_readiness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every required source column exists and has values up to the business date."""
+    from fundlens.operators.tables import column_readiness
+    f = features(spark, source_dir)
+    return column_readiness(readiness_inputs(f.src, f.p.as_of), READINESS_PAIRS)
+
+
+def customer_record_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current record per customer folded from its versions up to the business date."""
+    from fundlens.operators.tables import fold_versions
+    from fundlens.sources.tables import trim_cols
+    f = features(spark, source_dir)
+    versions = trim_cols(f.src.cust_info.where(F.col("etl_dt") <= F.lit(f.p.as_of)), "cust_no")
+    versions = versions.dropDuplicates(["cust_no", "etl_dt"])
+    return fold_versions(versions, "cust_no", "etl_dt", keep_blank=["close_date"])

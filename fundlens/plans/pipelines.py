@@ -1,0 +1,209 @@
+"""Jobs that write tables: typed load, return backfill and the nightly batch.
+
+Written tables live in a warehouse folder on shared storage. Every write
+replaces whole partitions, so a job that is retried, stopped and restarted,
+or run twice, leaves the tables as one clean run would. Later steps read
+what earlier steps wrote, which also keeps each step's plan short.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundlens.operators import performance
+from fundlens.operators.tables import (incremental_refresh, read_table,
+                                       write_snapshot)
+from fundlens.params import RunParams, add_months, month_end
+from fundlens.plans import jobs
+from fundlens.plans.features import Features
+from fundlens.session import fresh_dir
+from fundlens.sources.schemas import SCHEMAS
+from fundlens.sources.tables import Sources, between, parse_yyyymmdd, trim_cols
+
+
+# ---------------------------------------------------------------- typed load
+def load_security_pnl(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw P&L rows into typed rows and quarantined rows.
+
+    Returns ``(loaded, quarantine)``: loaded rows have trimmed ids and a
+    date ``occur_date`` and are distinct; rows whose ``occur_date`` is not a
+    calendar date keep their raw values with ``reason = 'bad_date'``.
+    """
+    trimmed = trim_cols(raw, "cust_no", "fund_acct", "sec_code").withColumn(
+        "_day", parse_yyyymmdd("occur_date"))
+    loaded = (trimmed.where(F.col("_day").isNotNull())
+              .withColumn("occur_date", F.col("_day")).drop("_day").dropDuplicates())
+    quarantine = raw.where(parse_yyyymmdd("occur_date").isNull()).withColumn(
+        "reason", F.lit("bad_date"))
+    return loaded, quarantine
+
+
+def write_security_pnl(spark: SparkSession, source_path: str, target: str,
+                       quarantine_path: str) -> DataFrame:
+    """Load raw P&L with its declared schema into a table partitioned by load date."""
+    raw = spark.read.schema(SCHEMAS["security_pnl"]).parquet(source_path)
+    loaded, quarantine = load_security_pnl(raw)
+    write_snapshot(loaded, target, partition_col="etl_dt")
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    return read_table(spark, target, None)
+
+
+def security_pnl_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed daily P&L table loaded from the source folder."""
+    out = fresh_dir(spark, "security-pnl-load")
+    return write_security_pnl(spark, f"{source_dir}/security_pnl.parquet", f"{out}/security_pnl",
+                              f"{out}/security_pnl_quarantine")
+
+
+# ---------------------------------------------------------------- backfill
+def month_ends(first: date, last: date) -> list[date]:
+    out, d = [], month_end(first)
+    while d <= last:
+        out.append(d)
+        d = month_end(add_months(date(d.year, d.month, 1), 1))
+    return out
+
+
+def period_return_backfill(security_pnl: DataFrame, as_of_dates: list[date]) -> DataFrame:
+    """One-year return evaluated at each as-of date, one partition per date.
+
+    The daily roll-up runs once over the union of all windows; each daily
+    row is then assigned to every as-of date whose window holds its load
+    date (at most one per date, a fixed small list), so there is one scan
+    and one aggregate instead of one job per date.
+    """
+    lo = min(add_months(a, -12) for a in as_of_dates)
+    hi = max(as_of_dates)
+    daily = performance.daily_pnl(security_pnl, lo, hi)
+    dates = F.array(*[F.lit(a) for a in sorted(as_of_dates)])
+    with_asof = daily.withColumn("_asof", F.explode(F.filter(
+        dates, lambda a: (F.col("init_date") >= F.add_months(a, -12)) & (F.col("init_date") <= a))))
+    base = (F.coalesce("d_begin_position", F.lit(0)) + F.coalesce("d_begin_midway_asset", F.lit(0))
+            + F.coalesce("d_begin_debt", F.lit(0)))
+    per = with_asof.groupBy("_asof", F.col("cust_no").alias("uid")).agg(
+        F.sum("d_profit").alias("_profit"), F.sum("d_asset_in").alias("_in"),
+        F.min(F.struct("init_date", "occur_date", base.alias("base"))).alias("_first"))
+    from fundlens.functions.numeric import ratio_pct, zero_if_null
+    return per.select(
+        F.col("_asof").alias("init_date"), "uid", F.add_months("_asof", -12).alias("start_time"),
+        F.col("_asof").alias("end_time"), F.lit("1Y").alias("type"),
+        ratio_pct(zero_if_null("_profit"), F.col("_first.base") + zero_if_null("_in"), 4)
+        .alias("profit_ratio"))
+
+
+def write_backfill(spark: SparkSession, security_pnl: DataFrame, as_of_dates: list[date],
+                   target: str) -> list[date]:
+    """Write the backfill, resuming at the first as-of date not yet written."""
+    done = read_table(spark, target)
+    have = set() if done is None else {r[0] for r in done.select("init_date").distinct().collect()}
+    pending = sorted(as_of_dates)
+    for i, a in enumerate(pending):
+        if a not in have:
+            pending = pending[i:]
+            break
+    else:
+        return []
+    write_snapshot(period_return_backfill(security_pnl, pending), target)
+    return pending
+
+
+BACKFILL_COLUMNS = ["init_date", "uid", "start_time", "end_time", "type", "profit_ratio"]
+
+
+def period_return_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end one-year returns from July 2025 to May 2026, plus the business date."""
+    src = Sources(spark, source_dir)
+    dates = month_ends(date(2025, 7, 1), date(2026, 5, 31)) + [jobs.NIGHTLY_AS_OF]
+    target = fresh_dir(spark, "period-return-backfill") + "/period_return"
+    write_backfill(spark, src.security_pnl, dates, target)
+    return read_table(spark, target).select(*BACKFILL_COLUMNS)
+
+
+# ---------------------------------------------------------------- nightly batch
+NIGHTLY_STEPS = [
+    "period_return", "return_curve", "max_drawdown", "holding_spells", "holding_period",
+    "weekly_position", "stock_activity", "customer_segments", "risk_tolerance", "fund_affinity",
+    "stock_affinity", "tag_affinity", "tag_dictionary", "fund_type_dictionary", "latest_purchases",
+    "purchased_fund_types", "held_fund_types", "suitable_fund_type", "preferred_fund_types",
+    "behaviour_features", "propensity_new_fund", "propensity_existing_fund", "customer_profile",
+]
+
+
+class NotReady(RuntimeError):
+    pass
+
+
+def _completed(spark: SparkSession, warehouse: str, as_of: date) -> set[str]:
+    log = read_table(spark, f"{warehouse}/_completed")
+    if log is None:
+        return set()
+    return {r[0] for r in log.where(F.col("as_of") == F.lit(as_of)).select("step").distinct().collect()}
+
+
+def _mark(spark: SparkSession, warehouse: str, step: str, as_of: date) -> None:
+    spark.createDataFrame([(step, as_of)], "step string, as_of date").write.mode("append").parquet(
+        f"{warehouse}/_completed")
+
+
+def _stored(spark: SparkSession, warehouse: str, step: str, as_of: date, columns: list[str]) -> DataFrame:
+    table = spark.read.parquet(f"{warehouse}/{step}")
+    part = table.where(F.col("init_date") == F.lit(as_of))
+    return part.select(*columns)
+
+
+def run_nightly(spark: SparkSession, sources: Sources, params: RunParams, warehouse: str) -> DataFrame | None:
+    """Gate on source readiness, run every feature step for ``params.as_of`` and
+    return the profile.
+
+    Steps run in dependency order; each writes its table's partition for the
+    business date and later steps read the written tables. A completion log
+    records finished steps, so a stopped run restarts at the first step that
+    did not finish, and a second run rewrites nothing. Returns None (having
+    written nothing) when a required source column is missing or empty.
+    """
+    from fundlens.operators.tables import column_readiness
+    as_of = params.as_of
+    ready = column_readiness(jobs.readiness_inputs(sources, as_of), jobs.NIGHTLY_REQUIRED)
+    missing = [r for r in ready.where(~F.col("ready")).collect()]
+    if missing:
+        return None
+    done = _completed(spark, warehouse, as_of)
+    features = Features(sources, params)
+
+    daily_path = f"{warehouse}/daily_pnl"
+    if "daily_pnl" not in done:
+        incremental_refresh(spark, daily_path,
+                            lambda start: performance.daily_pnl(sources.security_pnl, start, as_of),
+                            params.daily_pnl_start, as_of)
+        _mark(spark, warehouse, "daily_pnl", as_of)
+    features.use("daily_pnl", spark.read.parquet(daily_path).where(
+        between("init_date", params.daily_pnl_start, as_of)).select(*performance.DAILY_PNL_COLUMNS))
+
+    restart = False
+    for step in NIGHTLY_STEPS:
+        columns = features.table(step).columns
+        if restart or step not in done:
+            restart = True
+            df = features.table(step)
+            if "init_date" not in df.columns:
+                df = df.withColumn("init_date", F.lit(as_of))
+            elif step == "weekly_position":
+                df = df.where(F.col("init_date") == F.lit(as_of))
+            write_snapshot(df, f"{warehouse}/{step}", as_of=as_of)
+            _mark(spark, warehouse, step, as_of)
+        features.use(step, _stored(spark, warehouse, step, as_of, columns))
+    return features.customer_profile
+
+
+def nightly_profile_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the nightly batch into a new warehouse folder and return its profile."""
+    warehouse = fresh_dir(spark, "nightly")
+    params = RunParams(as_of=jobs.NIGHTLY_AS_OF)
+    profile = run_nightly(spark, Sources(spark, source_dir), params, warehouse)
+    if profile is None:
+        empty = Features(Sources(spark, source_dir), params).customer_profile
+        return empty.limit(0)
+    return profile
