@@ -45,9 +45,10 @@ def test_incremental_refresh_equals_full_load_after_a_stop(spark, sf0001):
 
     def build(as_of):
         return lambda s: performance.daily_pnl(src.security_pnl, s, as_of)
-    incremental_refresh(spark, target, build(date(2026, 6, 19)), start, date(2026, 6, 19))
-    stopped = src.security_pnl.where(F.col("etl_dt") > F.lit(date(2026, 6, 19))).agg(
-        F.min("etl_dt")).first()[0]
+    loads = [r[0] for r in src.security_pnl.where(F.col("etl_dt") <= F.lit(D)).select("etl_dt")
+             .distinct().orderBy(F.col("etl_dt").desc()).limit(2).collect()]
+    stopped, earlier = loads[0], loads[1]
+    incremental_refresh(spark, target, build(earlier), start, earlier)
     partial = performance.daily_pnl(src.security_pnl, stopped, stopped)
     write_snapshot(partial.limit(1), target, as_of=stopped)
     first = incremental_refresh(spark, target, build(D), start, D)
