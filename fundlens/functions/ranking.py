@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
 
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
@@ -21,7 +20,7 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
 
 
 def prefix_weight(df: DataFrame, order: Sequence[str | Column], weight: str,
-                  out: str = "before", buckets: int = DEFAULT_BUCKETS,
+                  out: str = "before", buckets: int | None = None,
                   total_out: str | None = None) -> DataFrame:
     """Adds ``out`` = sum of ``weight`` over rows strictly earlier in ``order``.
 
@@ -29,11 +28,14 @@ def prefix_weight(df: DataFrame, order: Sequence[str | Column], weight: str,
 
     Rows must be distinct in the ordering key (aggregate first). The range
     repartition samples the key, so buckets are balanced even when the values
-    cluster.
+    cluster. Without ``buckets`` the session's shuffle partition count is
+    used, which adaptive execution may coalesce (neighbouring ranges merge,
+    so bucket order still follows key order).
     """
     order_cols = _order_cols(order)
-    ranged = (df.repartitionByRange(buckets, *order_cols)
-              .withColumn("_bucket", F.spark_partition_id()))
+    ranged_input = (df.repartitionByRange(buckets, *order_cols) if buckets
+                    else df.repartitionByRange(*order_cols))
+    ranged = ranged_input.withColumn("_bucket", F.spark_partition_id())
     in_bucket = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn(
@@ -54,7 +56,7 @@ def prefix_weight(df: DataFrame, order: Sequence[str | Column], weight: str,
 
 
 def rank_min(df: DataFrame, value: str, out: str = "rank", count_out: str | None = None,
-             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+             buckets: int | None = None) -> DataFrame:
     """SQL ``rank()`` over the whole table by ascending ``value``, NULL first.
 
     rank = 1 + number of rows with a strictly smaller value; ties share the
@@ -76,7 +78,7 @@ def rank_min(df: DataFrame, value: str, out: str = "rank", count_out: str | None
 
 
 def row_number_global(df: DataFrame, order: Sequence[str | Column], out: str = "rank",
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """1-based position of each row in a total order (the key must be unique)."""
     with_one = df.withColumn("_one", F.lit(1))
     ranked = prefix_weight(with_one, order, "_one", out="_before", buckets=buckets)

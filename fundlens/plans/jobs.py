@@ -205,3 +205,47 @@ def customer_record_merge_job(spark: SparkSession, source_dir: str) -> DataFrame
     versions = trim_cols(f.src.cust_info.where(F.col("etl_dt") <= F.lit(f.p.as_of)), "cust_no")
     versions = versions.dropDuplicates(["cust_no", "etl_dt"])
     return fold_versions(versions, "cust_no", "etl_dt", keep_blank=["close_date"])
+
+
+RECOMMENDATIONS_PER_CUSTOMER = 5     # the marketing task's recommendation count
+MODEL_LABEL_MONTHS = 1               # purchases in the month after the training date are labels
+
+
+def marketing_rejects(f: Features) -> DataFrame:
+    """Customers a marketing task must not contact: organisations and customers not in
+    normal status in the latest customer version."""
+    info = f.customer_info
+    return info.where(~((F.col("cust_status") == "0") & (F.col("is_org") == "0"))
+                      | F.col("cust_status").isNull() | F.col("is_org").isNull()).select(
+        F.col("cust_no").alias("uid"))
+
+
+def fund_recommendation_topn_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five recommended funds per contactable customer, excluding funds bought or held."""
+    from fundlens.operators.fund_types import _held_on
+    from fundlens.operators.recommend import fund_recommendations
+    f = features(spark, source_dir)
+    seen = f.latest_purchases.select("uid", "fund_code").unionByName(_held_on(f.src.fund_holdings, f.p.as_of))
+    return fund_recommendations(f.tag_affinity, f.src.instrument_tags, seen, marketing_rejects(f),
+                                RECOMMENDATIONS_PER_CUSTOMER, f.p.as_of)
+
+
+def _model_inputs(f: Features) -> DataFrame:
+    from fundlens.operators.recommend import model_inputs
+    return model_inputs(f.customer_segments, f.period_return, f.max_drawdown, f.customer_holding_days,
+                        f.weekly_position_at_d, f.assets_on_d, f.behaviour_features)
+
+
+def purchase_propensity_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learned purchase propensity: trained on features a month before the business date
+    with the purchases of the following month as labels, then applied at the business date."""
+    from fundlens.operators.recommend import (purchase_labels, score_propensity,
+                                              train_propensity_model)
+    from fundlens.params import add_months
+    now = features(spark, source_dir)
+    then_date = add_months(now.p.as_of, -MODEL_LABEL_MONTHS)
+    then = features(spark, source_dir, then_date)
+    labels = purchase_labels(now.src.fund_trades, then_date, now.p.as_of)
+    model, auc = train_propensity_model(_model_inputs(then), labels)
+    scored = score_propensity(model, _model_inputs(now))
+    return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))
