@@ -219,3 +219,29 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     """First row per key in ``order`` (a rank filter Spark applies map-side)."""
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def patch_rows(base: DataFrame, patch: DataFrame, key: str, as_of: date,
+               blank_is_null: bool = False, stamp_col: str | None = "upd_date") -> DataFrame:
+    """Partial update by key: NULL patch values keep the old value.
+
+    With ``blank_is_null`` an empty text value also keeps the old value.
+    Patch rows for unknown keys are ignored; patched rows get ``stamp_col``
+    set to ``as_of``. A soft delete is a patch of the delete flag.
+    """
+    fields = [c for c in patch.columns if c != key and c in base.columns]
+    renamed = patch.select(key, *[F.col(c).alias(f"_new_{c}") for c in fields],
+                           F.lit(True).alias("_patched"))
+    joined = base.join(renamed, key, "left")
+    cols = []
+    for c in base.columns:
+        if c in fields:
+            new = F.col(f"_new_{c}")
+            if blank_is_null and dict(base.dtypes)[c] == "string":
+                new = F.when(F.trim(new) != "", new)
+            cols.append(F.coalesce(new, F.col(c)).alias(c))
+        elif stamp_col and c == stamp_col:
+            cols.append(F.when(F.col("_patched"), F.lit(as_of)).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return joined.select(*cols)
