@@ -123,12 +123,15 @@ def suitable_type_expr(position, ret, index, score):
             .when(light & known & ~beats, _first_bound(score, r[("light", "lags")])))
 
 
-def benchmark_return(index_returns: DataFrame, benchmark: str, as_of: date):
-    """One-year change of the benchmark on D, from its latest load ≤ D."""
+def benchmark_return(index_returns: DataFrame, benchmark: str, as_of: date) -> float | None:
+    """One-year change of the benchmark on D, from its latest load on or before D.
+
+    A single number, read once before the customer-side plan is built.
+    """
     rows = index_returns.where(
         (F.col("secucode") == benchmark) & (F.col("tradedate") == F.lit(as_of))
         & (F.col("init_date") <= F.lit(as_of)))
-    return rows.agg(F.max_by("chg_1y", "init_date").alias("index_1y"))
+    return rows.agg(F.max_by("chg_1y", "init_date")).first()[0]
 
 
 def suitable_fund_type(weekly: DataFrame, returns: DataFrame, risk: DataFrame,
@@ -136,17 +139,13 @@ def suitable_fund_type(weekly: DataFrame, returns: DataFrame, risk: DataFrame,
     """Suitable fund type from stock position, return against a benchmark and risk.
 
     Customers: the weekly position of the week ending D, with a risk score.
-    The benchmark value is a single number, attached with a one-row broadcast.
     """
     week = weekly.where(F.col("init_date") == F.lit(as_of)).select("uid", "stock_position")
     scored = risk.where(F.col("risk_score").isNotNull()).select("uid", "score")
-    base = (week.join(scored, "uid")
-            .join(returns.select("uid", "profit_ratio"), "uid", "left")
-            .withColumn("_one", F.lit(1)))
-    index = benchmark_return(index_returns, benchmark, as_of).withColumn("_one", F.lit(1))
-    joined = base.join(F.broadcast(index), "_one", "left")
-    kind = suitable_type_expr(F.col("stock_position"), F.col("profit_ratio"),
-                              F.col("index_1y"), F.col("score"))
+    joined = (week.join(scored, "uid")
+              .join(returns.select("uid", "profit_ratio"), "uid", "left"))
+    index = F.lit(benchmark_return(index_returns, benchmark, as_of)).cast("double")
+    kind = suitable_type_expr(F.col("stock_position"), F.col("profit_ratio"), index, F.col("score"))
     return joined.select("uid", F.lit("suitable").alias("type"), kind.alias("cust_fundtype"))
 
 

@@ -155,7 +155,8 @@ def risk_tolerance(drawdown: DataFrame, segments: DataFrame, cust_info: DataFram
     """Half drawdown percentile, half risk grade, for active individuals with assets."""
     pct = percentile if percentile is not None else drawdown_percentile(
         risk_population(drawdown, segments))
-    info = latest_customer_info(cust_info, as_of).select(
+    info = latest_customer_info(cust_info, as_of, [
+        "cust_status", "is_org", "risk_tolerance", "max_net_asset"]).select(
         F.col("cust_no").alias("uid"), "cust_status", "is_org", "risk_tolerance", "max_net_asset")
     scored = pct.join(info, "uid", "left")
     eligible = F.coalesce(active_individual() & (F.col("max_net_asset") > 0), F.lit(False))
@@ -177,7 +178,7 @@ def risk_tolerance_legacy(drawdown: DataFrame, segments: DataFrame, risk_label:
 
 def risk_label_from_customers(cust_info: DataFrame, as_of: date) -> DataFrame:
     """Risk label per customer from the latest customer version, in any status."""
-    return latest_customer_info(cust_info, as_of).select(
+    return latest_customer_info(cust_info, as_of, ["risk_tolerance"]).select(
         F.col("cust_no").alias("uid"), F.col("risk_tolerance").alias("label"))
 
 

@@ -87,7 +87,9 @@ class Features:
     @property
     def customer_info(self):
         return self._get("customer_info", lambda: latest_customer_info(
-            self.src.cust_info, self.p.as_of))
+            self.src.cust_info, self.p.as_of, [
+                "cust_status", "is_org", "open_date", "close_date", "education_level",
+                "profession", "risk_tolerance", "max_net_asset"]))
 
     @property
     def stock_activity(self):

@@ -88,15 +88,18 @@ def parse_yyyymmdd(col: str | Column) -> Column:
     return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
 
 
-def latest_customer_info(cust_info: DataFrame, as_of: date) -> DataFrame:
+def latest_customer_info(cust_info: DataFrame, as_of: date,
+                         columns: list[str] | None = None) -> DataFrame:
     """One row per trimmed ``cust_no``: its newest version loaded up to ``as_of``.
 
     Rows sharing ``cust_no`` and ``etl_dt`` are copies, so the newest version
     is a single ``max`` over a struct led by ``etl_dt``; the aggregate combines
     map-side, so a customer with many versions never lands in one task whole.
+    ``columns`` limits the attributes carried (and read from storage).
     """
     info = trim_cols(cust_info.where(F.col("etl_dt") <= F.lit(as_of)), "cust_no")
-    rest = [c for c in info.columns if c not in ("cust_no", "etl_dt")]
+    rest = [c for c in info.columns if c not in ("cust_no", "etl_dt")
+            and (columns is None or c in columns)]
     newest = info.groupBy("cust_no").agg(
         F.max(F.struct("etl_dt", *rest)).alias("_v"))
     return newest.select("cust_no", *[F.col(f"_v.{c}").alias(c) for c in rest],
