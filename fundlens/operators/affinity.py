@@ -38,13 +38,13 @@ def _share(value: str, total: str) -> Column:
 def _held_funds(fund_holdings: DataFrame, as_of: date, lo: date) -> DataFrame:
     """Per (customer, fund) held in ``[lo, as_of]``: last held day and value on D.
 
-    Trimming and the two conditional sums run in one aggregate that combines
-    map-side, so a customer with a huge number of snapshots is never moved
-    as a whole before it is reduced to one row per fund.
+    Rows are partitioned once by (customer, fund): removing repeats and the
+    per-fund aggregate share that shuffle, and a pair holds at most one row
+    per snapshot day, so no task gets a customer's whole history.
     """
     rows = fund_holdings.where(between("etl_dt", lo, as_of) & between("occur_date", lo, as_of))
     rows = trim_cols(rows, "cust_no", "fund_code").where(F.col("fund_code") != EXCLUDED_FUND)
-    rows = rows.dropDuplicates()
+    rows = rows.repartition("cust_no", "fund_code").dropDuplicates()
     on_d = (F.col("occur_date") == F.lit(as_of)) & (F.col("etl_dt") == F.lit(as_of))
     pairs = rows.groupBy(F.col("cust_no").alias("uid"), "fund_code").agg(
         F.max("occur_date").alias("_last"),
@@ -77,7 +77,8 @@ def fund_affinity_legacy(fund_holdings: DataFrame, as_of: date, lo: date) -> Dat
 
 def _stock_rows(stock_holdings: DataFrame, as_of: date, lo: date) -> DataFrame:
     rows = stock_holdings.where(between("etl_dt", lo, as_of) & between("occur_date", lo, as_of))
-    return trim_cols(rows, "cuid", "cust_no", "sec_code", "sec_type").dropDuplicates()
+    rows = trim_cols(rows, "cuid", "cust_no", "sec_code", "sec_type")
+    return rows.repartition("cust_no", "sec_code").dropDuplicates()
 
 
 def _asset_on(cust_assets: DataFrame, as_of: date) -> DataFrame:
