@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +20,32 @@ from fundlens.params import RunParams
 from fundlens.sources.tables import Sources, latest_customer_info
 
 
+# Feature tables read by more than one downstream job.
+SHARED_TABLES = frozenset({
+    "daily_pnl", "period_return", "max_drawdown", "customer_info", "customer_segments",
+    "weekly_position", "risk_tolerance", "fund_affinity", "stock_affinity", "tag_affinity",
+    "latest_purchases", "preferred_fund_types", "behaviour_features", "holding_spells",
+    "propensity_new_fund", "propensity_existing_fund"})
+
+
 class Features:
     def __init__(self, sources: Sources, params: RunParams,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, materialize: bool = False):
         self.src = sources
         self.p = params
         self._tables: dict[str, DataFrame] = dict(tables or {})
+        self.materialize = materialize
 
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build a table once. With ``materialize`` the tables several jobs share
+        are persisted (memory, spilling to disk) when first computed, so the
+        branches of a composite job read them instead of recomputing them; a
+        lost block is rebuilt from its lineage."""
         if name not in self._tables:
-            self._tables[name] = build()
+            df = build()
+            if self.materialize and name in SHARED_TABLES:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._tables[name] = df
         return self._tables[name]
 
     def use(self, name: str, df: DataFrame) -> None:

@@ -23,8 +23,10 @@ PREVIOUS_RUN = date(2026, 6, 12)     # the weekly run before it, for change repo
 CAMPAIGN_FUND_TYPE = "101"           # equity-biased hybrid: the new fund's type
 
 
-def features(spark: SparkSession, source_dir: str, as_of: date = NIGHTLY_AS_OF) -> Features:
-    return Features(Sources(spark, source_dir), RunParams(as_of=as_of))
+def features(spark: SparkSession, source_dir: str, as_of: date = NIGHTLY_AS_OF,
+             materialize: bool = False) -> Features:
+    return Features(Sources(spark, source_dir), RunParams(as_of=as_of), materialize=materialize)
+
 
 
 def _feature_job(name: str):
