@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feature jobs return.
+"""Oracle SQL (DuckDB dialect) stating what the feature jobs return.
 
 Each ``operators/sql/<job>.sql`` computes one job's rows for the shipped
 nightly business date, written in the plain relational form (self-joins
@@ -13,7 +13,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name → reference SQL text."""
+    """Job name → oracle SQL text."""
     folder = resources.files("fundlens.operators") / "sql"
     return {p.name[:-4]: p.read_text(encoding="utf-8")
             for p in folder.iterdir() if p.name.endswith(".sql")}

@@ -9,7 +9,7 @@ from compare import assert_same_rows, spark_rows
 from fundlens.operators import performance
 from fundlens.operators.tables import incremental_refresh, read_table, write_snapshot
 from fundlens.params import RunParams
-from fundlens.plans import jobs, pipelines
+from fundlens.plans import jobs, runs
 from fundlens.plans.features import Features
 from fundlens.sources.tables import Sources
 
@@ -62,13 +62,13 @@ def test_incremental_refresh_equals_full_load_after_a_stop(spark, sf0001):
 
 def test_backfill_partition_for_d_equals_period_return(spark, sf0001):
     src = Sources(spark, sf0001)
-    back = pipelines.period_return_backfill(src.security_pnl, [date(2026, 5, 31), D])
+    back = runs.period_return_backfill(src.security_pnl, [date(2026, 5, 31), D])
     at_d = back.where(F.col("init_date") == F.lit(D)).select("uid", "profit_ratio")
     want = jobs.period_return_job(spark, sf0001).select("uid", "profit_ratio")
     assert_same_rows(spark_rows(at_d, at_d.columns), spark_rows(want, at_d.columns), at_d.columns)
     # rows loaded after an as-of date never reach its partition
     may = back.where(F.col("init_date") == F.lit(date(2026, 5, 31))).select("uid", "profit_ratio")
-    alone = pipelines.period_return_backfill(
+    alone = runs.period_return_backfill(
         src.security_pnl.where(F.col("etl_dt") <= F.lit(date(2026, 5, 31))), [date(2026, 5, 31)])
     assert_same_rows(spark_rows(may, may.columns), spark_rows(alone, may.columns), may.columns)
 
@@ -77,19 +77,19 @@ def test_nightly_batch_gates_resumes_and_is_idempotent(spark, sf0001):
     warehouse = scratch() + "/wh"
     params = RunParams(as_of=D)
     src = Sources(spark, sf0001)
-    profile = pipelines.run_nightly(spark, src, params, warehouse)
+    profile = runs.run_nightly(spark, src, params, warehouse)
     want = Features(src, params).customer_profile
     cols = want.columns
     assert_same_rows(spark_rows(profile, cols), spark_rows(want, cols), cols)
     # a second run rewrites nothing and returns the same rows
     log_before = spark.read.parquet(f"{warehouse}/_completed").count()
-    again = pipelines.run_nightly(spark, src, params, warehouse)
+    again = runs.run_nightly(spark, src, params, warehouse)
     assert spark.read.parquet(f"{warehouse}/_completed").count() == log_before
     assert_same_rows(spark_rows(again, cols), spark_rows(want, cols), cols)
     # a source column without values stops the run before anything is written
     empty_warehouse = scratch() + "/wh2"
     broken = src.with_tables(security_pnl=src.security_pnl.withColumn("d_profit", F.lit(None).cast("decimal(18,2)")))
-    assert pipelines.run_nightly(spark, broken, params, empty_warehouse) is None
+    assert runs.run_nightly(spark, broken, params, empty_warehouse) is None
     assert read_table(spark, empty_warehouse + "/_completed") is None
 
 
@@ -98,15 +98,15 @@ def test_nightly_batch_resumes_after_a_stop(spark, sf0001):
     params = RunParams(as_of=D)
     src = Sources(spark, sf0001)
     # a run that stopped after the first three steps
-    full_log = pipelines.NIGHTLY_STEPS
+    full_log = runs.NIGHTLY_STEPS
     try:
-        pipelines.NIGHTLY_STEPS = full_log[:3]
-        pipelines.run_nightly(spark, src, params, warehouse)
+        runs.NIGHTLY_STEPS = full_log[:3]
+        runs.run_nightly(spark, src, params, warehouse)
     finally:
-        pipelines.NIGHTLY_STEPS = full_log
+        runs.NIGHTLY_STEPS = full_log
     done = {r.step for r in spark.read.parquet(f"{warehouse}/_completed").collect()}
     assert done == {"daily_pnl", *full_log[:3]}
-    profile = pipelines.run_nightly(spark, src, params, warehouse)
+    profile = runs.run_nightly(spark, src, params, warehouse)
     want = Features(src, params).customer_profile
     cols = want.columns
     assert_same_rows(spark_rows(profile, cols), spark_rows(want, cols), cols)
@@ -115,6 +115,6 @@ def test_nightly_batch_resumes_after_a_stop(spark, sf0001):
 def test_typed_load_quarantines_bad_dates(spark):
     from tests_rows_helper import bad_date_rows
     raw, expected_good = bad_date_rows(spark)
-    loaded, quarantine = pipelines.load_security_pnl(raw)
+    loaded, quarantine = runs.load_security_pnl(raw)
     assert loaded.count() == expected_good
     assert [r.reason for r in quarantine.collect()] == ["bad_date", "bad_date"]
