@@ -7,6 +7,7 @@ state for streaming jobs lives in RocksDB rather than executor memory.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,12 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a
-    machine-local temporary folder, so a missing setting is an error.
+    ``SparkContext.setCheckpointDir``). On a cluster a missing setting is an
+    error, because a machine-local folder is not shared by the executors.
+    Only a local-mode session (driver and executors in one process) gets a
+    temporary folder of its own, registered as its checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="fundlens-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
