@@ -138,3 +138,49 @@ def exclude_seen(candidates: DataFrame, seen: DataFrame, keys: Sequence[str],
     marks = seen.select(*keys).distinct().withColumn(flag, F.lit(True))
     return candidates.join(marks, list(keys), "left").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def member_ranks(scores: DataFrame, key: str, member: str, score: str) -> DataFrame:
+    """0-based ascending rank of every member within its key, with the key's count.
+
+    Ties order by member. Per-key sizes are those of the scored sets.
+    """
+    w = Window.partitionBy(key).orderBy(*_rank_order(score, member, False))
+    counts = scores.groupBy(key).agg(F.count(F.lit(1)).alias("members"))
+    return scores.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).join(counts, key)
+
+
+def score_range_slice(scores: DataFrame, key: str, member: str, score: str, lo: float, hi: float,
+                      offset: int = 0, count: int | None = None, descending: bool = False) -> DataFrame:
+    """Members whose score lies in ``[lo, hi]``, ordered, then one page per key.
+
+    ``offset`` skips that many members of each key and ``count`` keeps at
+    most that many (all when None).
+    """
+    in_range = scores.where((F.col(score) >= F.lit(lo)) & (F.col(score) <= F.lit(hi)))
+    w = Window.partitionBy(key).orderBy(*_rank_order(score, member, descending))
+    ranked = in_range.withColumn("_pos", F.row_number().over(w) - 1)
+    page = ranked.where(F.col("_pos") >= offset)
+    if count is not None:
+        page = page.where(F.col("_pos") < offset + count)
+    return page.drop("_pos")
+
+
+def evict_listed(scores: DataFrame, listed: DataFrame, keys=("key", "member")) -> tuple[DataFrame, DataFrame]:
+    """Remove the (key, member) pairs in ``listed``; returns ``(kept, evicted)``."""
+    pairs = listed.select(*keys).distinct()
+    return (scores.join(pairs, list(keys), "left_anti"),
+            scores.join(pairs, list(keys), "left_semi").withColumn("reason", F.lit("member_list")))
+
+
+def explode_objects(objects: DataFrame, key: str, json_col: str) -> DataFrame:
+    """JSON objects (one per row) as (key, field, value) text entries."""
+    parsed = objects.select(F.col(key), F.from_json(F.col(json_col), "map<string,string>").alias("_m"))
+    return parsed.select(key, F.explode("_m").alias("field", "value"))
+
+
+def assemble_objects(entries: DataFrame, key: str, json_col: str = "attrs_json") -> DataFrame:
+    """One JSON object per key from (key, field, value) entries, fields in name order."""
+    return entries.where(F.col("value").isNotNull()).groupBy(key).agg(
+        F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("field", "value")))))
+        .alias(json_col))

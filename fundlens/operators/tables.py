@@ -249,3 +249,23 @@ def patch_rows(base: DataFrame, patch: DataFrame, key: str, as_of: date,
         else:
             cols.append(F.col(c))
     return joined.select(*cols)
+
+
+def nest_children(parent: DataFrame, child: DataFrame, key: str, type_col: str,
+                  deleted_col: str | None = "is_del") -> DataFrame:
+    """Attach each parent's live children as a sorted list and as a type → list map.
+
+    Children with ``deleted_col`` = '1' are left out; a parent without live
+    children gets an empty list and an empty map, never NULL. One grouped
+    join replaces a lookup per parent.
+    """
+    live = child
+    if deleted_col and deleted_col in child.columns:
+        live = child.where(F.coalesce(F.col(deleted_col), F.lit("0")) != "1")
+    fields = [c for c in child.columns if c != key]
+    nested = live.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_kids"))
+    joined = parent.join(nested, key, "left")
+    kids = F.coalesce(F.col("_kids"), F.array().cast(nested.schema["_kids"].dataType))
+    kinds = F.array_distinct(F.transform(kids, lambda k: k[type_col]))
+    by_type = F.map_from_arrays(kinds, F.transform(kinds, lambda t: F.filter(kids, lambda k: k[type_col] == t)))
+    return joined.select(*parent.columns, kids.alias("children"), by_type.alias("children_by_type"))

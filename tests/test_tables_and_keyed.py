@@ -84,3 +84,31 @@ def test_insert_only_merge_keeps_existing_fields(spark):
     ups = {r.key: r.attrs for r in merge_attributes(base, upd, mode="upsert").collect()}
     assert ins == {"u": {"a": "1", "b": "2", "c": "3"}}
     assert ups == {"u": {"a": "9", "b": "2", "c": "3"}}
+
+
+def test_nest_children_lists_live_children_and_maps_by_type(spark):
+    from fundlens.operators.tables import nest_children
+    parent = spark.createDataFrame([(1, "p1"), (2, "p2")], "id long, name string")
+    child = spark.createDataFrame([(1, "f2", "x", "0"), (1, "f1", "y", "0"), (1, "f3", "x", "1")],
+                                  "id long, factor string, kind string, is_del string")
+    got = {r.id: r for r in nest_children(parent, child, "id", "kind").collect()}
+    assert [c.factor for c in got[1].children] == ["f1", "f2"]
+    assert {k: [c.factor for c in v] for k, v in got[1].children_by_type.items()} == {"y": ["f1"], "x": ["f2"]}
+    assert got[2].children == [] and got[2].children_by_type == {}
+
+
+def test_ranks_ranges_lists_and_json(spark):
+    from fundlens.operators.keyed import (assemble_objects, evict_listed, explode_objects,
+                                          member_ranks, score_range_slice)
+    scores = spark.createDataFrame([("k", "a", 3.0), ("k", "b", 1.0), ("k", "c", 2.0), ("k", "d", 2.0)],
+                                   "key string, member string, score double")
+    ranks = {r.member: (r.rank, r.members) for r in member_ranks(scores, "key", "member", "score").collect()}
+    assert ranks == {"b": (0, 4), "c": (1, 4), "d": (2, 4), "a": (3, 4)}
+    page = [r.member for r in score_range_slice(scores, "key", "member", "score", 1.5, 3.0, 1, 2).collect()]
+    assert sorted(page) == ["a", "d"]
+    kept, evicted = evict_listed(scores, spark.createDataFrame([("k", "a"), ("k", "z")], "key string, member string"))
+    assert sorted(r.member for r in kept.collect()) == ["b", "c", "d"] and evicted.count() == 1
+    objs = spark.createDataFrame([("u", '{"b": "2", "a": "1"}')], "key string, js string")
+    entries = explode_objects(objs, "key", "js")
+    assert sorted((r.field, r.value) for r in entries.collect()) == [("a", "1"), ("b", "2")]
+    assert assemble_objects(entries, "key").first().attrs_json == '{"a":"1","b":"2"}'
