@@ -26,11 +26,10 @@ DAILY_PNL_COLUMNS = ["cust_no", "occur_date", *PNL_MONEY, "d_profit_rate", "init
 def clean_security_pnl(security_pnl: DataFrame, start: date | None, as_of: date) -> DataFrame:
     """Security P&L rows loaded in ``[start, as_of]``: trimmed, typed, each once.
 
-    The load-date filter reaches the Parquet scan. Rows are hash partitioned
-    on (customer, business day, load date) once; removing repeats and the
-    daily roll-up both reuse that partitioning, so the largest table is
-    shuffled a single time. A customer with many securities spreads over all
-    of their business days.
+    The load-date filter reaches the Parquet scan. Repeats are removed on
+    the whole row, so the rows of a customer holding a large share of the
+    table spread over securities and accounts; the daily roll-up after it
+    combines map-side, so its own shuffle carries one row per group and task.
     """
     rows = security_pnl.where(F.col("etl_dt") <= F.lit(as_of))
     if start is not None:
@@ -38,7 +37,7 @@ def clean_security_pnl(security_pnl: DataFrame, start: date | None, as_of: date)
     rows = trim_cols(rows, "cust_no", "fund_acct", "sec_code")
     rows = rows.withColumn("occur_date", parse_yyyymmdd("occur_date")).where(
         F.col("occur_date").isNotNull())
-    return rows.repartition("cust_no", "occur_date", "etl_dt").dropDuplicates()
+    return rows.dropDuplicates()
 
 
 def daily_rate(profit, begin_position, begin_midway, begin_debt, asset_in):
@@ -222,14 +221,14 @@ def weekly_position(cust_assets: DataFrame, trade_calendar: DataFrame,
                     start: date, as_of: date) -> DataFrame:
     """Asset-weighted mean, highest and lowest stock position per customer and week.
 
-    Rows are partitioned once by (customer, week): removing repeats and the
-    weekly aggregate share it. Week bounds come from the calendar version in
-    force at ``as_of``; that table has one row per week, so it is broadcast.
+    Repeats are removed on the whole row; the weekly aggregate combines
+    map-side before its shuffle. Week bounds come from the calendar version
+    in force at ``as_of``; that table has one row per week, so it is broadcast.
     """
     rows = cust_assets.where(between("etl_dt", start, as_of))
     rows = trim_cols(rows, "cust_no").withColumn(
         "_week", F.date_trunc("week", "occur_date").cast("date"))
-    rows = rows.repartition("cust_no", "_week").dropDuplicates(rows.columns)
+    rows = rows.dropDuplicates()
     asset, position = daily_position()
     daily = rows.select("cust_no", "_week", asset, position)
     both = F.col("_asset").isNotNull() & F.col("_position").isNotNull()
