@@ -1,0 +1,46 @@
+-- Fund catalog of 2026-06-12 with funds first tagged by 2026-06-26 appended under new ids.
+WITH base AS (
+  WITH t AS (
+    SELECT DISTINCT trim(code) AS code, species_type, tag_type, tag_value, weight, init_date FROM instrument_tags
+    WHERE init_date = (SELECT max(init_date) FROM instrument_tags WHERE init_date <= DATE '2026-06-12') AND species_type = 'fund'
+  ), y AS (
+    SELECT DISTINCT trim(fund_type) AS fund_type, fund_type_name FROM fund_types
+    WHERE init_date = (SELECT max(init_date) FROM fund_types WHERE init_date <= DATE '2026-06-12')
+  ), m AS (
+    SELECT x.code, min(y.fund_type) AS fund_type
+    FROM (SELECT DISTINCT code, tag_value FROM t WHERE tag_type = 'dfType') x JOIN y ON x.tag_value = y.fund_type_name
+    GROUP BY x.code
+  ), f AS (
+    SELECT code, min(CASE WHEN tag_type = 'dfType' THEN tag_value END) AS category, max(init_date) AS init_date
+    FROM t GROUP BY code
+  )
+  SELECT CAST(row_number() OVER (ORDER BY f.code) AS BIGINT) AS record_id, f.code, f.category, m.fund_type,
+         '0' AS is_del, f.init_date, f.init_date AS upd_date
+  FROM f LEFT JOIN m ON m.code = f.code
+), cur AS (
+  WITH t AS (
+    SELECT DISTINCT trim(code) AS code, species_type, tag_type, tag_value, weight, init_date FROM instrument_tags
+    WHERE init_date = (SELECT max(init_date) FROM instrument_tags WHERE init_date <= DATE '2026-06-26') AND species_type = 'fund'
+  ), y AS (
+    SELECT DISTINCT trim(fund_type) AS fund_type, fund_type_name FROM fund_types
+    WHERE init_date = (SELECT max(init_date) FROM fund_types WHERE init_date <= DATE '2026-06-26')
+  ), m AS (
+    SELECT x.code, min(y.fund_type) AS fund_type
+    FROM (SELECT DISTINCT code, tag_value FROM t WHERE tag_type = 'dfType') x JOIN y ON x.tag_value = y.fund_type_name
+    GROUP BY x.code
+  ), f AS (
+    SELECT code, min(CASE WHEN tag_type = 'dfType' THEN tag_value END) AS category, max(init_date) AS init_date
+    FROM t GROUP BY code
+  )
+  SELECT CAST(row_number() OVER (ORDER BY f.code) AS BIGINT) AS record_id, f.code, f.category, m.fund_type,
+         '0' AS is_del, f.init_date, f.init_date AS upd_date
+  FROM f LEFT JOIN m ON m.code = f.code
+), new AS (
+  SELECT c.* FROM cur c WHERE c.code NOT IN (SELECT code FROM base)
+), appended AS (
+  SELECT CAST((SELECT coalesce(max(record_id), 0) FROM base) + row_number() OVER (ORDER BY code) AS BIGINT) AS record_id,
+         code, CASE WHEN category IS NULL OR trim(category) = '' THEN '未分类' ELSE category END AS category,
+         fund_type, is_del, DATE '2026-06-26' AS init_date, DATE '2026-06-26' AS upd_date
+  FROM new
+)
+SELECT * FROM base UNION ALL SELECT * FROM appended
