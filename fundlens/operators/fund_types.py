@@ -70,7 +70,7 @@ def purchased_fund_types(purchases: DataFrame, instrument_tags: DataFrame,
         "uid", "fund_code", "fund_type", F.lit(as_of).alias("init_date"))
 
 
-def _held_on(fund_holdings: DataFrame, as_of: date) -> DataFrame:
+def held_funds_on(fund_holdings: DataFrame, as_of: date) -> DataFrame:
     rows = fund_holdings.where((F.col("etl_dt") == F.lit(as_of)) & (F.col("stock_balance") > 10))
     rows = trim_cols(rows, "cust_no", "fund_code").where(F.col("fund_code") != EXCLUDED_FUND)
     return rows.select(F.col("cust_no").alias("uid"), "fund_code").distinct()
@@ -80,7 +80,7 @@ def held_fund_types(fund_holdings: DataFrame, instrument_tags: DataFrame,
                     fund_types: DataFrame, as_of: date) -> DataFrame:
     """Distinct fund types of the funds a customer holds (balance > 10) on D."""
     mapping = fund_type_of_funds(instrument_tags, fund_types, as_of)
-    held = _held_on(fund_holdings, as_of).join(F.broadcast(mapping), "fund_code")
+    held = held_funds_on(fund_holdings, as_of).join(F.broadcast(mapping), "fund_code")
     return held.select("uid", F.lit("hold").alias("type"),
                        F.col("fund_type").alias("cust_fundtype")).distinct()
 
@@ -180,7 +180,7 @@ def unseen_fund_candidates(preferred: DataFrame, purchases: DataFrame, fund_hold
         F.col("fund_code") != EXCLUDED_FUND).distinct()
     candidates = _via(preferred).join(F.broadcast(mapping), "fund_type")
     seen = (purchases.select("uid", "fund_code")
-            .unionByName(_held_on(fund_holdings, as_of)).distinct())
+            .unionByName(held_funds_on(fund_holdings, as_of)).distinct())
     return candidates.join(seen, ["uid", "fund_code"], "left_anti").select(
         "uid", "fund_code", "fund_type", "via")
 

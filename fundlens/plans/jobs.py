@@ -13,10 +13,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.functions.dates import calendar_columns
+from fundlens.functions.ranking import row_number_global
 from fundlens.operators import keyed, profile
-from fundlens.params import RunParams
+from fundlens.operators.affinity import current_tags
+from fundlens.operators.fund_types import (fund_type_of_funds, held_funds_on,
+                                           new_fund_campaign_targets)
+from fundlens.operators.recommend import (fund_recommendations, model_inputs, purchase_labels,
+                                          score_propensity, train_propensity_model)
+from fundlens.operators.tables import (append_with_keys, column_readiness, fold_versions,
+                                       patch_rows, search_page)
+from fundlens.params import (NEW_ISSUE_CODE, PURCHASE_CODE, REDEMPTION_CODES, RunParams,
+                             add_months)
 from fundlens.plans.features import Features
-from fundlens.sources.tables import Sources
+from fundlens.sources.tables import Sources, latest_version, parse_yyyymmdd, trim_cols
 
 NIGHTLY_AS_OF = date(2026, 6, 26)   # business date of the shipped nightly batch
 PREVIOUS_RUN = date(2026, 6, 12)     # the weekly run before it, for change reports
@@ -87,7 +97,6 @@ def weekly_position_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_fund_campaign_targets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranked targets for a new equity-biased hybrid fund (type 101)."""
-    from fundlens.operators.fund_types import new_fund_campaign_targets
     f = features(spark, source_dir)
     return new_fund_campaign_targets(f.propensity_new_fund, f.preferred_fund_types,
                                      CAMPAIGN_FUND_TYPE)
@@ -138,8 +147,6 @@ def recent_click_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def fund_score_accumulate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current fund scores from the order log: subscriptions set, purchases add,
     redemptions subtract the confirmed amount."""
-    from fundlens.params import NEW_ISSUE_CODE, PURCHASE_CODE, REDEMPTION_CODES
-    from fundlens.sources.tables import trim_cols
     f = features(spark, source_dir)
     trades = f.src.fund_trades.where(F.col("etl_dt") <= F.lit(f.p.as_of))
     trades = trim_cols(trades, "cust_no", "fund_code", "business_code").dropDuplicates(["serial_no"])
@@ -155,8 +162,6 @@ def fund_score_accumulate_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def calendar_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date helpers for every trading day of the calendar version in force."""
-    from fundlens.functions.dates import calendar_columns
-    from fundlens.sources.tables import latest_version, parse_yyyymmdd
     f = features(spark, source_dir)
     cal = latest_version(f.src.trade_calendar, "etl_dt", f.p.as_of)
     days = cal.select(parse_yyyymmdd("occur_date").alias("d")).where(F.col("d").isNotNull()).distinct()
@@ -178,7 +183,6 @@ READINESS_PAIRS = NIGHTLY_REQUIRED[:11] + LEGACY_REQUIRED + NIGHTLY_REQUIRED[11:
 
 def readiness_inputs(src: Sources, as_of: date) -> dict[str, DataFrame]:
     """The rows each source contributes to a run as of ``as_of``."""
-    from fundlens.sources.tables import latest_version
     d = F.lit(as_of)
     tables = {t: src.table(t).where(F.col("etl_dt") <= d)
               for t in ("security_pnl", "cust_assets", "fund_holdings", "stock_holdings",
@@ -192,15 +196,12 @@ def readiness_inputs(src: Sources, as_of: date) -> dict[str, DataFrame]:
 
 def source_readiness_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether every required source column exists and has values up to the business date."""
-    from fundlens.operators.tables import column_readiness
     f = features(spark, source_dir)
     return column_readiness(readiness_inputs(f.src, f.p.as_of), READINESS_PAIRS)
 
 
 def customer_record_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current record per customer folded from its versions up to the business date."""
-    from fundlens.operators.tables import fold_versions
-    from fundlens.sources.tables import trim_cols
     f = features(spark, source_dir)
     versions = trim_cols(f.src.cust_info.where(F.col("etl_dt") <= F.lit(f.p.as_of)), "cust_no")
     versions = versions.dropDuplicates(["cust_no", "etl_dt"])
@@ -222,16 +223,13 @@ def marketing_rejects(f: Features) -> DataFrame:
 
 def fund_recommendation_topn_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five recommended funds per contactable customer, excluding funds bought or held."""
-    from fundlens.operators.fund_types import _held_on
-    from fundlens.operators.recommend import fund_recommendations
     f = features(spark, source_dir)
-    seen = f.latest_purchases.select("uid", "fund_code").unionByName(_held_on(f.src.fund_holdings, f.p.as_of))
+    seen = f.latest_purchases.select("uid", "fund_code").unionByName(held_funds_on(f.src.fund_holdings, f.p.as_of))
     return fund_recommendations(f.tag_affinity, f.src.instrument_tags, seen, marketing_rejects(f),
                                 RECOMMENDATIONS_PER_CUSTOMER, f.p.as_of)
 
 
 def _model_inputs(f: Features) -> DataFrame:
-    from fundlens.operators.recommend import model_inputs
     return model_inputs(f.customer_segments, f.period_return, f.max_drawdown, f.customer_holding_days,
                         f.weekly_position_at_d, f.assets_on_d, f.behaviour_features)
 
@@ -239,9 +237,6 @@ def _model_inputs(f: Features) -> DataFrame:
 def purchase_propensity_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learned purchase propensity: trained on features a month before the business date
     with the purchases of the following month as labels, then applied at the business date."""
-    from fundlens.operators.recommend import (purchase_labels, score_propensity,
-                                              train_propensity_model)
-    from fundlens.params import add_months
     now = features(spark, source_dir)
     then_date = add_months(now.p.as_of, -MODEL_LABEL_MONTHS)
     then = features(spark, source_dir, then_date)
@@ -256,9 +251,6 @@ UNCATEGORISED = "未分类"   # category given to catalog funds without a catego
 
 def fund_catalog(f: Features, version_as_of: date) -> DataFrame:
     """Catalog records of the funds in the tag version in force at ``version_as_of``."""
-    from fundlens.operators.affinity import current_tags
-    from fundlens.operators.fund_types import fund_type_of_funds
-    from fundlens.functions.ranking import row_number_global
     tags = current_tags(f.src.instrument_tags, version_as_of).where(F.col("species_type") == "fund")
     category = F.when(F.col("tag_type") == "dfType", F.col("tag_value"))
     funds = tags.groupBy("code").agg(F.min(category).alias("category"), F.max("init_date").alias("init_date"))
@@ -274,7 +266,6 @@ def fund_catalog(f: Features, version_as_of: date) -> DataFrame:
 def catalog_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fund catalog of the previous run, with funds first tagged since then appended
     under new ids and the business date; funds without a category get a default."""
-    from fundlens.operators.tables import append_with_keys
     f = features(spark, source_dir)
     base = fund_catalog(f, PREVIOUS_RUN)
     current = fund_catalog(f, f.p.as_of)
@@ -288,7 +279,6 @@ def catalog_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Funds no longer tagged at the business date are soft deleted before the search.
     """
-    from fundlens.operators.tables import patch_rows, search_page
     f = features(spark, source_dir)
     catalog = catalog_append_job(spark, source_dir)
     live = fund_catalog(f, f.p.as_of).select("code")

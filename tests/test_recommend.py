@@ -15,8 +15,8 @@ def test_recommendations_match_brute_force(spark, sf001):
             for r in current_tags(f.src.instrument_tags, f.p.as_of).where("species_type = 'fund'").collect()]
     rejected = {r.uid for r in jobs.marketing_rejects(f).collect()}
     seen = {(r.uid, r.fund_code) for r in f.latest_purchases.collect()}
-    from fundlens.operators.fund_types import _held_on
-    seen |= {(r.uid, r.fund_code) for r in _held_on(f.src.fund_holdings, f.p.as_of).collect()}
+    from fundlens.operators.fund_types import held_funds_on
+    seen |= {(r.uid, r.fund_code) for r in held_funds_on(f.src.fund_holdings, f.p.as_of).collect()}
     funds_of = defaultdict(list)
     for code, value, kind, weight in tags:
         if code != "863001":
