@@ -64,3 +64,24 @@ def test_unknown_grades_score_fifty(spark, grade, points):
     segs = spark.createDataFrame([("a", 0, 1, 0)], "uid string, is_fund_user int, is_stock_user int, is_new_user int")
     info = table(spark, "cust_info", [cust("a", risk_tolerance=grade)])
     assert risk_tolerance(dd, segs, info, D).first().risk_score == points
+
+
+def test_legacy_risk_label_rules(spark):
+    from fundlens.operators.segments import risk_tolerance_legacy
+    dd = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 3.0), ("d", 4.0)], "uid string, max_retracement double")
+    segs = spark.createDataFrame([(u, 0, 1, 0) for u in "abcd"],
+                                 "uid string, is_fund_user int, is_stock_user int, is_new_user int")
+    labels = spark.createDataFrame([("a", "C1-保守"), ("b", "C3 "), ("c", None)], "uid string, label string")
+    got = {r.uid: (r.risk_score, r.score) for r in risk_tolerance_legacy(dd, segs, labels, D).collect()}
+    assert got == {"a": (0, 12.5), "b": (50, 50.0), "c": (50, 62.5), "d": (None, None)}
+
+
+def test_legacy_fund_user_is_any_real_order_before_d(spark):
+    trades = [{"serial_no": 1, "cust_no": "A", "fund_code": "000001", "business_code": "122", "app_amt": 5,
+               "occur_date": date(2020, 1, 1), "etl_dt": date(2020, 1, 2)},
+              {"serial_no": 2, "cust_no": "B", "fund_code": "000001", "business_code": "122", "app_amt": 1,
+               "occur_date": date(2026, 1, 1), "etl_dt": date(2026, 1, 2)},
+              {"serial_no": 3, "cust_no": "C", "fund_code": "000001", "business_code": "122", "app_amt": 50,
+               "occur_date": D, "etl_dt": D}]
+    f = Features(sources(spark, fund_trades=trades), RunParams(as_of=D))
+    assert {r.uid: r.is_fund_user for r in f.customer_segments_legacy.collect()} == {"A": 1}
