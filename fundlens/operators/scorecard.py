@@ -369,3 +369,20 @@ def band_report(cards: dict[str, tuple[Card, DataFrame]]) -> DataFrame:
     per_component = Window.partitionBy("card", "component")
     return counts.select("card", "component", "points", "customers",
                          (F.col("customers") / F.sum("customers").over(per_component)).alias("share"))
+
+
+def score_band_outcomes(scored: DataFrame, buyers: DataFrame, card: str) -> DataFrame:
+    """Customers and later buyers per whole-point score band of one card."""
+    joined = scored.select("uid", F.floor("score").cast("int").alias("score_band")).join(
+        buyers.select("uid", F.lit(1).alias("_bought")), "uid", "left")
+    return joined.groupBy("score_band").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_bought").alias("buyers")).select(
+        F.lit(card).alias("card"), "score_band", "customers", "buyers",
+        (F.col("buyers") / F.col("customers")).alias("buy_rate"))
+
+
+def later_buyers(fund_trades: DataFrame, code: str, after: date, until: date) -> DataFrame:
+    """Customers with an order of ``code`` (amount > 10) in ``(after, until]``."""
+    rows = clean_fund_trades(fund_trades, until).where(
+        (F.col("business_code") == code) & (F.col("app_amt") > 10) & (F.col("occur_date") > F.lit(after)))
+    return rows.select(F.col("cust_no").alias("uid")).distinct()

@@ -288,3 +288,20 @@ def catalog_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
                               order=[F.col("init_date").desc(), F.col("record_id").desc()],
                               page=1, size=20)
     return page.withColumn("total", F.lit(total.first()["total"]).cast("long"))
+
+
+BACKTEST_AS_OF = date(2026, 5, 29)   # a Friday four weeks before the business date
+
+
+def scorecard_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the fixed scorecards ranked customers: both cards scored as of
+    2026-05-29, then, per whole-point score band, how many customers subscribed to a
+    new issue (new-issue card) or bought a fund on sale (on-sale card) by the business date."""
+    from fundlens.operators.scorecard import later_buyers, score_band_outcomes
+    then = features(spark, source_dir, BACKTEST_AS_OF)
+    now = features(spark, source_dir)
+    new = score_band_outcomes(then.propensity_new_fund, later_buyers(
+        now.src.fund_trades, NEW_ISSUE_CODE, BACKTEST_AS_OF, now.p.as_of), "new")
+    existing = score_band_outcomes(then.propensity_existing_fund, later_buyers(
+        now.src.fund_trades, PURCHASE_CODE, BACKTEST_AS_OF, now.p.as_of), "existing")
+    return new.unionByName(existing)
