@@ -118,3 +118,24 @@ def test_typed_load_quarantines_bad_dates(spark):
     loaded, quarantine = runs.load_security_pnl(raw)
     assert loaded.count() == expected_good
     assert [r.reason for r in quarantine.collect()] == ["bad_date", "bad_date"]
+
+
+def test_typed_load_reload_gives_the_same_table(spark, sf0001):
+    out = scratch()
+    first = runs.write_security_pnl(spark, f"{sf0001}/security_pnl.parquet", out + "/t", out + "/q")
+    rows1 = spark_rows(first, first.columns)
+    second = runs.write_security_pnl(spark, f"{sf0001}/security_pnl.parquet", out + "/t", out + "/q")
+    assert_same_rows(spark_rows(second, first.columns), rows1, first.columns)
+
+
+def test_backfill_resumes_at_the_first_missing_date(spark, sf0001):
+    src = Sources(spark, sf0001)
+    target = scratch() + "/pr"
+    dates = [date(2026, 3, 31), date(2026, 4, 30), date(2026, 5, 31)]
+    assert runs.write_backfill(spark, src.security_pnl, dates[:2], target) == dates[:2]
+    assert runs.write_backfill(spark, src.security_pnl, dates, target) == dates[2:]
+    assert runs.write_backfill(spark, src.security_pnl, dates, target) == []
+    whole = read_table(spark, target).select(*runs.BACKFILL_COLUMNS)
+    want = runs.period_return_backfill(src.security_pnl, dates)
+    cols = runs.BACKFILL_COLUMNS
+    assert_same_rows(spark_rows(whole, cols), spark_rows(want, cols), cols)
