@@ -25,7 +25,7 @@ from fundlens.operators.fund_types import clean_fund_trades
 from fundlens.params import (DEPOSIT_REQUEST, EXCLUDED_FUND, FUND_CATEGORY_TAG,
                              FUND_PAGE_CATEGORY, NEW_ISSUE_CODE, PURCHASE_CODE,
                              REDEMPTION_CODES, TRANSFER_SUCCESS)
-from fundlens.sources.tables import (active_individual, between, latest_customer_info,
+from fundlens.sources.tables import (active_individual, between,
                                      parse_yyyymmdd, trim_cols)
 
 

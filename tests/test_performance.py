@@ -4,7 +4,7 @@ from datetime import date
 
 from fundlens.params import RunParams
 from fundlens.plans.features import Features
-from rows import D, days_before, sources, table, ymd
+from rows import D, days_before, sources, ymd
 
 
 def pnl_row(cust, day, profit, begin=0, inflow=0, etl=None, sec="600000", **extra):

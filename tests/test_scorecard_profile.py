@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from fundlens.operators.profile import customer_profile, profile_changes
 from fundlens.params import RunParams
