@@ -2,6 +2,7 @@
 
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
@@ -55,3 +56,35 @@ def test_approximate_percentile_is_close_and_monotone(spark, sf001):
     pairs = sorted((dd[u], a.max_retracement_score) for u, a in approx.items()
                    if a.max_retracement_score is not None)
     assert all(x[1] <= y[1] for x, y in zip(pairs, pairs[1:]))
+
+
+def _split_into_batches(spark, source_dir, table, folder, parts=3):
+    """Write the table as ``parts`` files, repeating some rows in a later file and
+    putting the latest-loaded rows last, so batches carry repeats and late rows."""
+    from fundlens.sources.schemas import SCHEMAS
+    df = spark.read.schema(SCHEMAS[table]).parquet(f"{source_dir}/{table}.parquet")
+    order_col = "ds" if table == "app_clicks" else "etl_dt"
+    # a test-sized table, so one ordered window is fine here
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.col(order_col).asc_nulls_first())) - 1)
+    for p in range(parts):
+        chunk = ranked.where(F.col("_part") == p)
+        if p > 0:
+            chunk = chunk.unionByName(ranked.where(F.col("_part") == p - 1).limit(25))
+        chunk.drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={p}")
+    return f"{folder}/batch=*/*.parquet"
+
+
+def test_streams_equal_batch_over_several_batches_with_repeats(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    clicks = _split_into_batches(spark, sf0001, "app_clicks", out + "/clicks")
+    visits = sf.run_click_visits(spark, clicks, out + "/v", P.days_7_ago, D)
+    batch = jobs.behaviour_features_job(spark, sf0001).where(F.col("visits_7d") > 0)
+    cols = ["uid", "visits_7d"]
+    assert_same_rows(spark_rows(visits, cols), spark_rows(batch, cols), cols)
+    pnl = _split_into_batches(spark, sf0001, "security_pnl", out + "/pnl")
+    streamed = sf.run_daily_pnl(spark, pnl, out + "/d", STREAM_PNL_START, D)
+    want = performance.daily_pnl(Sources(spark, sf0001).security_pnl, STREAM_PNL_START, D)
+    cols = want.columns
+    assert_same_rows(spark_rows(streamed, cols), spark_rows(want, cols), cols)
+    progress = spark.read.parquet(out + "/d/serving").select("batch_id").distinct().count()
+    assert progress >= 3
