@@ -70,3 +70,17 @@ def test_dictionaries_number_in_byte_order(spark):
     f = Features(sources(spark, instrument_tags=tags), RunParams(as_of=D))
     got = sorted((r.position, r.tag) for r in f.tag_dictionary.collect())
     assert got == [(1, "B#concept"), (2, "b#concept"), (3, "industry")]
+
+
+def test_instrument_tag_sets_nesting(spark):
+    from fundlens.operators.affinity import instrument_tag_sets
+    rows = [{"code": "A", "species_type": "fund", "tag_type": "industry", "tag_value": "b", "weight": 1, "init_date": D},
+            {"code": "A ", "species_type": "fund", "tag_type": "industry", "tag_value": "b", "weight": 1, "init_date": D},
+            {"code": "A", "species_type": "fund", "tag_type": "dfType", "tag_value": "z", "weight": None, "init_date": D},
+            {"code": "A", "species_type": "fund", "tag_type": "industry", "tag_value": "a", "weight": 2, "init_date": D},
+            {"code": "B", "species_type": "stock", "tag_type": "concept", "tag_value": None, "weight": 1, "init_date": D}]
+    got = {r.code: r for r in instrument_tag_sets(table(spark, "instrument_tags", rows), D).collect()}
+    assert [(t.tag_type, t.tag_value) for t in got["A"].tags] == [
+        ("dfType", "z"), ("industry", "a"), ("industry", "b"), ("industry", "b")]
+    assert got["A"].by_type == {"dfType": ["z"], "industry": ["a", "b"]} and got["A"].n_tags == 4
+    assert got["B"].tags == [] and got["B"].by_type == {} and got["B"].n_tags == 0
