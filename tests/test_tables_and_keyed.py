@@ -112,3 +112,13 @@ def test_ranks_ranges_lists_and_json(spark):
     entries = explode_objects(objs, "key", "js")
     assert sorted((r.field, r.value) for r in entries.collect()) == [("a", "1"), ("b", "2")]
     assert assemble_objects(entries, "key").first().attrs_json == '{"a":"1","b":"2"}'
+
+
+def test_calendar_features_on_any_column(spark):
+    from datetime import datetime
+
+    from fundlens.functions.dates import with_calendar_features
+    df = spark.createDataFrame([(datetime(2026, 3, 31, 14, 5), date(2026, 9, 13))], "ts timestamp_ntz, d date")
+    row = with_calendar_features(with_calendar_features(df, "ts", date(2026, 6, 26)), "d", date(2026, 6, 26)).first()
+    assert (row.ts_minus_1m, row.ts_hour, row.ts_weekday, row.ts_ymd) == (date(2026, 2, 28), 14, 2, "20260331")
+    assert (row.d_prev_week_friday, row.d_last_friday, row.d_age_days) == (date(2026, 9, 4), date(2026, 9, 11), -79)
