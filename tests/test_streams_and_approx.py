@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -41,11 +43,13 @@ def test_daily_pnl_stream_equals_batch(spark, sf0001):
     assert_same_rows(spark_rows(streamed, cols), spark_rows(batch, cols), cols)
 
 
-def test_approximate_percentile_is_close_and_monotone(spark, sf001):
-    exact = {r.uid: r for r in jobs.risk_tolerance_job(spark, sf001).collect()}
-    approx = {r.uid: r for r in jobs.risk_tolerance_approx_job(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_percentile_is_close_and_monotone(spark, scale, sf001, request):
+    source = sf001 if scale == "sf0.01" else request.getfixturevalue("odd_dir")
+    exact = {r.uid: r for r in jobs.risk_tolerance_job(spark, source).collect()}
+    approx = {r.uid: r for r in jobs.risk_tolerance_approx_job(spark, source).collect()}
     assert set(exact) == set(approx)
-    dd = {r.uid: r.max_retracement for r in jobs.max_drawdown_job(spark, sf001).collect()}
+    dd = {r.uid: r.max_retracement for r in jobs.max_drawdown_job(spark, source).collect()}
     for uid, a in approx.items():
         e = exact[uid]
         assert a.risk_score == e.risk_score
