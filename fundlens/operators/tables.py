@@ -162,10 +162,13 @@ def upsert_current(current: DataFrame | None, new_versions: DataFrame, key: str,
 
 def search_page(records: DataFrame, equals: dict[str, object] | None = None,
                 contains: dict[str, str] | None = None, deleted_col: str | None = "is_del",
-                order: Sequence[Column] = (), page: int = 1, size: int = 10) -> tuple[DataFrame, DataFrame]:
+                order: Sequence[Column] = (), page: int = 1, size: int = 10,
+                blank_matches_nothing: bool = False) -> tuple[DataFrame, DataFrame]:
     """Filter, sort newest first and cut one 1-based page; also the total count.
 
-    Blank or ``"null"`` filter values mean "no filter". Soft-deleted rows
+    Blank or ``"null"`` filter values mean "no filter" (with
+    ``blank_matches_nothing``, a blank substring term matches no row, as in
+    factor search). Soft-deleted rows
     (``deleted_col`` = '1') are hidden. Returns ``(page_rows, total)``; the
     page is a global sort cut with ``offset``/``limit``, the paging feature
     itself.
@@ -182,6 +185,8 @@ def search_page(records: DataFrame, equals: dict[str, object] | None = None,
     for c, v in (contains or {}).items():
         if given(v):
             rows = rows.where(F.col(c).contains(str(v)))
+        elif blank_matches_nothing:
+            rows = rows.where(F.lit(False))
     total = rows.agg(F.count(F.lit(1)).alias("total"))
     page_rows = rows.orderBy(*order).offset((page - 1) * size).limit(size)
     return page_rows, total

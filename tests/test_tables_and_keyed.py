@@ -46,6 +46,8 @@ def test_search_page_filters_and_pages(spark):
                               order=[F.col("created").desc(), F.col("id").desc()], page=2, size=2)
     assert [r.id for r in page.collect()] == [5, 4] and total.first().total == 6
     assert split_version("risk model v1.2") == ("risk model", "1.2")
+    none, none_total = search_page(df, contains={"name": " "}, blank_matches_nothing=True)
+    assert none.count() == 0 and none_total.first().total == 0
 
 
 def test_append_generates_ids_after_the_highest(spark):
