@@ -188,7 +188,8 @@ def search_page(records: DataFrame, equals: dict[str, object] | None = None,
         elif blank_matches_nothing:
             rows = rows.where(F.lit(False))
     total = rows.agg(F.count(F.lit(1)).alias("total"))
-    page_rows = rows.orderBy(*order).offset((page - 1) * size).limit(size)
+    ordered = rows.orderBy(*order) if order else rows
+    page_rows = ordered.offset((page - 1) * size).limit(size)
     return page_rows, total
 
 
