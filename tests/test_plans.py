@@ -56,3 +56,18 @@ def test_trade_scan_reads_only_needed_columns(spark, sf0001):
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l][0]
     read = re.search(r"ReadSchema: struct<(.*?)>", scan).group(1)
     assert read.count(":") == 8
+
+
+@pytest.mark.parametrize("name", ["recent_click_history", "fund_recommendation_topn"])
+def test_top_k_is_limited_before_the_shuffle(spark, sf0001, name):
+    plan = plan_text(getattr(jobs, f"{name}_job")(spark, sf0001))
+    partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
+    assert partial, "expected a map-side group limit"
+
+
+def test_fund_ranking_reuses_the_customer_partitioning(spark, sf0001):
+    # the scores are already partitioned by customer, so ranking adds no shuffle
+    lines = plan_text(jobs.fund_score_ranking_job(spark, sf0001)).splitlines()
+    start = next(i for i, l in enumerate(lines) if "row_number()" in l)
+    end = next(i for i, l in enumerate(lines) if i > start and "_total" in l)
+    assert not any("Exchange" in l for l in lines[start:end])
