@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import quality_rules, simhash, tokenized
+from fundlens.llm import quality_rules, repeats, simhash, tokenized
 from fundlens.llm.common import documents
 
 
@@ -28,3 +28,8 @@ def simhash_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate class of every document."""
     found = simhash.near_duplicates(documents(spark, sf_dir), shingle=4, max_distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeats_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses when all repeated 200-byte strings go."""
+    return repeats.repeat_digests(documents(spark, sf_dir))
