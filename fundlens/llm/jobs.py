@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import quality_rules, repeats, simhash, tokenized
+from fundlens.llm import decontaminate, language_id, quality_rules, repeats, simhash, suffix_tree_lm, tokenized
 from fundlens.llm.common import documents
+from fundlens.llm.language_id import id_remainder
 
 
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,3 +34,25 @@ def simhash_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeats_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document loses when all repeated 200-byte strings go."""
     return repeats.repeat_digests(documents(spark, sf_dir))
+
+
+def language_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the ids is held out from learning."""
+    docs = documents(spark, sf_dir)
+    held_out = id_remainder("doc_id", 4) == 2
+    found = language_id.identify_languages(docs, language_id.sampled_dictionaries(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
+
+
+def language_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the ids is held out from learning."""
+    docs = documents(spark, sf_dir)
+    held_out = id_remainder("doc_id", 5) == 1
+    found = suffix_tree_lm.score_documents(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def decontamination_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold text of a benchmark item, with the item."""
+    benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
+    return decontaminate.contaminated(documents(spark, sf_dir), benchmark)
