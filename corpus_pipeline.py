@@ -7,8 +7,9 @@ rejects and passes the rest on; the last one encodes them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlens.llm import quality_rules, simhash, tokenized
+from fundlens.llm import decontaminate, quality_rules, repeats, simhash, tokenized
 from fundlens.llm.common import documents, stored
 
 
@@ -22,6 +23,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.without_near_duplicates(docs, shingle=4, max_distance=4)
 
 
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same documents without the passages that occur more than once."""
+    cut = repeats.without_repeats(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
+
+
+def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that share no text with the benchmark."""
+    return decontaminate.without_benchmark(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document left."""
     return tokenized.encode_documents(docs, tokenized.model_bytes())
@@ -30,6 +42,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_good),
     ("near-duplicates", drop_near_duplicates),
+    ("repeated strings", cut_repeats),
+    ("benchmark decontamination", drop_benchmark),
     ("sentencepiece", encode),
 ]
 

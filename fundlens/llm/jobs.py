@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import decontaminate, language_id, quality_rules, repeats, simhash, suffix_tree_lm, tokenized
+from fundlens.llm import (
+    byte_bpe,
+    decontaminate,
+    language_id,
+    license_scan,
+    packing,
+    quality_rules,
+    repeats,
+    simhash,
+    suffix_tree_lm,
+    token_counts,
+    tokenized,
+)
 from fundlens.llm.common import documents
 from fundlens.llm.language_id import id_remainder
 
@@ -56,3 +68,30 @@ def decontamination_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold text of a benchmark item, with the item."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
     return decontaminate.contaminated(documents(spark, sf_dir), benchmark)
+
+
+def packing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of all documents, packed into rows of one length."""
+    return packing.packed_rows(documents(spark, sf_dir), byte_bpe.rank_bytes())
+
+
+def token_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts of every document before and after personal data and secrets are masked."""
+    return token_counts.counts_after_edits(documents(spark, sf_dir), byte_bpe.rank_bytes())
+
+
+def license_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License phrases and texts of every document."""
+    found = license_scan.scan_licenses(documents(spark, sf_dir))
+    named = [t.label for t in license_scan.PHRASES]
+    found = found.withColumn("places", F.filter("places", lambda p: p["label"].isin(named)))
+    at = F.coalesce(F.transform("places", lambda p: p["at"]), F.array().cast("array<long>"))
+
+    def labels(of: str) -> Column:
+        names = F.transform(of, lambda m: m["label"])
+        return F.coalesce(F.array_join(F.array_sort(F.array_distinct(names)), ","), F.lit(""))
+
+    return found.select(
+        "doc_id", "n_words", F.size(at).cast("long").alias("n_base"), F.array_min(at).alias("first_word"),
+        F.array_max(at).alias("last_word"), labels("places").alias("base_labels"), labels("matches").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
