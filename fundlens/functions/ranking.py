@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.session import fresh_dir
 
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
@@ -35,7 +36,12 @@ def prefix_weight(df: DataFrame, order: Sequence[str | Column], weight: str,
     order_cols = _order_cols(order)
     ranged_input = (df.repartitionByRange(buckets, *order_cols) if buckets
                     else df.repartitionByRange(*order_cols))
-    ranged = ranged_input.withColumn("_bucket", F.spark_partition_id())
+    # The buckets are written once: computed again, the ranges could be cut
+    # elsewhere, and counts and offsets would no longer belong together.
+    path = fresh_dir(df.sparkSession, "ranked")
+    ranged_input.withColumn("_bucket", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.schema(
+        df.withColumn("_bucket", F.lit(0)).schema).parquet(path)
     in_bucket = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn(

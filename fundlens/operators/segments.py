@@ -142,6 +142,7 @@ def drawdown_percentile(population: DataFrame) -> DataFrame:
 
 
 def _risk_output(scored: DataFrame, risk: Column, eligible: Column, as_of: date) -> DataFrame:
+    """The score is the mean of the risk grade and the percentile as given."""
     return scored.select(
         "uid", F.when(eligible, risk).cast("int").alias("risk_score"),
         F.when(eligible, round_half_away("_pct", 2)).alias("max_retracement_score"),
@@ -221,7 +222,8 @@ def approximate_percentile(population: DataFrame, resolution: int = 1000,
     below = F.when(F.element_at(lit_uniq, idx + 1) == F.col("_v"),
                    F.element_at(lit_before, idx + 1)).otherwise(F.element_at(lit_upto, idx + 1))
     pct = F.lit(100.0) * below / resolution + F.lit(100.0 / n)
-    return bucketed.select("uid", F.least(F.greatest(pct, F.lit(0.0)), F.lit(100.0)).alias("_pct"))
+    return bucketed.select("uid", round_half_away(
+        F.least(F.greatest(pct, F.lit(0.0)), F.lit(100.0)), 2).alias("_pct"))
 
 
 def risk_tolerance_approx(drawdown: DataFrame, segments: DataFrame, cust_info: DataFrame,

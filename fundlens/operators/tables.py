@@ -81,28 +81,17 @@ def incremental_refresh(spark: SparkSession, target: str,
 def column_readiness(tables: dict[str, DataFrame], required: Sequence[tuple[str, str]]) -> DataFrame:
     """Per required (table, column): whether it exists and how many values it has.
 
-    One aggregate per table counts the non-NULL values of all its required
-    columns together.
+    One scan per table counts the non-NULL values of all its required columns.
     """
     rows = []
-    spark = None
     for table_name in dict.fromkeys(t for t, _ in required):
         df = tables[table_name]
-        spark = df.sparkSession
         wanted = [c for t, c in required if t == table_name]
         present = [c for c in wanted if c in df.columns]
-        counts = df.agg(*[F.count(F.col(c)).alias(c) for c in present]) if present else None
-        for c in wanted:
-            if c in present:
-                rows.append(counts.select(F.lit(table_name).alias("table_name"),
-                                          F.lit(c).alias("column_name"),
-                                          F.lit(True).alias("present"),
-                                          F.col(c).cast("long").alias("non_null")))
-            else:
-                rows.append(spark.range(1).select(F.lit(table_name).alias("table_name"),
-                                                  F.lit(c).alias("column_name"),
-                                                  F.lit(False).alias("present"),
-                                                  F.lit(0).cast("long").alias("non_null")))
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in present])
+        found = [F.struct(F.lit(c).alias("column_name"), F.lit(c in present).alias("present"),
+                          (F.col(c) if c in present else F.lit(0)).cast("long").alias("non_null")) for c in wanted]
+        rows.append(counts.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*found))))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -128,7 +117,9 @@ def fold_versions(versions: DataFrame, key: str, order_col: str,
             return F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
         return F.col(c).isNotNull()
 
-    aggs = [F.max_by(F.col(c), F.when(valid(c), F.col(order_col))).alias(c) for c in fields]
+    # A field that no version fills keeps what the earliest one has.
+    aggs = [F.coalesce(F.max_by(F.col(c), F.when(valid(c), F.col(order_col))),
+                       F.min_by(F.col(c), F.col(order_col))).alias(c) for c in fields]
     return versions.groupBy(key).agg(
         *aggs, F.max(order_col).alias(order_col),
         F.count_distinct(order_col).cast("int").alias(count_col)).select(

@@ -22,14 +22,20 @@ from fundlens.operators.fund_types import (fund_type_of_funds, held_funds_on,
 from fundlens.operators.recommend import (fund_recommendations, model_inputs, purchase_labels,
                                           score_propensity, train_propensity_model)
 from fundlens.operators.tables import (append_with_keys, column_readiness, fold_versions,
-                                       patch_rows, search_page)
+                                       patch_rows, read_table, search_page, write_snapshot)
 from fundlens.params import (NEW_ISSUE_CODE, PURCHASE_CODE, REDEMPTION_CODES, RunParams,
                              add_months)
 from fundlens.plans.features import Features
+from fundlens.session import fresh_dir
 from fundlens.sources.tables import Sources, latest_version, parse_yyyymmdd, trim_cols
 
 NIGHTLY_AS_OF = date(2026, 6, 26)   # business date of the shipped nightly batch
 PREVIOUS_RUN = date(2026, 6, 12)     # the weekly run before it, for change reports
+# Feature tables that are kept by date for later runs and other readers.
+PUBLISHED = frozenset((
+    "customer_profile", "customer_segments", "daily_pnl", "fund_affinity", "holding_period", "latest_purchases",
+    "max_drawdown", "period_return", "preferred_fund_types", "propensity_existing_fund", "propensity_new_fund",
+    "purchased_fund_types", "risk_tolerance", "stock_affinity", "tag_affinity"))
 CAMPAIGN_FUND_TYPE = "101"           # equity-biased hybrid: the new fund's type
 
 
@@ -39,9 +45,19 @@ def features(spark: SparkSession, source_dir: str, as_of: date = NIGHTLY_AS_OF,
 
 
 
+def published(df: DataFrame, name: str) -> DataFrame:
+    """Write a feature table with one partition per ``init_date``, replacing those it has rows for, and read it back."""
+    spark = df.sparkSession
+    path = f"{fresh_dir(spark, 'features')}/{name}"
+    write_snapshot(df, path)
+    rows = read_table(spark, path, df.schema)
+    return spark.createDataFrame([], df.schema) if rows is None else rows.select(*df.columns)
+
+
 def _feature_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return features(spark, source_dir).table(name)
+        found = features(spark, source_dir).table(name)
+        return published(found, name) if name in PUBLISHED else found
     job.__name__ = f"{name}_job"
     job.__doc__ = f"The ``{name}`` feature table as of the nightly business date."
     return job
@@ -92,7 +108,7 @@ def weekly_position_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly stock position for the weeks loaded from 2026-06-01 to the business date."""
     f = Features(Sources(spark, source_dir),
                  RunParams(as_of=NIGHTLY_AS_OF, position_start=date(2026, 6, 1)))
-    return f.weekly_position
+    return published(f.weekly_position, "weekly_position")
 
 
 def new_fund_campaign_targets_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,13 +200,13 @@ READINESS_PAIRS = NIGHTLY_REQUIRED[:11] + LEGACY_REQUIRED + NIGHTLY_REQUIRED[11:
 def readiness_inputs(src: Sources, as_of: date) -> dict[str, DataFrame]:
     """The rows each source contributes to a run as of ``as_of``."""
     d = F.lit(as_of)
-    tables = {t: src.table(t).where(F.col("etl_dt") <= d)
+    tables = {t: src.as_found(t).where(F.col("etl_dt") <= d)
               for t in ("security_pnl", "cust_assets", "fund_holdings", "stock_holdings",
                         "fund_trades", "bank_transfers", "cust_info")}
-    tables["app_clicks"] = src.app_clicks.where(F.col("ds") <= d)
-    tables["instrument_tags"] = latest_version(src.instrument_tags, "init_date", as_of)
-    tables["index_returns"] = latest_version(src.index_returns, "init_date", as_of)
-    tables["trade_calendar"] = latest_version(src.trade_calendar, "etl_dt", as_of)
+    tables["app_clicks"] = src.as_found("app_clicks").where(F.col("ds") <= d)
+    tables["instrument_tags"] = latest_version(src.as_found("instrument_tags"), "init_date", as_of)
+    tables["index_returns"] = latest_version(src.as_found("index_returns"), "init_date", as_of)
+    tables["trade_calendar"] = latest_version(src.as_found("trade_calendar"), "etl_dt", as_of)
     return tables
 
 

@@ -43,6 +43,12 @@ class Sources:
                                  .parquet(f"{self.root}/{name}.parquet"))
         return self._cache[name]
 
+    def as_found(self, name: str) -> DataFrame:
+        """A table with the columns its files really have, for checks before a run."""
+        if name in self._overrides or self.root is None:
+            return self.table(name)
+        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)
