@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundlens.session import fresh_dir
 
 # Texts handed to a helper at a time, so that a task holds a bounded part of its input.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:

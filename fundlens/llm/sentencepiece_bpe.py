@@ -15,7 +15,7 @@ import numpy as np
 SPACE = "▁"
 NONE = np.iinfo(np.int64).max
 # Words kept between batches of one Python worker.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
