@@ -81,12 +81,12 @@ def _split_into_batches(spark, source_dir, table, folder, parts=3):
 def test_streams_equal_batch_over_several_batches_with_repeats(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     clicks = _split_into_batches(spark, sf0001, "app_clicks", out + "/clicks")
-    visits = sf.run_click_visits(spark, clicks, out + "/v", P.days_7_ago, D)
+    visits = sf.run_click_visits(spark, clicks, out + "/v", P.days_7_ago, D, files_per_batch=1)
     batch = jobs.behaviour_features_job(spark, sf0001).where(F.col("visits_7d") > 0)
     cols = ["uid", "visits_7d"]
     assert_same_rows(spark_rows(visits, cols), spark_rows(batch, cols), cols)
     pnl = _split_into_batches(spark, sf0001, "security_pnl", out + "/pnl")
-    streamed = sf.run_daily_pnl(spark, pnl, out + "/d", STREAM_PNL_START, D)
+    streamed = sf.run_daily_pnl(spark, pnl, out + "/d", STREAM_PNL_START, D, files_per_batch=1)
     want = performance.daily_pnl(Sources(spark, sf0001).security_pnl, STREAM_PNL_START, D)
     cols = want.columns
     assert_same_rows(spark_rows(streamed, cols), spark_rows(want, cols), cols)
