@@ -163,7 +163,7 @@ def tag_affinity(fund_scores: DataFrame, stock_scores: DataFrame, instrument_tag
         F.broadcast(stock_tags), "code")
     scored = funds.unionByName(stocks)
     product = F.coalesce(F.col("score") * F.col("weight").cast("double"), F.lit(0.0))
-    per_tag = scored.groupBy("uid", "tag_value", "tag_type").agg(F.sum(product).alias("score"))
+    per_tag = scored.groupBy("uid", "tag_value", "tag_type").agg(F.sum(product.cast("decimal(28,15)")).cast("double").alias("score"))
     return per_tag.select("uid", tag_key().alias("tag_type"), "tag_value", "score",
                           F.lit(as_of).alias("init_date"))
 

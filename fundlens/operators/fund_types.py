@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.ranking import row_number_global
 from fundlens.operators.affinity import current_tags
+from fundlens.operators.performance import position_in_week_of
 from fundlens.params import (EXCLUDED_FUND, FUND_CATEGORY_TAG, NEW_ISSUE_CODE,
                              PURCHASE_CODE)
 from fundlens.sources.tables import latest_version, trim_cols
@@ -138,9 +139,9 @@ def suitable_fund_type(weekly: DataFrame, returns: DataFrame, risk: DataFrame,
                        index_returns: DataFrame, benchmark: str, as_of: date) -> DataFrame:
     """Suitable fund type from stock position, return against a benchmark and risk.
 
-    Customers: the weekly position of the week ending D, with a risk score.
+    Customers: the weekly position of the week containing D, with a risk score.
     """
-    week = weekly.where(F.col("init_date") == F.lit(as_of)).select("uid", "stock_position")
+    week = position_in_week_of(weekly, as_of).select("uid", "stock_position")
     scored = risk.where(F.col("risk_score").isNotNull()).select("uid", "score")
     joined = (week.join(scored, "uid")
               .join(returns.select("uid", "profit_ratio"), "uid", "left"))
@@ -172,16 +173,16 @@ def unseen_fund_candidates(preferred: DataFrame, purchases: DataFrame, fund_hold
                            as_of: date) -> DataFrame:
     """Funds of each customer's preferred types that the customer neither bought nor holds.
 
-    The type → funds table is a dimension (broadcast); customers are
-    expanded to funds, then bought and held funds are removed with an anti
-    join on (customer, fund).
+    Each customer's bought and held funds are attached as a list first; the
+    type → funds table is a dimension (broadcast), so the rows that customers
+    are expanded to stay where they are made.
     """
     mapping = fund_type_of_funds(instrument_tags, fund_types, as_of).where(
         F.col("fund_code") != EXCLUDED_FUND).distinct()
-    candidates = _via(preferred).join(F.broadcast(mapping), "fund_type")
-    seen = (purchases.select("uid", "fund_code")
-            .unionByName(held_funds_on(fund_holdings, as_of)).distinct())
-    return candidates.join(seen, ["uid", "fund_code"], "left_anti").select(
+    seen = purchases.select("uid", "fund_code").unionByName(held_funds_on(fund_holdings, as_of)).groupBy(
+        "uid").agg(F.collect_set("fund_code").alias("seen"))
+    candidates = _via(preferred).join(seen, "uid", "left").join(F.broadcast(mapping), "fund_type")
+    return candidates.where(~F.coalesce(F.array_contains("seen", F.col("fund_code")), F.lit(False))).select(
         "uid", "fund_code", "fund_type", "via")
 
 

@@ -130,6 +130,32 @@ def merge_attributes(base: DataFrame, updates: DataFrame, key: str = "key",
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("field", "value")))).alias("attrs"))
 
 
+def changed_attributes(cached: DataFrame, updates: DataFrame, key: str = "key") -> DataFrame:
+    """Per key, the updates that would change its cached object, as a map ``fields``.
+
+    NULL and blank updates change nothing; keys without a change are absent.
+    """
+    old = cached.where(F.col("value").isNotNull()).select(key, "field", F.col("value").alias("_old"))
+    new = updates.where(F.col("value").isNotNull() & (F.trim("value") != ""))
+    changed = new.join(old, [key, "field"], "left").where(~F.col("value").eqNullSafe(F.col("_old")))
+    return changed.groupBy(key).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("field", "value")))).alias("fields"))
+
+
+def member_range_page(scores: DataFrame, key: str, member: str, first: str, end: str,
+                      offset: int = 0, count: int = 10) -> DataFrame:
+    """One page per key of the members in ``[first, end)``, ordered by name.
+
+    ``position`` is the 0-based place and ``in_range`` the number of the key's
+    members in the range. The rank filter applies before the shuffle.
+    """
+    found = scores.where((F.col(member) >= first) & (F.col(member) < end))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(member)) - 1
+    page = found.withColumn("position", place.cast("int")).where(F.col("position") < offset + count)
+    sizes = found.groupBy(key).agg(F.count(F.lit(1)).alias("in_range"))
+    return page.where(F.col("position") >= offset).join(sizes, key)
+
+
 def exclude_seen(candidates: DataFrame, seen: DataFrame, keys: Sequence[str],
                  flag: str | None = None) -> DataFrame:
     """Drop candidates already in the key's set, or mark them in ``flag``."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.numeric import money, ratio_pct, round_half_away, zero_if_null
+from fundlens.params import week_monday
 from fundlens.sources.tables import between, latest_version, parse_yyyymmdd, trim_cols
 
 PNL_MONEY = ["current_position_asset", "current_midway_asset", "current_debt",
@@ -217,6 +218,18 @@ def daily_position():
     return asset.alias("_asset"), pos.alias("_position")
 
 
+def position_in_week_of(weekly: DataFrame, as_of: date) -> DataFrame:
+    """The weekly position rows of the week that holds ``as_of``, whatever its weekday."""
+    return weekly.where(F.date_trunc("week", "init_date").cast("date") == F.lit(week_monday(as_of)))
+
+
+def spells_by_customer(spells: DataFrame) -> DataFrame:
+    """Number, mean and longest of a customer's closed holding spells over all accounts."""
+    return spells.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("spells"), round_half_away(F.avg("holdday"), 2).alias("holdday_avg"),
+        F.max("holdday").cast("int").alias("holdday_max"))
+
+
 def weekly_position(cust_assets: DataFrame, trade_calendar: DataFrame,
                     start: date, as_of: date) -> DataFrame:
     """Asset-weighted mean, highest and lowest stock position per customer and week.
@@ -233,8 +246,8 @@ def weekly_position(cust_assets: DataFrame, trade_calendar: DataFrame,
     daily = rows.select("cust_no", "_week", asset, position)
     both = F.col("_asset").isNotNull() & F.col("_position").isNotNull()
     weekly = daily.groupBy("cust_no", "_week").agg(
-        F.sum(F.when(both, F.col("_asset").cast("double") * F.col("_position"))).alias("_num"),
-        F.sum(F.when(F.col("_asset").isNotNull(), F.col("_asset").cast("double"))).alias("_den"),
+        F.sum(F.when(both, F.col("_asset") * F.col("_position").cast("decimal(17,2)"))).cast("double").alias("_num"),
+        F.sum("_asset").cast("double").alias("_den"),
         F.max("_position").alias("max_stk_position"),
         F.min("_position").alias("min_stk_position"))
     bounds = trading_week_bounds(trade_calendar, as_of)

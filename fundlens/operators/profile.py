@@ -73,7 +73,7 @@ def customer_profile(tag_scores: DataFrame, tag_dict: DataFrame, preferred: Data
         *[F.max(b).alias(b) for b in ("b_tag", "b_like", "b_cycle", "b_push", "b_type")],
         F.array_sort(F.collect_set("tag_item")).alias("_tags"),
         F.array_sort(F.collect_set("code")).alias("_codes"),
-        F.sum("cycle").alias("_cycle"), F.max("score").alias("_score"),
+        F.sum(F.col("cycle").cast("decimal(28,15)")).cast("double").alias("_cycle"), F.max("score").alias("_score"),
         F.array_sort(F.collect_set("type_item")).alias("_types"))
 
     def vector(flag, arr, sep, pick=None):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens.functions.ranking import row_number_global
+from fundlens.session import fresh_dir
 
 
 def partition_path(path: str, column: str, value: date) -> str:
@@ -53,6 +54,31 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         raise
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows that several steps read to the shared folder and read them back."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def partition_complete(spark: SparkSession, path: str, value: date, partition_col: str = "init_date") -> bool:
+    """Whether one dated partition was written to its end, which Spark marks in the folder."""
+    context = spark.sparkContext
+    marker = context._jvm.org.apache.hadoop.fs.Path(partition_path(path, partition_col, value) + "/_SUCCESS")
+    return marker.getFileSystem(context._jsc.hadoopConfiguration()).exists(marker)
+
+
+def missing_partitions(spark: SparkSession, path: str, loads: DataFrame, first: date, last: date,
+                       partition_col: str = "init_date") -> list[date]:
+    """Load dates of the source (the one column of ``loads``) for which a table has no partition."""
+    day = F.col(loads.columns[0])
+    wanted = loads.where((day >= F.lit(first)) & (day <= F.lit(last))).select(day.alias(partition_col)).distinct()
+    table = read_table(spark, path)
+    if table is not None:
+        wanted = wanted.join(table.select(partition_col).distinct(), partition_col, "left_anti")
+    return sorted(r[0] for r in wanted.collect())
+
+
 def highest_partition(spark: SparkSession, path: str, partition_col: str = "init_date") -> date | None:
     """The greatest partition value of a table (None when it is empty or absent)."""
     table = read_table(spark, path)
@@ -63,17 +89,22 @@ def highest_partition(spark: SparkSession, path: str, partition_col: str = "init
 
 def incremental_refresh(spark: SparkSession, target: str,
                         build: Callable[[date], DataFrame], full_start: date,
-                        as_of: date, partition_col: str = "init_date") -> date:
+                        as_of: date, partition_col: str = "init_date",
+                        loads: DataFrame | None = None) -> date:
     """Recompute partitions from the target's highest one (inclusive) up to ``as_of``.
 
     ``build(start)`` returns the rows for partitions in ``[start, as_of]``.
     An empty target means a full load from ``full_start``. The highest
     partition is always recomputed, so a run stopped half way through
-    writing it resumes without gaps or double counts. Returns the first
-    partition rebuilt.
+    writing it resumes without gaps or double counts. Partitions of one write
+    appear in no set order; with ``loads``, the source's load dates, the
+    refresh starts at the earliest one that the target lacks. Returns the
+    first partition rebuilt.
     """
     high = highest_partition(spark, target, partition_col)
     start = full_start if high is None else min(high, as_of)
+    if high is not None and loads is not None:
+        start = min([start, *missing_partitions(spark, target, loads, full_start, as_of, partition_col)])
     write_snapshot(build(start), target, partition_col)
     return start
 
@@ -146,11 +177,32 @@ def upsert_current(current: DataFrame | None, new_versions: DataFrame, key: str,
         return F.col(c).isNotNull()
 
     return both.groupBy(key).agg(
-        *[F.max_by(F.col(c), F.when(valid(c), F.col(order_col))).alias(c) for c in fields],
+        *[F.coalesce(F.max_by(F.col(c), F.when(valid(c), F.col(order_col))),
+                     F.min_by(F.col(c), F.col(order_col))).alias(c) for c in fields],
         F.max(order_col).alias(order_col), F.sum(count_col).cast("int").alias(count_col)).select(
         key, *fields, order_col, count_col)
 
 
+def upsert_records(spark: SparkSession, path: str, versions: DataFrame, as_of: date, key: str,
+                   order_col: str, keep_blank: Sequence[str] = ()) -> DataFrame:
+    """Bring a table of current records up to ``as_of`` and return its rows.
+
+    The table keeps one partition per run, ``run_date``. A run folds the
+    versions loaded since the newest earlier run into that run's records, so
+    repeating it writes the same partition again.
+    """
+    table = read_table(spark, path)
+    before = None if table is None else table.where(F.col("run_date") < F.lit(as_of)).agg(F.max("run_date")).first()[0]
+    new = versions.where(F.col(order_col) <= F.lit(as_of))
+    current = None
+    if before is not None:
+        current = table.where(F.col("run_date") == F.lit(before)).drop("run_date")
+        new = new.where(F.col(order_col) > F.lit(before))
+    merged = upsert_current(current, new, key, order_col, keep_blank)
+    write_snapshot(merged.withColumn("run_date", F.lit(as_of)), path, "run_date", as_of)
+    return spark.read.schema(merged.schema).parquet(partition_path(path, "run_date", as_of))
+
+
 def search_page(records: DataFrame, equals: dict[str, object] | None = None,
                 contains: dict[str, str] | None = None, deleted_col: str | None = "is_del",
                 order: Sequence[Column] = (), page: int = 1, size: int = 10,
@@ -185,11 +237,11 @@ def search_page(records: DataFrame, equals: dict[str, object] | None = None,
 
 
 def split_version(term: str | None) -> tuple[str | None, str | None]:
-    """A search term ``name v1.2`` split at its last ``v`` into name and version."""
+    """A search term such as ``riskv1.2`` split at its last ``v`` into the name part and the version ``v1.2``."""
     if term is None or "v" not in term or "." not in term:
         return term, None
     i = term.rfind("v")
-    return term[:i].strip() or None, term[i + 1:].strip() or None
+    return term[:i], term[i:]
 
 
 def append_with_keys(base: DataFrame, rows: DataFrame, key: str, as_of: date,

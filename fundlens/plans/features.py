@@ -80,6 +80,11 @@ class Features:
         return self._get("holding_spells", lambda: performance.holding_spells(
             self.src.stock_holdings, self.p.one_year_ago, self.p.as_of))
 
+    @property
+    def holding_spells_by_customer(self):
+        return self._get("holding_spells_by_customer",
+                         lambda: performance.spells_by_customer(self.holding_spells))
+
     @property
     def holding_period(self):
         return self._get("holding_period", lambda: performance.holding_period(
@@ -93,7 +98,7 @@ class Features:
 
     @property
     def weekly_position_at_d(self):
-        return self.weekly_position.where(F.col("init_date") == F.lit(self.p.as_of))
+        return performance.position_in_week_of(self.weekly_position, self.p.as_of)
 
     @property
     def trading_week_bounds(self):
@@ -221,6 +226,12 @@ class Features:
         return self._get("preferred_fund_types", lambda: fund_types.preferred_fund_types(
             self.held_fund_types, self.suitable_fund_type, self.p.as_of))
 
+    @property
+    def seen_funds(self):
+        """Pairs of a customer and a fund that the customer has bought or holds."""
+        return self._get("seen_funds", lambda: self.latest_purchases.select("uid", "fund_code").unionByName(
+            fund_types.held_funds_on(self.src.fund_holdings, self.p.as_of)).distinct())
+
     @property
     def unseen_fund_candidates(self):
         return self._get("unseen_fund_candidates", lambda: fund_types.unseen_fund_candidates(

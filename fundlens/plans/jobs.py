@@ -17,19 +17,19 @@ from fundlens.functions.dates import calendar_columns
 from fundlens.functions.ranking import row_number_global
 from fundlens.operators import keyed, profile
 from fundlens.operators.affinity import current_tags
-from fundlens.operators.fund_types import (fund_type_of_funds, held_funds_on,
-                                           new_fund_campaign_targets)
-from fundlens.operators.recommend import (fund_recommendations, model_inputs, purchase_labels,
+from fundlens.operators.fund_types import fund_type_of_funds, new_fund_campaign_targets
+from fundlens.operators.recommend import (fund_recommendations, model_inputs, on_card_scale, purchase_labels,
                                           score_propensity, train_propensity_model)
-from fundlens.operators.tables import (append_with_keys, column_readiness, fold_versions,
-                                       patch_rows, read_table, search_page, write_snapshot)
-from fundlens.params import (NEW_ISSUE_CODE, PURCHASE_CODE, REDEMPTION_CODES, RunParams,
-                             add_months)
+from fundlens.operators.tables import (append_with_keys, column_readiness, patch_rows,
+                                       read_table, search_page, upsert_records, write_snapshot,
+                                       written_once)
+from fundlens.params import NEW_ISSUE_CODE, PURCHASE_CODE, REDEMPTION_CODES, RunParams
 from fundlens.plans.features import Features
 from fundlens.session import fresh_dir
 from fundlens.sources.tables import Sources, latest_version, parse_yyyymmdd, trim_cols
 
 NIGHTLY_AS_OF = date(2026, 6, 26)   # business date of the shipped nightly batch
+BACKTEST_AS_OF = date(2026, 5, 29)   # a Friday four weeks before the business date
 PREVIOUS_RUN = date(2026, 6, 12)     # the weekly run before it, for change reports
 # Feature tables that are kept by date for later runs and other readers.
 PUBLISHED = frozenset((
@@ -101,6 +101,7 @@ scorecard_band_report_job = _feature_job("scorecard_band_report")
 customer_profile_job = _feature_job("customer_profile")
 customer_feature_wide_job = _feature_job("customer_feature_wide")
 segment_mix_report_job = _feature_job("segment_mix_report")
+holding_spells_by_customer_job = _feature_job("holding_spells_by_customer")
 best_tag_per_customer_job = _feature_job("best_tag_per_customer")
 
 
@@ -132,6 +133,19 @@ def profile_attribute_merge_job(spark: SparkSession, source_dir: str) -> DataFra
     return keyed.merge_attributes(base, update, key="uid", mode="upsert")
 
 
+def profile_push_delta_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, the profile fields that the cached objects lack or hold with another value."""
+    cached = profile.profile_fields(features(spark, source_dir, PREVIOUS_RUN).customer_profile)
+    return keyed.changed_attributes(cached, profile.profile_fields(features(spark, source_dir).customer_profile), "uid")
+
+
+def scored_fund_range_page_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three funds of each customer, from the second on, among scored funds with codes below 020000."""
+    page = keyed.member_range_page(features(spark, source_dir).fund_affinity, "uid", "fund_code",
+                                   "000000", "020000", offset=1, count=3)
+    return page.select("uid", "fund_code", "position", "score", "in_range")
+
+
 def fund_score_ranking_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's five best-scored funds, as served from a ranked set."""
     scores = features(spark, source_dir).fund_affinity
@@ -140,11 +154,15 @@ def fund_score_ranking_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tag_score_eviction_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tag scores evicted when trimming each set to its 20 best positive members."""
+    """Tag scores evicted when trimming each set to its 20 best positive members.
+
+    The members kept are written as the new set.
+    """
     scores = features(spark, source_dir).tag_affinity.select(
         "uid", F.col("tag_type").alias("member"), "score")
-    _, evicted = keyed.evict_members(scores, "uid", "member", "score",
-                                     score_range=(float("-inf"), 0.0), keep_top=20)
+    kept, evicted = keyed.evict_members(written_once(scores, "tag-scores"), "uid", "member", "score",
+                                        score_range=(float("-inf"), 0.0), keep_top=20)
+    written_once(kept, "kept-tag-scores")
     return evicted.select("uid", "member", "score", "reason")
 
 
@@ -221,11 +239,11 @@ def customer_record_merge_job(spark: SparkSession, source_dir: str) -> DataFrame
     f = features(spark, source_dir)
     versions = trim_cols(f.src.cust_info.where(F.col("etl_dt") <= F.lit(f.p.as_of)), "cust_no")
     versions = versions.dropDuplicates(["cust_no", "etl_dt"])
-    return fold_versions(versions, "cust_no", "etl_dt", keep_blank=["close_date"])
+    return upsert_records(spark, fresh_dir(spark, "customers") + "/customer_current", versions, f.p.as_of,
+                          "cust_no", "etl_dt", keep_blank=["close_date"])
 
 
 RECOMMENDATIONS_PER_CUSTOMER = 5     # the marketing task's recommendation count
-MODEL_LABEL_MONTHS = 1               # purchases in the month after the training date are labels
 
 
 def marketing_rejects(f: Features) -> DataFrame:
@@ -240,8 +258,7 @@ def marketing_rejects(f: Features) -> DataFrame:
 def fund_recommendation_topn_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five recommended funds per contactable customer, excluding funds bought or held."""
     f = features(spark, source_dir)
-    seen = f.latest_purchases.select("uid", "fund_code").unionByName(held_funds_on(f.src.fund_holdings, f.p.as_of))
-    return fund_recommendations(f.tag_affinity, f.src.instrument_tags, seen, marketing_rejects(f),
+    return fund_recommendations(f.tag_affinity, f.src.instrument_tags, f.seen_funds, marketing_rejects(f),
                                 RECOMMENDATIONS_PER_CUSTOMER, f.p.as_of)
 
 
@@ -251,17 +268,29 @@ def _model_inputs(f: Features) -> DataFrame:
 
 
 def purchase_propensity_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learned purchase propensity: trained on features a month before the business date
-    with the purchases of the following month as labels, then applied at the business date."""
+    """Learned purchase propensity: trained on features four weeks before the business date
+    with the purchases since then as labels, then applied at the business date."""
     now = features(spark, source_dir)
-    then_date = add_months(now.p.as_of, -MODEL_LABEL_MONTHS)
-    then = features(spark, source_dir, then_date)
-    labels = purchase_labels(now.src.fund_trades, then_date, now.p.as_of)
-    model, auc = train_propensity_model(_model_inputs(then), labels)
+    then = features(spark, source_dir, BACKTEST_AS_OF)
+    labels = purchase_labels(now.src.fund_trades, BACKTEST_AS_OF, now.p.as_of)
+    model, auc = train_propensity_model(written_once(_model_inputs(then), "model-inputs"), labels)
     scored = score_propensity(model, _model_inputs(now))
     return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))
 
 
+def propensity_calibration_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The learned purchase probability on the point scale of the new-issue card, with its push flag."""
+    learned = purchase_propensity_model_job(spark, source_dir)
+    card = features(spark, source_dir).propensity_new_fund.select("uid", F.col("score").alias("card_score"))
+    # A customer without any feature row buys no likelier than the least likely one.
+    lowest = learned.agg(F.min("propensity")).first()[0] or 0.0
+    scored = written_once(card.join(learned, "uid", "left").select(
+        "uid", F.coalesce("propensity", F.lit(lowest)).alias("probability"), "card_score"), "probabilities")
+    return on_card_scale(scored).select(
+        "uid", "probability", "card_score", "points", F.floor("points").cast("int").alias("band"),
+        (F.col("points") >= profile.PUSH_THRESHOLD).cast("int").alias("is_push"))
+
+
 UNCATEGORISED = "未分类"   # category given to catalog funds without a category tag
 
 
@@ -306,9 +335,6 @@ def catalog_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return page.withColumn("total", F.lit(total.first()["total"]).cast("long"))
 
 
-BACKTEST_AS_OF = date(2026, 5, 29)   # a Friday four weeks before the business date
-
-
 def scorecard_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the fixed scorecards ranked customers: both cards scored as of
     2026-05-29, then, per whole-point score band, how many customers subscribed to a

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import performance
-from fundlens.operators.tables import (incremental_refresh, read_table,
-                                       write_snapshot)
+from fundlens.operators.tables import (incremental_refresh, missing_partitions, partition_complete,
+                                       read_table, write_snapshot)
 from fundlens.params import RunParams, add_months, month_end
 from fundlens.plans import jobs
 from fundlens.plans.features import Features
@@ -159,9 +159,9 @@ def run_nightly(spark: SparkSession, sources: Sources, params: RunParams, wareho
     return the profile.
 
     Steps run in dependency order; each writes its table's partition for the
-    business date and later steps read the written tables. A completion log
-    records finished steps, so a stopped run restarts at the first step that
-    did not finish, and a second run rewrites nothing. Returns None (having
+    business date and later steps read the written tables. A stopped run
+    restarts at the first step that the completion log lacks or whose
+    partition is missing or partial, and a second run rewrites nothing. Returns None (having
     written nothing) when a required source column is missing or empty.
     """
     from fundlens.operators.tables import column_readiness
@@ -174,24 +174,26 @@ def run_nightly(spark: SparkSession, sources: Sources, params: RunParams, wareho
     features = Features(sources, params)
 
     daily_path = f"{warehouse}/daily_pnl"
-    if "daily_pnl" not in done:
+    loads = sources.security_pnl.select("etl_dt")
+    restart = "daily_pnl" not in done or bool(
+        missing_partitions(spark, daily_path, loads, params.daily_pnl_start, as_of))
+    if restart:
         incremental_refresh(spark, daily_path,
                             lambda start: performance.daily_pnl(sources.security_pnl, start, as_of),
-                            params.daily_pnl_start, as_of)
+                            params.daily_pnl_start, as_of, loads=loads)
         _mark(spark, warehouse, "daily_pnl", as_of)
     features.use("daily_pnl", spark.read.parquet(daily_path).where(
         between("init_date", params.daily_pnl_start, as_of)).select(*performance.DAILY_PNL_COLUMNS))
 
-    restart = False
     for step in NIGHTLY_STEPS:
         columns = features.table(step).columns
-        if restart or step not in done:
+        if restart or step not in done or not partition_complete(spark, f"{warehouse}/{step}", as_of):
             restart = True
             df = features.table(step)
             if "init_date" not in df.columns:
                 df = df.withColumn("init_date", F.lit(as_of))
             elif step == "weekly_position":
-                df = df.where(F.col("init_date") == F.lit(as_of))
+                df = performance.position_in_week_of(df, as_of).withColumn("init_date", F.lit(as_of))
             write_snapshot(df, f"{warehouse}/{step}", as_of=as_of)
             _mark(spark, warehouse, step, as_of)
         features.use(step, _stored(spark, warehouse, step, as_of, columns))
@@ -207,3 +209,28 @@ def nightly_profile_batch_job(spark: SparkSession, source_dir: str) -> DataFrame
         empty = Features(Sources(spark, source_dir), params).customer_profile
         return empty.limit(0)
     return profile
+
+
+# ---------------------------------------------------------------- missed nights
+MISSED_NIGHTS = [date(2026, 6, day) for day in range(22, 27)]
+
+
+def catch_up_profiles(spark: SparkSession, sources: Sources, nights: list[date], target: str) -> DataFrame:
+    """Build the customer profile of every missed night and return those nights' rows.
+
+    Each night is computed as of its own date and replaces its own partition,
+    so nights do not depend on each other. A restarted run begins at the
+    first night whose partition is missing or partial.
+    """
+    restart = False
+    for night in sorted(nights):
+        restart = restart or not partition_complete(spark, target, night)
+        if restart:
+            write_snapshot(Features(sources, RunParams(as_of=night)).customer_profile, target, as_of=night)
+    return read_table(spark, target).where(F.col("init_date").isin(nights))
+
+
+def missed_nights_catchup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer profiles of the five trading days of one week."""
+    target = fresh_dir(spark, "missed-nights") + "/customer_profile"
+    return catch_up_profiles(spark, Sources(spark, source_dir), MISSED_NIGHTS, target)

@@ -55,6 +55,18 @@ SCHEMAS = {
         ("fund_type", S), ("fund_type_name", S), ("init_date", D)),
     "index_returns": _struct(
         ("secucode", S), ("tradedate", D), ("chg_1y", DBL), ("init_date", D)),
+    "algorithms": _struct(
+        ("algorithm_id", L), ("algorithm_name", S), ("algorithm_vision", S), ("algorithm_type", S),
+        ("apply_client_scope", S), ("creater", S), ("create_time", T.TimestampNTZType()),
+        ("algorithm_description", S), ("algorithm_state", S), ("init_date", D)),
+    "factors": _struct(
+        ("factor_id", L), ("algorithm_id", L), ("factor_name", S), ("factor_type", S),
+        ("factor_table", S), ("factor_column", S), ("is_del", S), ("init_date", D)),
+    "tasks": _struct(
+        ("task_id", L), ("task_name", S), ("task_type", S), ("task_sdate", D), ("task_edate", D),
+        ("client_scope", S), ("reject_client", S), ("recom_num_up", L), ("series_code", L),
+        ("series_name", S), ("algorithm_id", L), ("algorithm_name", S), ("algorithm_vision", S),
+        ("creater", S), ("create_time", T.TimestampNTZType()), ("is_del", S), ("init_date", D)),
 }
 
 TABLES = tuple(SCHEMAS)

@@ -45,7 +45,8 @@ def test_search_page_filters_and_pages(spark):
     page, total = search_page(df, equals={"name": "null"}, contains={"name": "algo"},
                               order=[F.col("created").desc(), F.col("id").desc()], page=2, size=2)
     assert [r.id for r in page.collect()] == [5, 4] and total.first().total == 6
-    assert split_version("risk model v1.2") == ("risk model", "1.2")
+    assert split_version("risk model v1.2") == ("risk model ", "v1.2")
+    assert split_version("valueMatch") == ("valueMatch", None) and split_version("v2.1") == ("", "v2.1")
     none, none_total = search_page(df, contains={"name": " "}, blank_matches_nothing=True)
     assert none.count() == 0 and none_total.first().total == 0
 
