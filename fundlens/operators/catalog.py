@@ -20,7 +20,7 @@ from fundlens.operators.tables import split_version
 def listed(text: str | Column) -> Column:
     """The trimmed, non-blank items of a ``|``-joined list; an empty list for NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    items = F.transform(F.split(F.coalesce(text, F.lit("")), r"\|"), F.trim)
+    items = F.transform(F.split(F.coalesce(text, F.lit("")), r"\|"), lambda item: F.trim(item))
     return F.filter(items, lambda item: item != "")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.gather import gather
-from fundlens.functions.numeric import round_half_away
 from fundlens.functions.ranking import rank_min, row_number_global
 from fundlens.operators.affinity import current_tags, tag_key
 from fundlens.operators.catalog import client_groups, constant_rows, in_scope, listed
@@ -40,10 +39,10 @@ def matched_funds(tag_scores: DataFrame, instrument_tags: DataFrame, seen: DataF
     else:
         types = fund_type_of.groupBy("fund_code").agg(F.collect_set("fund_type").alias("types"))
         tags = tags.join(types, "fund_code", "left")
-    product = F.coalesce(F.col("score") * F.col("weight"), F.lit(0.0)).cast("decimal(28,15)")
+    product = F.coalesce(F.col("score") * F.col("weight"), F.lit(0.0)).cast("decimal(28,12)")
     scored = tag_scores.select("uid", "tag_type", "score").repartition("uid").join(
         F.broadcast(tags), "tag_type").groupBy("uid", "fund_code").agg(
-        round_half_away(F.sum(product), 6).alias("score"), F.any_value("types").alias("types"))
+        F.round(F.sum(product), 6).cast("double").alias("score"), F.any_value("types").alias("types"))
     item = F.struct((-F.col("score")).alias("below"), "fund_code", "score", "types")
     lists = scored.where(F.col("score") > 0).groupBy("uid").agg(F.collect_list(item).alias("funds"))
     known = seen.groupBy("uid").agg(F.collect_set("fund_code").alias("seen"))

@@ -2,6 +2,7 @@
 
 import tempfile
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -106,10 +107,13 @@ def test_nightly_batch_resumes_after_a_stop(spark, sf0001):
         runs.NIGHTLY_STEPS = full_log
     done = {r.step for r in spark.read.parquet(f"{warehouse}/_completed").collect()}
     assert done == {"daily_pnl", *full_log[:3]}
+    # one of them lost its end marker, as a stopped write leaves it
+    Path(f"{warehouse}/return_curve/init_date={D}/_SUCCESS").unlink()
     profile = runs.run_nightly(spark, src, params, warehouse)
     want = Features(src, params).customer_profile
     cols = want.columns
     assert_same_rows(spark_rows(profile, cols), spark_rows(want, cols), cols)
+    assert Path(f"{warehouse}/return_curve/init_date={D}/_SUCCESS").exists()
 
 
 def test_typed_load_quarantines_bad_dates(spark):
@@ -139,3 +143,29 @@ def test_backfill_resumes_at_the_first_missing_date(spark, sf0001):
     want = runs.period_return_backfill(src.security_pnl, dates)
     cols = runs.BACKFILL_COLUMNS
     assert_same_rows(spark_rows(whole, cols), spark_rows(want, cols), cols)
+
+
+def test_refresh_restores_a_missing_middle_partition(spark, sf0001):
+    pnl = Sources(spark, sf0001).security_pnl
+    start, target = date(2026, 5, 29), scratch() + "/daily"
+    whole = performance.daily_pnl(pnl, start, D)
+    gap = whole.agg(F.percentile_approx("init_date", 0.5)).first()[0]
+    write_snapshot(whole.where(F.col("init_date") != F.lit(gap)), target)
+    first = incremental_refresh(spark, target, lambda s: performance.daily_pnl(pnl, s, D), start, D,
+                                loads=pnl.select("etl_dt"))
+    assert first == gap
+    cols = performance.DAILY_PNL_COLUMNS
+    assert_same_rows(spark_rows(read_table(spark, target), cols), spark_rows(whole, cols), cols)
+
+
+def test_nights_are_caught_up_midweek_and_resumed(spark, sf0001):
+    src, target = Sources(spark, sf0001), scratch() + "/profile"
+    wednesday = date(2026, 6, 24)
+    midweek = Features(src, RunParams(as_of=wednesday))
+    assert midweek.suitable_fund_type.count() > 0
+    runs.catch_up_profiles(spark, src, [wednesday], target)
+    cols = midweek.customer_profile.columns
+    both = spark_rows(runs.catch_up_profiles(spark, src, [D, wednesday], target), cols)
+    want = [*spark_rows(midweek.customer_profile, cols),
+            *spark_rows(Features(src, RunParams(as_of=D)).customer_profile, cols)]
+    assert_same_rows(both, want, cols)
