@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from fundlens.operators.recommend import matched_funds
 from fundlens.plans import jobs
+from rows import D, table
 
 JOBS = ["daily_pnl", "max_drawdown", "holding_period", "weekly_position", "customer_segments",
         "risk_tolerance", "tag_affinity", "tag_dictionary", "suitable_fund_type", "behaviour_features",
@@ -29,9 +31,16 @@ def plan_text(df):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+def computed(spark, folder, name):
+    """A job's rows as they are computed, before those of a published table are stored."""
+    if name in jobs.PUBLISHED or name == "weekly_position":
+        return jobs.features(spark, folder).table(name)
+    return getattr(jobs, f"{name}_job")(spark, folder)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_shape(spark, sf0001, name):
-    plan = plan_text(getattr(jobs, f"{name}_job")(spark, sf0001))
+    plan = plan_text(computed(spark, sf0001, name))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     for line in plan.splitlines():
@@ -44,7 +53,7 @@ def test_plan_shape(spark, sf0001, name):
 
 
 def test_load_date_filter_reaches_the_scan(spark, sf0001):
-    plan = plan_text(jobs.daily_pnl_job(spark, sf0001))
+    plan = plan_text(computed(spark, sf0001, "daily_pnl"))
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l][0]
     pushed = re.search(r"PushedFilters: \[(.*?)\]", scan).group(1)
     assert "LessThanOrEqual(etl_dt,2026-06-26)" in pushed
@@ -52,15 +61,14 @@ def test_load_date_filter_reaches_the_scan(spark, sf0001):
 
 
 def test_trade_scan_reads_only_needed_columns(spark, sf0001):
-    plan = plan_text(jobs.latest_purchases_job(spark, sf0001))
+    plan = plan_text(computed(spark, sf0001, "latest_purchases"))
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l][0]
     read = re.search(r"ReadSchema: struct<(.*?)>", scan).group(1)
     assert read.count(":") == 8
 
 
-@pytest.mark.parametrize("name", ["recent_click_history", "fund_recommendation_topn"])
-def test_top_k_is_limited_before_the_shuffle(spark, sf0001, name):
-    plan = plan_text(getattr(jobs, f"{name}_job")(spark, sf0001))
+def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
+    plan = plan_text(jobs.recent_click_history_job(spark, sf0001))
     partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
     assert partial, "expected a map-side group limit"
 
@@ -71,3 +79,14 @@ def test_fund_ranking_reuses_the_customer_partitioning(spark, sf0001):
     start = next(i for i, l in enumerate(lines) if "row_number()" in l)
     end = next(i for i, l in enumerate(lines) if i > start and "_total" in l)
     assert not any("Exchange" in l for l in lines[start:end])
+
+
+def test_customers_expanded_to_funds_are_not_shuffled(spark):
+    scores = spark.createDataFrame([("u", "a#industry", 1.0)], "uid string, tag_type string, score double")
+    seen = spark.createDataFrame([("u", "001")], "uid string, fund_code string")
+    tags = table(spark, "instrument_tags", [dict(code="002", species_type="fund", tag_type="industry", tag_value="a",
+                                                 weight=1.0, init_date=D)])
+    plan = plan_text(matched_funds(scores, tags, seen, D))
+    by_customer = [line for line in plan.splitlines() if "Exchange hashpartitioning(uid" in line]
+    assert len(by_customer) == 2   # the tag scores and the seen funds, both before the expansion
+    assert not any("fund_code" in line.split("hashpartitioning(")[1].split(")")[0] for line in by_customer)
