@@ -1,17 +1,17 @@
-"""A language model of words, spelled out by a probabilistic suffix tree.
-
-A text is the sequence of its lower-cased words and one end, the empty word.
-Frequent words are symbols of their own; the others are spelled out as bytes and
-a closing blank, and the tree gives the chance of each next byte after a context
-of up to ``DEPTH`` bytes. A longer context is kept only if it is frequent and its next-byte
-distribution diverges from that of the shorter context. A byte is scored in the
-longest kept suffix of what precedes it; what was not seen there is shared out
-by the next shorter one.
-
-Counting runs over the whole corpus: word counts first, then byte contexts of
-the distinct words, weighted by those counts. Only contexts and words above a
-fixed share of all tokens are sent to the tasks, which bounds their number at
-any corpus size; the counts of all other words reach their documents by a join.
+"""A language model of texts: a probabilistic suffix tree over words.
+
+A text is the sequence of its lower-cased words and one end, the empty word. A
+word is scored in the longest kept suffix of the ``DEPTH`` words before it (the
+end of a text stands before its first word); what was not seen there is shared
+out by the next shorter suffix, down to the frequency of single words. A context
+is kept only if its next words are frequent and their distribution diverges from
+that of the shorter context. Words that the training texts lack share what
+discounting leaves over and are spelled out as bytes.
+
+Counting runs over the whole corpus: words first, then one pass for each length
+of context. Only words and contexts above a fixed share of all tokens are sent
+to the tasks, which bounds their number at any corpus size; the counts of all
+other words reach their documents by a join.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import id_and_text, stored, text_chunks, texts_as_bytes
+from fundlens.llm.spelling import find, fit_spelling
 
-DEPTH = 6
-MIN_SHARE = 3e-6        # of all next-byte events; at most 1 / MIN_SHARE of them are kept for each depth
-MIN_WORD_SHARE = 2e-6   # of all tokens; at most 1 / MIN_WORD_SHARE words are sent to the tasks
-SYMBOL_COUNT = 5        # words seen less often are always spelled out
+DEPTH = 2
+MIN_WORD_SHARE = 1e-6   # of all tokens; at most 1 / MIN_WORD_SHARE words are sent to the tasks
+MIN_GRAM_SHARE = 5e-7   # of all tokens; at most 1 / MIN_GRAM_SHARE contexts with their next word for each length
+MIN_GRAM_COUNT = 2
 MIN_DIVERGENCE = 0.01   # in nats
-DISCOUNT = 0.02
-BEGIN, CLOSE = 0x09, 0x20  # never inside a word
-FLUSH, CACHED = 400_000, 1_000_000
+DISCOUNT = 0.75         # taken off each count in a context
+SPELLED_COUNT = 5       # spelling is learned from words seen less often
+WORD_BITS = 21          # of a packed gram; 2 ** WORD_BITS is more than 1 / MIN_GRAM_SHARE
+RARE, END = -1, 0       # numbers of any word that is not sent to the tasks, and of the end of a text
+FLUSH, GRAMS_AT_ONCE, WORDS_AT_ONCE = 400_000, 4_000_000, 500_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -58,112 +62,116 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def contexts_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word and its close: the ``DEPTH`` bytes before it and itself, packed; and its word."""
-    pad = bytes([BEGIN]) * DEPTH
-    flat = np.frombuffer(b"".join(pad + w + bytes([CLOSE]) for w in words), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    ends = np.cumsum(lengths + DEPTH)
-    at = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
-    packed = np.zeros(len(at), np.int64)
-    for back in range(DEPTH, -1, -1):
-        packed = packed << 8 | flat[at - back]
-    return packed, np.repeat(np.arange(len(words)), lengths)
+def numbered_words(texts: Iterable[bytes | None], numbers: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
+    """The words of all texts in a row, each text with its end, and their numbers."""
+    words = [w for text in texts for w in (*(text or b"").lower().split(), b"")]
+    return words, np.fromiter(map(numbers.get, words, repeat(RARE)), np.int64, len(words))
 
 
-def context_counts(counts: DataFrame) -> DataFrame:
-    """``depth``, ``gram`` (a context and its next byte, packed) and ``n``, from the counted words."""
+def in_parts(words: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Bounded parts of numbered texts, with the words before each part and how many of its results they take."""
+    words = np.append(END, words)
+    for start in range(0, len(words) - 1, WORDS_AT_ONCE):
+        lead = min(start, DEPTH)
+        yield words[start - lead:start + WORDS_AT_ONCE + 1], lead
+
+
+@dataclass
+class WordTree:
+    """Grams of each length (a context and its next word) with what they say about that word.
+
+    A context is numbered as the gram that it was itself one word earlier.
+    """
+
+    grams: list[np.ndarray] = field(default_factory=list)
+    chances: list[np.ndarray] = field(default_factory=list)
+    passed_on: list[np.ndarray] = field(default_factory=list)
+
+    def walk(self, words: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """For each length: the context of every word but the first, and its gram.
+
+        Also returns the grams one longer than those of the tree, packed. The
+        number is -1 where there is no such context or gram.
+        """
+        context, word, found = words[:-1], words[1:], []
+        for known in self.grams:
+            at = find(known, np.where((context >= 0) & (word >= 0), context << WORD_BITS | word, -1))
+            at[at == len(known)] = -1
+            found.append((context, at))
+            # Contexts do not reach over the end of a text.
+            context = np.append(-1, np.where(word != END, at, -1)[:-1])
+        return found, np.where((context >= 0) & (word >= 0), context << WORD_BITS | word, -1)
+
+    def log10_chances(self, words: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """Log-probability of every word but the first, given the chance of each numbered word without a context.
+
+        For a rare word it is only what its contexts pass on.
+        """
+        chance = np.append(alone, 1.0)[words[1:]]
+        for (context, gram), own, passed in zip(self.walk(words)[0], self.chances, self.passed_on, strict=True):
+            chance = np.append(passed, 1.0)[context] * chance + np.append(own, 0.0)[gram]
+        return np.log10(chance)
+
+    def grow(self, gram: np.ndarray, n: np.ndarray, before_n: np.ndarray, suffix: np.ndarray,
+             before_ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the counted grams of the next length, sorted.
+
+        ``before_n``, ``suffix`` and ``before_ratio`` describe the grams one
+        shorter: counts, the same gram without its first word, and the share
+        of each in its context. Returns the last two for the new grams.
+        """
+        context, word = gram >> WORD_BITS, gram & (1 << WORD_BITS) - 1
+        shorter = find(self.grams[-1], suffix[context] << WORD_BITS | word) if self.grams else word
+        ratio = n / before_n[context]
+        divergence = np.bincount(context, ratio * np.log(ratio / before_ratio[shorter]), len(before_n))
+        kept = divergence >= MIN_DIVERGENCE
+        own = np.where(kept[context], (n - DISCOUNT) / before_n[context], 0.0)
+        self.grams.append(gram)
+        self.chances.append(own)
+        self.passed_on.append(1 - np.bincount(context, own, len(before_n)))
+        return shorter, ratio
+
+
+def gram_counts(numbered: DataFrame, tree: WordTree) -> DataFrame:
+    """``gram`` and ``n`` for the grams one longer than those of the tree, over all numbered texts."""
+    shipped = numbered.sparkSession.sparkContext.broadcast(tree)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed, word = contexts_of(batch.column("word").to_pylist())
-            grams, at = np.unique(packed, return_inverse=True)
-            n = np.bincount(at, batch.column("n").to_numpy()[word]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+        def flushed() -> pa.RecordBatch:
+            gram, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
 
-    longest = counts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    each = longest.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "gram", "n")
-    short = F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)")
-    return each.groupBy("depth", short.alias("gram")).agg(F.sum("n").alias("n"))
+        held = [np.zeros(0, np.int64)]
+        for batch in batches:
+            for words in batch.column("words"):
+                for part, lead in in_parts(words.values.to_numpy()):
+                    gram = shipped.value.walk(part.astype(np.int64))[1][lead:]
+                    held.append(gram[gram >= 0])
+                    if sum(map(len, held)) > GRAMS_AT_ONCE:
+                        yield flushed()
+                        held = held[:1]
+        yield flushed()
 
+    return numbered.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Index of each wanted key, or the number of keys."""
-    at = np.searchsorted(keys, wanted)
-    return np.where(np.append(keys, -1)[at] == wanted, at, len(keys))
 
+def fit_words(texts: DataFrame, numbers: dict[bytes, int], counts: np.ndarray, tokens: int) -> WordTree:
+    """Grow the tree over the frequent words, whose numbers and counts are given."""
+    shipped = texts.sparkSession.sparkContext.broadcast(numbers)
 
-@dataclass
-class SuffixTree:
-    """Kept contexts by depth, their next bytes with chances, and the share each passes on to its suffix."""
-
-    contexts: list[np.ndarray]
-    passed_on: list[np.ndarray]
-    grams: list[np.ndarray]
-    chances: list[np.ndarray]
-    words: dict[bytes, float] = field(default_factory=dict)
-    spelled: float = 0.0
-    scored: dict[bytes, float] = field(default_factory=dict)
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"scored": {}}
-
-    def add_words(self, shares: dict[bytes, float]) -> None:
-        """Make frequent words symbols, given their share of all tokens; what is left goes to words spelled out."""
-        self.words = {w: float(np.log10((1 - DISCOUNT) * share)) for w, share in shares.items()}
-        self.spelled = float(np.log10(1 - (1 - DISCOUNT) * sum(shares.values())))
-
-    def log10_of(self, words: list[bytes]) -> np.ndarray:
-        """Log-probability of each word, spelled out with its close."""
-        packed, word = contexts_of(words)
-        chance = np.full(len(packed), 1 / 256)
-        for depth in range(len(self.contexts)):
-            gram = packed & (1 << 8 * (depth + 1)) - 1
-            passed = np.append(self.passed_on[depth], 1.0)[_find(self.contexts[depth], gram >> 8)]
-            chance = passed * chance + np.append(self.chances[depth], 0.0)[_find(self.grams[depth], gram)]
-        return np.bincount(word, np.log10(chance), len(words))
-
-    def scores(self, words: list[bytes]) -> list[float]:
-        """Log-probabilities, with those of words met before taken from memory."""
-        if len(self.scored) > CACHED:
-            self.scored.clear()
-        if not self.scored:
-            self.scored.update(self.words)
-        new = list(set(words).difference(self.scored))
-        if new:
-            self.scored.update(zip(new, (self.spelled + self.log10_of(new)).tolist(), strict=True))
-        return [*map(self.scored.__getitem__, words)]
-
-
-def fit_tree(counts: DataFrame) -> SuffixTree:
-    """Grow the tree from counted words."""
-    tokens = counts.agg(F.sum("n")).first()[0] or 0
-    grams = stored(context_counts(counts), "context-counts")
-    events = grams.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    rows = grams.where(F.col("n") >= F.lit(MIN_SHARE * events)).orderBy("depth", "gram").toPandas()
-    tree = SuffixTree([], [], [], [])
-    before_grams, before_n, before_chance = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    for depth in range(DEPTH + 1):
-        own = rows[rows.depth == depth]
-        gram, n = own.gram.to_numpy(np.int64), own.n.to_numpy(np.int64)
-        context = gram >> 8
-        # A context was itself a next byte once before, except the beginnings of words.
-        start = sum(BEGIN << 8 * i for i in range(depth))
-        total = np.append(before_n, 0)[_find(before_grams, context)]
-        total[context == start] = n.sum() if depth == 0 else tokens
-        known = total > 0
-        gram, n, context, total = gram[known], n[known], context[known], total[known]
-        ratio = n / total
-        shorter = np.append(before_chance, 1 / 256)[_find(before_grams, gram & (1 << 8 * depth) - 1)] if depth else 1 / 256
-        names, at = np.unique(context, return_inverse=True)
-        divergence = np.bincount(at, ratio * np.log(ratio / shorter), len(names))
-        kept = (divergence >= MIN_DIVERGENCE) | (depth == 0)
-        seen = np.bincount(at, ratio, len(names))
-        tree.contexts.append(names[kept])
-        tree.passed_on.append(1 - (1 - DISCOUNT) * seen[kept])
-        tree.grams.append(gram[kept[at]])
-        tree.chances.append((1 - DISCOUNT) * ratio[kept[at]])
-        before_grams, before_n, before_chance = gram, n, ratio
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            _, found = numbered_words(texts_as_bytes(batch), shipped.value)
+            yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.int32)], pa.list_(pa.int32()))], ["words"])
+
+    numbered = stored(texts.select("text").mapInArrow(number, "words array<int>"), "numbered-texts")
+    tree, before, suffix, ratio = WordTree(), counts, np.arange(len(counts)), counts / max(tokens, 1)
+    least = max(MIN_GRAM_COUNT, MIN_GRAM_SHARE * tokens)
+    for _ in range(DEPTH):
+        rows = gram_counts(numbered, tree).where(F.col("n") >= F.lit(least)).orderBy("gram").toPandas()
+        gram, n = rows.gram.to_numpy(np.int64), rows.n.to_numpy(np.int64)
+        suffix, ratio = tree.grow(gram, n, before, suffix, ratio)
+        before = n
     return tree
 
 
@@ -175,44 +183,68 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     word frequencies) and ``score`` (the suffix tree), both log10. A null text
     counts as empty and has only its end. Repeated rows are scored one by one.
     """
-    counts = stored(word_counts(id_and_text(training)), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    texts = id_and_text(training)
+    counts = stored(word_counts(texts), "word-counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"),
+                       F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     tokens, distinct = total["n"], total["v"]
-    below = np.log10(tokens + 0.5 * (distinct + 1))
-    often = F.col("n") >= F.lit(MIN_WORD_SHARE * tokens)
-    tree = fit_tree(counts.where(~often | (F.length("word") == 0) | (F.col("n") < SYMBOL_COUNT)))
-    shares = {bytes(w): n for w, n in counts.where(often).collect()}
-    tree.add_words({w: n / tokens for w, n in shares.items() if n >= SYMBOL_COUNT})
-    frequent = {w: float(np.log10(n + 0.5) - below) for w, n in shares.items()}
-    shipped = docs.sparkSession.sparkContext.broadcast((tree, frequent))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common = shipped.value
+    below = float(np.log10(tokens + 0.5 * (distinct + 1)))
+    # The usual estimate of absolute discounting; what it takes off all words goes to new ones.
+    off = min(max(total["once"] / max(total["once"] + 2 * total["twice"], 1), 0.05), 0.95)
+    new = float(np.log10(off * distinct / tokens)) if tokens else 0.0
+
+    often = (F.col("n") >= F.lit(MIN_WORD_SHARE * tokens)) | (F.length("word") == 0)
+    frequent = {bytes(w): n for w, n in counts.where(often).orderBy("word").collect()} or {b"": 0}
+    numbers = {w: i for i, w in enumerate(frequent)}  # the end, an empty word, comes first
+    n = np.fromiter(frequent.values(), np.int64, len(frequent))
+    tree = fit_words(texts, numbers, n, tokens)
+    spelling = fit_spelling(counts.where(F.col("n") < SPELLED_COUNT))
+    alone = (n - off) / tokens if tokens else np.full(1, 1 / 256)
+    shipped = docs.sparkSession.sparkContext.broadcast((numbers, tree, alone, np.log10(n + 0.5) - below))
+    speller = docs.sparkSession.sparkContext.broadcast(spelling)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, tree, alone, base = shipped.value
+        base = np.append(base, 0.0)
         for batch in text_chunks(batches):
-            made: tuple[list, ...] = ([], [], [], [], [])
-            for text in texts_as_bytes(batch):
-                words = (text or b"").lower().split()
-                words.append(b"")
-                known = [*map(common.get, words)]
-                rare = [w for w, k in zip(words, known, strict=True) if k is None]
-                base = sum(k for k in known if k is not None)
-                for column, value in zip(made, (len(words), len(words) - len(rare), base, sum(model.scores(words)), rare),
-                                         strict=True):
-                    column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, made, kinds)],
-                                             ["doc_id", "n_tokens", "n_common", "base", "score", "rare"])
+            words, found = numbered_words(texts_as_bytes(batch), numbers)
+            if not words:
+                continue
+            ends = np.flatnonzero(found == END) + 1
+            starts = np.append(0, ends[:-1])
+            chances = np.concatenate([tree.log10_chances(part, alone)[lead:] for part, lead in in_parts(found)])
+            rare = np.flatnonzero(found == RARE)
+            before = np.searchsorted(rare, np.append(0, ends)).astype(np.int32)
+            n_tokens = ends - starts
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(n_tokens), pa.array(n_tokens - np.diff(before)),
+                 pa.array(np.add.reduceat(base[found], starts)), pa.array(np.add.reduceat(chances, starts)),
+                 pa.ListArray.from_arrays(pa.array(before), pa.array([words[i] for i in rare.tolist()], pa.binary()))],
+                ["doc_id", "n_tokens", "n_common", "base", "common", "rare"])
+
+    def score_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column("n").to_numpy()
+            alone = np.log10(np.maximum(n - off, 0.01) / max(tokens, 1))
+            lacking = np.flatnonzero(n == 0)
+            if len(lacking):
+                names, at = np.unique(np.array(batch.column("word").take(pa.array(lacking)).to_pylist(), object),
+                                      return_inverse=True)
+                alone[lacking] = new + speller.value.log10_of(names.tolist())[at]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array((n > 0).astype(np.int64)),
+                                              pa.array(np.log10(n + 0.5) - below), pa.array(alone)],
+                                             ["row", "known", "base", "alone"])
 
     first = stored(id_and_text(docs).mapInArrow(
-        run, "doc_id long, n_tokens long, n_common long, base double, score double, rare array<binary>")
+        score, "doc_id long, n_tokens long, n_common long, base double, common double, rare array<binary>")
         .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    unseen = float(np.log10(0.5) - below) if tokens else 0.0
-    rare = first.select("row", F.explode("rare").alias("word")).join(
-        counts.where(~often), "word")
-    # Words that the training texts lack are those that find no partner.
-    found = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5) - below).alias("rare_base"))
-    n_rare = F.coalesce("n_rare", F.lit(0))
-    return first.drop("rare").join(found, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + n_rare).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-         + (F.col("n_tokens") - F.col("n_common") - n_rare) * unseen).alias("base_score"), "score")
+    rare = first.select("row", F.explode("rare").alias("word")).join(counts.where(~often), "word", "left").select(
+        "row", F.coalesce("n", F.lit(0)).alias("n"), F.when(F.col("n").isNull(), F.col("word")).alias("word"))
+    sums = rare.mapInArrow(score_rare, "row long, known long, base double, alone double").groupBy("row").agg(
+        F.sum("known").alias("n_rare"), F.sum("base").alias("rare_base"), F.sum("alone").alias("rare_score"))
+    known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) if tokens else F.lit(0).cast("long")
+    return first.drop("rare").join(sums, "row", "left").select(
+        "doc_id", "n_tokens", known.alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("common") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))

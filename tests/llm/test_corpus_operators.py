@@ -170,6 +170,45 @@ def test_language_model_base_and_order(docs, rows, empty):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[t] > 0 for t in tokens), n)
         assert r.base_score == pytest.approx(base) and r.score < 0
     assert suffix_tree_lm.score_documents(empty, train).count() == 0
+    untaught = suffix_tree_lm.score_documents(docs, empty).collect()
+    assert len(untaught) == len(rows) and all(r.n_known == 0 and r.base_score == 0 and r.score < 0 for r in untaught)
+
+
+def test_word_contexts_by_hand():
+    """Grams of made-up numbered texts, counted one by one, and chances that add up to one."""
+    r, n = random.Random(3), 6
+    texts = [[r.choice([1, 1, 2, 3, 4, 5]) for _ in range(r.randint(0, 30))] + [0] for _ in range(200)]
+    flat = np.array([0, *(w for t in texts for w in t)])
+    counts = np.bincount(flat[1:], minlength=n)
+    tree, before, suffix, ratio = suffix_tree_lm.WordTree(), counts, np.arange(n), counts / counts.sum()
+    named = [(w,) for w in range(n)]
+    for length in (2, 3):
+        want = Counter(tuple(t[i:i + length]) for t in ([0, *t] for t in texts) for i in range(len(t) - length + 1))
+        gram = tree.walk(flat)[1]
+        keys, found = np.unique(gram[gram >= 0], return_counts=True)
+        named = [(*named[k >> suffix_tree_lm.WORD_BITS], k & (1 << suffix_tree_lm.WORD_BITS) - 1) for k in keys.tolist()]
+        assert dict(zip(named, found.tolist(), strict=True)) == want
+        suffix, ratio = tree.grow(keys, found, before, suffix, ratio)
+        before = found
+    for context in ([0, 1], [1, 1], [3, 5]):
+        total = sum(10 ** tree.log10_chances(np.array([*context, w]), counts / counts.sum())[-1] for w in range(n))
+        assert total == pytest.approx(1)
+
+
+def test_held_out_texts_are_likelier_than_by_word_frequency(spark):
+    """Made-up texts whose next word depends on the last one."""
+    r = random.Random(8)
+    follow = {w: r.sample(range(60), 4) for w in range(60)}
+
+    def text():
+        words = [r.randrange(60)]
+        while len(words) < 200:
+            words.append(r.choice(follow[words[-1]]))
+        return " ".join(f"w{w}" for w in words)
+
+    made = spark.createDataFrame([(i, text()) for i in range(60)], "doc_id long, text string")
+    for x in suffix_tree_lm.score_documents(made.where("doc_id >= 50"), made.where("doc_id < 50")).collect():
+        assert x.score > 0.6 * x.base_score
 
 
 def test_licenses(spark, empty):
