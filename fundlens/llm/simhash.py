@@ -169,10 +169,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """The documents without near-duplicates: of each class the one with the smallest id stays.
 
-    Columns are those of ``docs``. Of repeated rows with that id one stays;
-    rows without an id cannot be told apart and all stay.
+    Columns are those of ``docs``. Of repeated rows with that id one stays, the
+    one with the smallest text; rows without an id cannot be told apart and all
+    stay.
     """
-    gone = near_duplicates(docs, shingle, max_distance).where("doc_id > component_id").select(
-        F.col("doc_id").alias("_gone")).distinct()
+    found = near_duplicates(docs, shingle, max_distance)
+    gone = found.where("doc_id > component_id").select(F.col("doc_id").alias("_gone")).distinct()
     kept = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
-    return kept
+    repeated = stored(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select(
+        F.col("doc_id").alias("_repeated")), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    same = kept["doc_id"] == repeated["_repeated"]
+    one = kept.join(repeated, same, "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
+    return kept.join(repeated, same, "left_anti").union(one)

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from fundlens.llm import (
     byte_bpe,
     decontaminate,
@@ -106,6 +107,27 @@ def test_near_duplicates(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    """Made-up documents; one was loaded three times and is longer than a passage that counts as repeated."""
+    r = random.Random(9)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(80)) for _ in range(3)]
+    rows = [(0, texts[0], "a"), *[(1, texts[1], "b")] * 3, (None, texts[2], "c"), (None, texts[2], "c")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[1], *rows[4:]])
+    assert {r.doc_id: r.text for r in repeats.without_repeats(kept.where("doc_id >= 0")).collect()} == dict(enumerate(texts[:2]))
+
+
+def test_pipeline_keeps_the_text_of_a_repeated_row(spark, tmp_path):
+    """Made-up documents, one of them loaded twice."""
+    r = random.Random(10)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(80)) for _ in range(3)]
+    docs = spark.createDataFrame([*enumerate(texts), (1, texts[1])], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.limit(0).select(docs.doc_id.alias("item_id"), "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.decoded) for r in found) == [*enumerate(texts)]
+
+
 def test_links_are_found_in_every_bit():
     r = random.Random(1)
     for _ in range(300):
