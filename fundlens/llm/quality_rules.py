@@ -110,7 +110,8 @@ BASE_RULES = (
     Rule("repeated_runs", lambda m: 100 * m.n_repeat_words > 20 * m.n_words),
 )
 RULES = BASE_RULES + (
-    Rule("symbols", lambda m: 2 * m.n_symbols > m.n_words),
+    # Symbols that stand alone count as words too, so bars of links have at most one symbol for two words.
+    Rule("symbols", lambda m: 10 * m.n_symbols > m.n_words),
     Rule("duplicate_lines", lambda m: 10 * m.n_dup_lines > 3 * m.n_lines),
     Rule("word_length", lambda m: not 2 * m.n_words <= m.word_chars <= 20 * m.n_words),
     Rule("insults", lambda m: m.n_insults >= 3 and 100 * m.n_insults > m.n_words),

@@ -165,6 +165,14 @@ def test_quality_measures_and_cascade(docs, rows, empty):
     assert quality_rules.quality_verdicts(empty).count() == 0
 
 
+def test_bars_of_links_are_rejected():
+    """Made-up texts; the symbols between links are words of their own."""
+    links = [b"link%d" % i for i in range(40)]
+    symbols = next(rule for rule in quality_rules.RULES if rule.name == "symbols")
+    assert symbols.rejects(quality_rules.Measures(b" | ".join(links)))
+    assert not symbols.rejects(quality_rules.Measures(b" ".join(links) + b" R&D costs $5"))
+
+
 def test_decontamination_tolerates_changed_words(spark, docs, empty):
     item = [f"word{i}" for i in range(20)]
     changed = item[:3] + ["x"] + item[4:9] + ["y"] + item[10:]
