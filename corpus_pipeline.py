@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm import decontaminate, quality_rules, repeats, simhash, tokenized
-from fundlens.llm.common import documents, stored
+from fundlens.llm.common import documents, labels, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality_rules.good_documents(docs)
+    return quality_rules.good_documents(docs, quality_rules.learned_rules(docs, labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

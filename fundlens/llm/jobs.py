@@ -18,13 +18,15 @@ from fundlens.llm import (
     token_counts,
     tokenized,
 )
-from fundlens.llm.common import documents
+from fundlens.llm.common import documents, labels
 from fundlens.llm.language_id import id_remainder
 
 
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
-    found = quality_rules.quality_verdicts(documents(spark, sf_dir), measures=(
+    docs = documents(spark, sf_dir)
+    rules = quality_rules.learned_rules(docs, labels(spark, sf_dir))
+    found = quality_rules.quality_verdicts(docs, rules, measures=(
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     n = F.col("n_words")
     failed = (n < 10) | (100 * F.col("n_repeat_words") > 20 * n)
@@ -87,11 +89,11 @@ def license_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = found.withColumn("places", F.filter("places", lambda p: p["label"].isin(named)))
     at = F.coalesce(F.transform("places", lambda p: p["at"]), F.array().cast("array<long>"))
 
-    def labels(of: str) -> Column:
+    def names_of(of: str) -> Column:
         names = F.transform(of, lambda m: m["label"])
         return F.coalesce(F.array_join(F.array_sort(F.array_distinct(names)), ","), F.lit(""))
 
     return found.select(
         "doc_id", "n_words", F.size(at).cast("long").alias("n_base"), F.array_min(at).alias("first_word"),
-        F.array_max(at).alias("last_word"), labels("places").alias("base_labels"), labels("matches").alias("labels"),
+        F.array_max(at).alias("last_word"), names_of("places").alias("base_labels"), names_of("matches").alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))

@@ -9,7 +9,6 @@ time only, never a verdict.
 
 from __future__ import annotations
 
-import re
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,15 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import id_and_text, map_texts, text_chunks, texts_as_bytes
+from fundlens.llm.insults import Insults, learned_insults
 
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION = bytes(range(0x80, 0xC0))  # UTF-8 bytes that do not begin a character
 WINDOW = 5
-# Insults that do not belong in training text when they come in numbers.
-INSULTS = frozenset(b"""asshole bastard bitch clown creep cretin disgusting dumbass fool idiot idiots
-imbecile jerk loser losers lowlife moron morons pathetic pig scum scumbag slut stupid trash ugly
-vermin whore worthless""".split())
 SAMPLE_FRACTION, SAMPLE_ROWS = 0.05, 2000
 
 
@@ -93,11 +89,6 @@ class Measures:
     def n_repeat_words(self) -> int:
         return repeated_words(self.words)
 
-    @cached_property
-    def n_insults(self) -> int:
-        found = re.findall(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", self.text.lower())
-        return sum(map(INSULTS.__contains__, found))
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -109,15 +100,27 @@ BASE_RULES = (
     Rule("few_words", lambda m: m.n_words < 10),
     Rule("repeated_runs", lambda m: 100 * m.n_repeat_words > 20 * m.n_words),
 )
-RULES = BASE_RULES + (
+OTHER_RULES = (
     # Symbols that stand alone count as words too, so bars of links have at most one symbol for two words.
     Rule("symbols", lambda m: 10 * m.n_symbols > m.n_words),
     Rule("duplicate_lines", lambda m: 10 * m.n_dup_lines > 3 * m.n_lines),
     Rule("word_length", lambda m: not 2 * m.n_words <= m.word_chars <= 20 * m.n_words),
-    Rule("insults", lambda m: m.n_insults >= 3 and 100 * m.n_insults > m.n_words),
 )
 
 
+def rules_with(insults: Insults) -> tuple[Rule, ...]:
+    """All rules; ``insults`` says which words are insults and how many are too many."""
+    return BASE_RULES + OTHER_RULES + (Rule("insults", lambda m: insults.too_many(m.text, m.n_words)),)
+
+
+RULES = rules_with(Insults())  # English only
+
+
+def learned_rules(docs: DataFrame, labels: DataFrame) -> tuple[Rule, ...]:
+    """All rules, with insults of every language learned from the labelled documents among ``docs``."""
+    return rules_with(learned_insults(docs, labels))
+
+
 def measure_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> dict[str, tuple[float, int]]:
     """Seconds and rejections of each rule on a sample of at most ``SAMPLE_ROWS`` documents."""
 

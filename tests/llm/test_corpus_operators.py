@@ -121,7 +121,8 @@ def test_pipeline_keeps_the_text_of_a_repeated_row(spark, tmp_path):
     """Made-up documents, one of them loaded twice."""
     r = random.Random(10)
     texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(80)) for _ in range(3)]
-    docs = spark.createDataFrame([*enumerate(texts), (1, texts[1])], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, texts[i], "en") for i in (0, 1, 1, 2)], "doc_id long, text string, lang string")
+    docs.limit(0).selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     docs.limit(0).select(docs.doc_id.alias("item_id"), "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
@@ -173,6 +174,25 @@ def test_bars_of_links_are_rejected():
     assert not symbols.rejects(quality_rules.Measures(b" ".join(links) + b" R&D costs $5"))
 
 
+def test_insults_of_every_language_are_learned(spark):
+    """Made-up texts; in the toxic ones a few words begin with a made-up insult of their language."""
+    r, rows = random.Random(11), []
+    for i in range(400):
+        lang, toxic = ("fr", "de")[i % 2], i % 8 < 2
+        words = [lang + "".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(r.choice([40, 400]))]
+        for at in r.sample(range(len(words)), max(2, len(words) // 50) if toxic else 0):
+            words[at] = {"fr": "zéro", "de": "quax"}[lang] + r.choice("abcdefgh")
+        rows.append((i, " ".join(words), lang, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    taught = docs.where("doc_id < 300").select("doc_id", "toxic")
+    insults = quality_rules.learned_insults(docs.drop("toxic"), taught)
+    for _, text, _, toxic in rows[300:]:
+        assert insults.too_many(text.encode(), len(text.split())) == bool(toxic)
+    listed = quality_rules.Insults()
+    assert listed.too_many(b"what an idiot and a moron", 6)
+    assert listed.too_many(b"clown " * 10 + b"word " * 1110, 1120) and not listed.too_many(b"the clown came", 3)
+
+
 def test_decontamination_tolerates_changed_words(spark, docs, empty):
     item = [f"word{i}" for i in range(20)]
     changed = item[:3] + ["x"] + item[4:9] + ["y"] + item[10:]
