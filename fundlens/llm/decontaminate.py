@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 # Offsets of the words each mask looks at.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+# For items shorter than ``OVERLAP``: any four of five neighbouring words, since fewer words surround a change.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 OVERLAP = 13  # words compared around a hit; shorter items are compared whole
+MIN_WORDS = 5  # of an item
 SIMILARITY = 0.8
 # Benchmark seeds that one pass over the documents looks for; they are broadcast.
 SEEDS_AT_ONCE = 500_000
@@ -35,7 +38,7 @@ def _seeds(df: DataFrame, tokens: str, at: str, masks: tuple[tuple[int, ...], ..
 
     def seed(mask: tuple[int, ...]) -> Column:
         picked = [F.get(F.col(tokens), F.col(at) + o) for o in mask]
-        return F.when(F.col(at) + mask[-1] < F.size(tokens), F.xxhash64(F.lit(mask[-1]), *picked))
+        return F.when(F.col(at) + mask[-1] < F.size(tokens), F.xxhash64(F.lit(sum(1 << o for o in mask)), *picked))
 
     return spots.select("*", F.explode(F.array(*[seed(m) for m in masks])).alias("seed"))
 
@@ -67,19 +70,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), words(F.col("text")).alias("item_words"))
     texts = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("words"))
-    passes = -(-_seeds(items, "item_words", "item_at", MASKS).count() // seeds_at_once)
 
-    def search(part: DataFrame) -> DataFrame:
-        wanted = _seeds(part, "item_words", "item_at", MASKS).where("seed IS NOT NULL")
-        hits = _seeds(texts, "words", "at", MASKS).join(F.broadcast(wanted), "seed")
+    def search(part: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+        wanted = _seeds(part, "item_words", "item_at", masks).where("seed IS NOT NULL")
+        hits = _seeds(texts, "words", "at", masks).join(F.broadcast(wanted), "seed")
         near = hits.select("doc_id", "item_id", F.least(F.lit(overlap), F.size("item_words")).alias("length"),
                            _around("words", "at", overlap).alias("own"),
                            _around("item_words", "item_at", overlap).alias("theirs"))
         return near.groupBy("doc_id", "item_id", "length").agg(F.max(_agreeing()).alias("agreeing")).where(
             F.col("agreeing") >= F.ceil(F.col("length") * similarity)).select("doc_id", "item_id")
 
-    share = F.pmod(F.xxhash64("item_id", "item_words"), F.lit(passes))
-    found = [search(items if passes <= 1 else items.where(share == i)) for i in range(max(passes, 1))]
+    found = []
+    n_words = F.size("item_words")
+    for part, masks, least in ((items.where(n_words >= OVERLAP), MASKS, 1),
+                               (items.where((n_words >= MIN_WORDS) & (n_words < OVERLAP)), SHORT_MASKS, 0)):
+        passes = max(-(-_seeds(part, "item_words", "item_at", masks).count() // seeds_at_once), least)
+        share = F.pmod(F.xxhash64("item_id", "item_words"), F.lit(passes))
+        found += [search(part if passes == 1 else part.where(share == i), masks) for i in range(passes)]
     return reduce(DataFrame.union, found).distinct()
 
 

@@ -207,6 +207,26 @@ def test_decontamination_tolerates_changed_words(spark, docs, empty):
     assert few.count() == 1
 
 
+def test_every_accepted_change_leaves_a_seed():
+    for length in range(decontaminate.MIN_WORDS, 2 * decontaminate.OVERLAP):
+        masks = decontaminate.SHORT_MASKS if length < decontaminate.OVERLAP else decontaminate.MASKS
+        compared = min(length, decontaminate.OVERLAP)
+        seeds = [{at + o for o in m} for m in masks for at in range(compared - m[-1])]
+        for changed in combinations(range(compared), compared - math.ceil(compared * decontaminate.SIMILARITY)):
+            assert any(seed.isdisjoint(changed) for seed in seeds)
+
+
+def test_short_items_are_found_with_changed_words(spark):
+    """Made-up questions of few words and the places of their changed words."""
+    changes = {5: [2], 7: [2], 11: [4, 6], 4: []}
+    items = [(n, [f"q{n}w{i}" for i in range(n)]) for n in changes]
+    texts = [(n, " ".join(["before", *("x" if i in changes[n] else w for i, w in enumerate(words)), "after"]))
+             for n, words in items]
+    found = decontaminate.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(
+        [(n, " ".join(words)) for n, words in items], "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(5, 5), (7, 7), (11, 11)}
+
+
 def test_language_model_base_and_order(docs, rows, empty):
     train = docs.where("doc_id % 3 > 0")
     counts = Counter()
