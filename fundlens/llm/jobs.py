@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from fundlens.llm import (
     byte_bpe,
+    collocations,
     decontaminate,
     language_id,
     license_scan,
     packing,
+    quality_ranking,
     quality_rules,
     repeats,
     simhash,
     suffix_tree_lm,
     token_counts,
     tokenized,
+    whitening,
 )
 from fundlens.llm.common import documents, labels
 from fundlens.llm.language_id import id_remainder
@@ -97,3 +100,23 @@ def license_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size(at).cast("long").alias("n_base"), F.array_min(at).alias("first_word"),
         F.array_max(at).alias("last_word"), names_of("places").alias("base_labels"), names_of("matches").alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def quality_ranking_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learned quality score of every document; a quarter of the ids is held out from learning."""
+    docs = documents(spark, sf_dir)
+    held_out = id_remainder("doc_id", 4) == 2
+    ranking = quality_ranking.learned_ranking(docs, labels(spark, sf_dir).where(~held_out))
+    return quality_ranking.score_quality(docs, ranking).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= quality_ranking.THRESHOLD).cast("int").alias("predicted"))
+
+
+def collocations_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most often for their frequency."""
+    return collocations.collocations(documents(spark, sf_dir))
+
+
+def whitening_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding vector on the four components that vary most."""
+    return whitening.whitened_vectors(spark.read.parquet(f"{sf_dir.rstrip('/')}/embeddings.parquet"))
