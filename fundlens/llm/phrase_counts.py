@@ -3,8 +3,9 @@
 Each task counts phrases in hash containers under a shallow trie of word
 numbers: a container belongs to a first word and bursts into one container for
 each second word when it grows. When a task holds too many phrases, its largest
-subtrees are handed to Spark as sorted runs, which are merged by the phrases'
-first two words.
+subtrees are handed to Spark as sorted runs, one row for a first word and its
+many continuations. Spark merges the runs of each first word; those of very
+common first words are dealt out by the second word as well.
 
 A phrase is at most as frequent as its parts. Longer phrases are therefore
 counted only where all their words, and then all their pairs of words, are
@@ -30,9 +31,14 @@ BITS = 28                       # the bitmap of frequent parts has 2**BITS bits,
 PAIR_FACTOR = 0x2545F491        # joins the hashes of two words
 BURST, ROOM = 1 << 12, 1 << 20  # phrases in a container, and in all containers of a task
 KNOWN_WORDS = 1 << 20           # words a task remembers; below 2**21, so that three numbers fit 63 bits
+MASK, LONGER = (1 << 21) - 1, (1 << 42) - 1
 BREAK = b"\xff"                 # stands between pieces; no UTF-8 text holds it
 MARKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
-SCHEMA = "lang string, phrase string, n long"
+COMMON = 1000                   # a word is very common from one in so many on, so that a language has few of them
+SHARES = 64                     # into which the continuations of a very common word are dealt
+RUN = 4096                      # continuations in a row
+WORD_SCHEMA = "lang string, phrase string, n long"
+RUN_SCHEMA = "lang string, head string, share int, tails string, counts array<long>"
 
 
 def words_and_breaks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
@@ -70,7 +76,9 @@ class PhraseTrie:
         """Count phrases with one first word; ``rest`` holds different codes."""
         box = self.root.get(first)
         if box is None:
-            box = self.root[first] = {}
+            self.root[first] = dict(zip(rest, counts))
+            self.sizes[first] = len(rest)
+            return
         grown = 0
         if isinstance(box, Burst):
             for code, n in zip(rest, counts):
@@ -88,7 +96,7 @@ class PhraseTrie:
                     split.setdefault(code >> 42, {})[code] = n
         self.sizes[first] += grown
 
-    def spill(self, keep: int = 0) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    def spill(self, keep: int = 0) -> Iterator[tuple[int, dict[int, int]]]:
         """Remove the largest subtrees until at most ``keep`` phrases are left; each as (first word, sorted run)."""
         held = len(self)
         for first, size in self.sizes.most_common():
@@ -97,10 +105,8 @@ class PhraseTrie:
             held -= size
             del self.sizes[first]
             box = self.root.pop(first)
-            if isinstance(box, Burst):
-                yield first, [pair for second in sorted(box) for pair in sorted(box[second].items())]
-            else:
-                yield first, sorted(box.items())
+            parts = [box[second] for second in sorted(box)] if isinstance(box, Burst) else [box]
+            yield first, {code: part[code] for part in parts for code in sorted(part)}
 
 
 class WordNumbers(dict):
@@ -109,14 +115,14 @@ class WordNumbers(dict):
     def __init__(self, lang: str, frequent: np.ndarray):
         super().__init__({BREAK: 0})
         self.seed = zlib.crc32(lang.encode() + b"\0")
-        self.frequent = frequent
+        self.frequent = memoryview(frequent)
         self.words = [b""]
         self.hashes = [0]
 
     def __missing__(self, word: bytes) -> int:
         value = zlib.crc32(word, self.seed)
-        number = 0
-        if holds(self.frequent, np.array([value & ((1 << BITS) - 1)]))[0]:
+        place, number = value & ((1 << BITS) - 1), 0
+        if self.frequent[place >> 3] >> (place & 7) & 1:
             number = len(self.words)
             self.words.append(word)
             self.hashes.append(value)
@@ -153,12 +159,6 @@ def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
             yield lang, words
 
 
-def run_batch(lang: str, phrases: list[bytes], counts: Sequence[int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({
-        "lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-        "n": pa.array(counts, pa.int64())})
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """``lang``, ``phrase`` (one word) and ``n``; the phrase '' counts all words of a language."""
 
@@ -175,10 +175,13 @@ def word_counts(texts: DataFrame) -> DataFrame:
         for lang, counts in found.items():
             del counts[BREAK]
             counts[b""] = counts.total()
-            yield run_batch(lang, list(counts), list(counts.values()))
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([lang] * len(counts), pa.string()),
+                "phrase": pa.array(list(counts), pa.binary()).cast(pa.string()),
+                "n": pa.array(list(counts.values()), pa.int64())})
         found.clear()
 
-    return texts.mapInArrow(run, SCHEMA).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, WORD_SCHEMA).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def phrase_runs(numbers: np.ndarray, sizes: Sequence[int], linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,9 +205,9 @@ def phrase_runs(numbers: np.ndarray, sizes: Sequence[int], linked: np.ndarray) -
 
 
 def phrase_counts(texts: DataFrame, sizes: Sequence[int], words: np.ndarray, pairs: np.ndarray | None = None,
-                  room: int = ROOM, burst: int = BURST) -> DataFrame:
+                  common: frozenset[tuple[str, bytes]] = frozenset(), room: int = ROOM, burst: int = BURST) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` for the phrases of ``sizes`` words whose words are in the bitmap ``words``
-    and whose neighbouring words, if given, are in the bitmap ``pairs``."""
+    and whose neighbouring words, if given, are in the bitmap ``pairs``; ``common`` are the very common words."""
     context = texts.sparkSession.sparkContext
     frequent_words = context.broadcast(words)
     frequent_pairs = None if pairs is None else context.broadcast(pairs)
@@ -226,15 +229,17 @@ def phrase_counts(texts: DataFrame, sizes: Sequence[int], words: np.ndarray, pai
                 # Numbers start anew when a task has seen many words; its phrases go out first.
                 full = len(numbering) > KNOWN_WORDS
                 if full or len(trie) > room:
-                    yield from spilled(lang, numbering, trie, 0 if full else room // 2)
+                    yield from sorted_runs(lang, numbering, trie, common, 0 if full else room // 2)
                 if full:
                     del known[lang]
         for lang, (numbering, trie) in known.items():
-            yield from spilled(lang, numbering, trie, 0)
+            yield from sorted_runs(lang, numbering, trie, common)
 
-    first_two = F.substring_index("phrase", " ", 2)
-    runs = texts.mapInArrow(run, SCHEMA).withColumn("prefix", F.xxhash64("lang", first_two))
-    return runs.repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    prefix = ["lang", "head", "share"]
+    merged = texts.mapInArrow(run, RUN_SCHEMA).repartition(*prefix).select(
+        *prefix, F.inline(F.arrays_zip(F.split("tails", "\n").alias("tail"), F.col("counts").alias("count"))))
+    return merged.groupBy(*prefix, "tail").agg(F.sum("count").alias("n")).select(
+        "lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "n")
 
 
 def pair_places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -255,27 +260,44 @@ def count_into(trie: PhraseTrie, firsts: np.ndarray, rests: np.ndarray) -> None:
         trie.add(first, codes[start:stop], counts[start:stop])
 
 
-def spilled(lang: str, numbering: WordNumbers, trie: PhraseTrie, keep: int) -> Iterator[pa.RecordBatch]:
-    """The subtrees that leave the trie, as batches of phrases."""
-    words, low = numbering.words, (1 << 21) - 1
-    phrases: list[bytes] = []
-    counts: list[int] = []
+def continuation(code: int, words: list[bytes]) -> bytes:
+    """The second to fourth word of a phrase that has at least three."""
+    last = code & MASK
+    text = words[code >> 42] + b" " + words[code >> 21 & MASK]
+    return text + b" " + words[last] if last else text
+
+
+def sorted_runs(lang: str, numbering: WordNumbers, trie: PhraseTrie, common: frozenset[tuple[str, bytes]],
+                keep: int = 0) -> Iterator[pa.RecordBatch]:
+    """The subtrees that leave the trie, as rows of ``RUN_SCHEMA``; line ends part the continuations."""
+    words = numbering.words
+    rows: list[tuple[bytes, int, bytes, list[int]]] = []
+    held = 0
     for first, run in trie.spill(keep):
-        head = words[first]
-        for code, n in run:
-            second, third, fourth = code >> 42, code >> 21 & low, code & low
-            phrase = head + b" " + words[second]
-            if third:
-                phrase += b" " + words[third]
-                if fourth:
-                    phrase += b" " + words[fourth]
-            phrases.append(phrase)
-            counts.append(n)
-        if len(phrases) > 50_000:
-            yield run_batch(lang, phrases, counts)
-            phrases, counts = [], []
-    if phrases:
-        yield run_batch(lang, phrases, counts)
+        shares = {0: run}
+        if (lang, words[first]) in common:
+            shares = {}
+            for code, n in run.items():
+                shares.setdefault(zlib.crc32(words[code >> 42]) % SHARES, {})[code] = n
+        for share, part in shares.items():
+            tails = [continuation(c, words) if c & LONGER else words[c >> 42] for c in part]
+            counts = list(part.values())
+            for at in range(0, len(tails), RUN):
+                rows.append((words[first], share, b"\n".join(tails[at:at + RUN]), counts[at:at + RUN]))
+            held += len(tails)
+        if held > 50_000:
+            yield run_batch(lang, rows)
+            rows, held = [], 0
+    if rows:
+        yield run_batch(lang, rows)
+
+
+def run_batch(lang: str, rows: list[tuple[bytes, int, bytes, list[int]]]) -> pa.RecordBatch:
+    heads, shares, tails, counts = zip(*rows)
+    return pa.RecordBatch.from_pydict({
+        "lang": pa.array([lang] * len(rows), pa.string()), "head": pa.array(heads, pa.binary()).cast(pa.string()),
+        "share": pa.array(shares, pa.int32()), "tails": pa.array(tails, pa.binary()).cast(pa.string()),
+        "counts": pa.array(counts, pa.list_(pa.int64()))})
 
 
 def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
@@ -291,10 +313,12 @@ def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     singles = words.where(F.col("phrase") != "")
     low = F.lit((1 << BITS) - 1)
     word_bits = bitmap_of(singles.where(often).select(word_hash("lang", F.col("phrase")).bitwiseAND(low)))
-    pairs = stored(phrase_counts(texts, (2,), word_bits).where(often), "frequent-pairs")
+    totals = words.where(F.col("phrase") == "").select("lang", F.col("n").alias("total"))
+    common = frozenset((r.lang, r.phrase.encode()) for r in singles.join(F.broadcast(totals), "lang").where(
+        F.col("n") >= F.col("total") / COMMON).select("lang", "phrase").collect())
+    pairs = stored(phrase_counts(texts, (2,), word_bits, common=common).where(often), "frequent-pairs")
     first, second = (word_hash("lang", F.split_part("phrase", F.lit(" "), F.lit(i))) for i in (1, 2))
     pair_bits = bitmap_of(pairs.select(
         (first.bitwiseAND(low) * PAIR_FACTOR + second).bitwiseAND(low)))
-    longer = stored(phrase_counts(texts, (3, 4), word_bits, pair_bits).where(often), "frequent-longer-phrases")
-    return (singles.unionByName(pairs).unionByName(longer),
-            words.where(F.col("phrase") == "").select("lang", F.col("n").alias("total")))
+    longer = stored(phrase_counts(texts, (3, 4), word_bits, pair_bits, common).where(often), "frequent-longer-phrases")
+    return singles.unionByName(pairs).unionByName(longer), totals
