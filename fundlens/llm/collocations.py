@@ -62,6 +62,6 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, kept: int = KEPT_P
     scored = stored(cut_scores(phrases, counts), "scored-phrases")
     left = scored.join(inside_longer(phrases), ["lang", "phrase"], "left_anti")
     best = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    ranked = left.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= kept)
+    ranked = left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= kept)
     return ranked.join(F.broadcast(totals), "lang").select(
-        "lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
