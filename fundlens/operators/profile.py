@@ -27,17 +27,13 @@ def two_decimals(col: Column) -> Column:
     return round_half_away(col, 2).cast("decimal(38,2)").cast("string")
 
 
-def customer_profile(tag_scores: DataFrame, tag_dict: DataFrame, preferred: DataFrame,
-                     holding: DataFrame, propensity_new: DataFrame, purchased: DataFrame,
-                     type_dict: DataFrame, as_of: date,
-                     threshold: float = PUSH_THRESHOLD) -> DataFrame:
-    """One profile row per customer found in any branch.
+def profile_parts(tag_scores: DataFrame, tag_dict: DataFrame, preferred: DataFrame,
+                  holding: DataFrame, propensity_new: DataFrame, purchased: DataFrame,
+                  type_dict: DataFrame, threshold: float = PUSH_THRESHOLD) -> DataFrame:
+    """What each feature table adds to the profile of a customer, in one layout.
 
-    Vectors list distinct items sorted by dictionary position (``pos#score``
-    for tags, ``pos#1`` for bought types; preferred types ``@``-joined in text
-    order). A branch whose items are all unmatched gives ''; an absent branch
-    gives NULL vectors and 0 numbers. Propensity below ``threshold`` adds
-    nothing.
+    A row carries one item of one branch; ``b_...`` tells which. Propensity
+    below ``threshold`` adds nothing.
     """
     tags = tag_scores.select("uid", F.col("tag_type").alias("tag"), "score").join(
         F.broadcast(tag_dict), "tag", "left").select(
@@ -64,12 +60,23 @@ def customer_profile(tag_scores: DataFrame, tag_dict: DataFrame, preferred: Data
             out.append(F.lit(b == cols.get("branch")).alias(b))
         return df.select(*out)
 
-    stacked = (pad(tags, tag_item=1, branch="b_tag")
-               .unionByName(pad(likes, code=1, branch="b_like"))
-               .unionByName(pad(cycle, cycle=1, branch="b_cycle"))
-               .unionByName(pad(push, score=1, branch="b_push"))
-               .unionByName(pad(bought, type_item=1, branch="b_type")))
-    agg = stacked.groupBy("uid").agg(
+    return (pad(tags, tag_item=1, branch="b_tag")
+            .unionByName(pad(likes, code=1, branch="b_like"))
+            .unionByName(pad(cycle, cycle=1, branch="b_cycle"))
+            .unionByName(pad(push, score=1, branch="b_push"))
+            .unionByName(pad(bought, type_item=1, branch="b_type")))
+
+
+def customer_profile(parts: DataFrame, as_of: date) -> DataFrame:
+    """One profile row per customer found in any branch of ``profile_parts``.
+
+    Vectors list distinct items sorted by dictionary position (``pos#score``
+    for tags, ``pos#1`` for bought types; preferred types ``@``-joined in text
+    order). A branch whose items are all unmatched gives ''; an absent branch
+    gives NULL vectors and 0 numbers. Parts that are stored by customer are
+    aggregated where they lie, without a shuffle.
+    """
+    agg = parts.groupBy("uid").agg(
         *[F.max(b).alias(b) for b in ("b_tag", "b_like", "b_cycle", "b_push", "b_type")],
         F.array_sort(F.collect_set("tag_item")).alias("_tags"),
         F.array_sort(F.collect_set("code")).alias("_codes"),

@@ -291,11 +291,15 @@ class Features:
 
     # profile
     @property
-    def customer_profile(self):
-        return self._get("customer_profile", lambda: profile.customer_profile(
+    def profile_parts(self):
+        return self._get("profile_parts", lambda: profile.profile_parts(
             self.tag_affinity, self.tag_dictionary, self.preferred_fund_types,
             self.holding_period, self.propensity_new_fund, self.purchased_fund_types,
-            self.fund_type_dictionary, self.p.as_of))
+            self.fund_type_dictionary))
+
+    @property
+    def customer_profile(self):
+        return self._get("customer_profile", lambda: profile.customer_profile(self.profile_parts, self.p.as_of))
 
     @property
     def customer_feature_wide(self):

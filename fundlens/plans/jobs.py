@@ -25,8 +25,8 @@ from fundlens.operators.tables import (append_with_keys, column_readiness, patch
                                        written_once)
 from fundlens.params import NEW_ISSUE_CODE, PURCHASE_CODE, REDEMPTION_CODES, RunParams
 from fundlens.plans.features import Features
-from fundlens.session import fresh_dir
-from fundlens.sources.tables import Sources, latest_version, parse_yyyymmdd, trim_cols
+from fundlens.sources.tables import Sources, between, latest_version, parse_yyyymmdd, trim_cols
+from fundlens.warehouse import FeatureStore, warehouse_dir
 
 NIGHTLY_AS_OF = date(2026, 6, 26)   # business date of the shipped nightly batch
 BACKTEST_AS_OF = date(2026, 5, 29)   # a Friday four weeks before the business date
@@ -44,20 +44,32 @@ def features(spark: SparkSession, source_dir: str, as_of: date = NIGHTLY_AS_OF,
     return Features(Sources(spark, source_dir), RunParams(as_of=as_of), materialize=materialize)
 
 
+def published(df: DataFrame, name: str, source_dir: str, as_of: date = NIGHTLY_AS_OF,
+              first: date | None = None) -> DataFrame:
+    """Write a feature table to the warehouse in place of what it holds for the same dates, and read it back.
 
-def published(df: DataFrame, name: str) -> DataFrame:
-    """Write a feature table with one partition per ``init_date``, replacing those it has rows for, and read it back."""
+    Tables of one date hold rows of ``as_of`` only; with ``first``, a table has
+    a partition for each of its dates from ``first`` to ``as_of``.
+    """
     spark = df.sparkSession
-    path = f"{fresh_dir(spark, 'features')}/{name}"
-    write_snapshot(df, path)
-    rows = read_table(spark, path, df.schema)
-    return spark.createDataFrame([], df.schema) if rows is None else rows.select(*df.columns)
+    root = warehouse_dir(spark, source_dir)
+    if first is None:
+        return FeatureStore(spark, root).replace(df, name, as_of)
+    write_snapshot(df, f"{root}/{name}")
+    rows = read_table(spark, f"{root}/{name}", df.schema)
+    if rows is None:
+        return spark.createDataFrame([], df.schema)
+    day = F.col("init_date")
+    return rows.where(between(day, first, as_of) | day.isNull()).select(*df.columns)
 
 
 def _feature_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        found = features(spark, source_dir).table(name)
-        return published(found, name) if name in PUBLISHED else found
+        f = features(spark, source_dir)
+        found = f.table(name)
+        if name not in PUBLISHED:
+            return found
+        return published(found, name, source_dir, first=f.p.daily_pnl_start if name == "daily_pnl" else None)
     job.__name__ = f"{name}_job"
     job.__doc__ = f"The ``{name}`` feature table as of the nightly business date."
     return job
@@ -107,9 +119,9 @@ best_tag_per_customer_job = _feature_job("best_tag_per_customer")
 
 def weekly_position_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly stock position for the weeks loaded from 2026-06-01 to the business date."""
-    f = Features(Sources(spark, source_dir),
-                 RunParams(as_of=NIGHTLY_AS_OF, position_start=date(2026, 6, 1)))
-    return published(f.weekly_position, "weekly_position")
+    first = date(2026, 6, 1)
+    f = Features(Sources(spark, source_dir), RunParams(as_of=NIGHTLY_AS_OF, position_start=first))
+    return published(f.weekly_position, "weekly_position", source_dir, first=first)
 
 
 def new_fund_campaign_targets_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,13 +168,13 @@ def fund_score_ranking_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def tag_score_eviction_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tag scores evicted when trimming each set to its 20 best positive members.
 
-    The members kept are written as the new set.
+    The members kept replace the set that the warehouse holds for the business date.
     """
     scores = features(spark, source_dir).tag_affinity.select(
         "uid", F.col("tag_type").alias("member"), "score")
     kept, evicted = keyed.evict_members(written_once(scores, "tag-scores"), "uid", "member", "score",
                                         score_range=(float("-inf"), 0.0), keep_top=20)
-    written_once(kept, "kept-tag-scores")
+    published(kept, "kept_tag_scores", source_dir)
     return evicted.select("uid", "member", "score", "reason")
 
 
@@ -239,7 +251,7 @@ def customer_record_merge_job(spark: SparkSession, source_dir: str) -> DataFrame
     f = features(spark, source_dir)
     versions = trim_cols(f.src.cust_info.where(F.col("etl_dt") <= F.lit(f.p.as_of)), "cust_no")
     versions = versions.dropDuplicates(["cust_no", "etl_dt"])
-    return upsert_records(spark, fresh_dir(spark, "customers") + "/customer_current", versions, f.p.as_of,
+    return upsert_records(spark, warehouse_dir(spark, source_dir) + "/customer_current", versions, f.p.as_of,
                           "cust_no", "etl_dt", keep_blank=["close_date"])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import performance
+from fundlens.operators.profile import customer_profile
 from fundlens.operators.tables import (incremental_refresh, missing_partitions, partition_complete,
                                        read_table, write_snapshot)
 from fundlens.params import RunParams, add_months, month_end
@@ -22,6 +23,7 @@ from fundlens.plans.features import Features
 from fundlens.session import fresh_dir
 from fundlens.sources.schemas import SCHEMAS
 from fundlens.sources.tables import Sources, between, parse_yyyymmdd, trim_cols
+from fundlens.warehouse import FeatureStore
 
 
 # ---------------------------------------------------------------- typed load
@@ -190,6 +192,9 @@ def run_nightly(spark: SparkSession, sources: Sources, params: RunParams, wareho
         if restart or step not in done or not partition_complete(spark, f"{warehouse}/{step}", as_of):
             restart = True
             df = features.table(step)
+            if step == "customer_profile":
+                parts = FeatureStore(spark, warehouse).replace(features.profile_parts, "profile_parts", as_of)
+                df = customer_profile(parts, as_of)
             if "init_date" not in df.columns:
                 df = df.withColumn("init_date", F.lit(as_of))
             elif step == "weekly_position":

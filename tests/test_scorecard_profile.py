@@ -4,7 +4,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 
-from fundlens.operators.profile import customer_profile, profile_changes
+from fundlens.operators.profile import customer_profile, profile_changes, profile_parts
 from fundlens.params import RunParams
 from fundlens.plans.features import Features
 from rows import D, sources
@@ -43,8 +43,8 @@ def test_profile_branches(spark):
     prop = spark.createDataFrame([("p", Decimal("2.50")), ("q", Decimal("2.45"))], "uid string, score decimal(10,2)")
     bought = spark.createDataFrame([("v", "109")], "uid string, fund_type string")
     types = spark.createDataFrame([("101", 1)], "fund_type string, position int")
-    got = {r.uid: r for r in customer_profile(tag_scores, tag_dict, preferred, holding, prop, bought,
-                                              types, D).collect()}
+    got = {r.uid: r for r in customer_profile(
+        profile_parts(tag_scores, tag_dict, preferred, holding, prop, bought, types), D).collect()}
     assert set(got) == {"u", "u2", "v", "w", "p"}
     # the double 1.005 is stored just below 1.005, so it rounds down
     assert got["u2"].tags_preference_vector == "2#1.00"
