@@ -10,6 +10,7 @@ from fundlens.llm.phrase_counts import frequent_phrases
 
 MIN_COUNT = 30
 KEPT_PER_LANGUAGE = 2000
+PARTS = 64              # of a language, ranked on their own first
 SHARE_OF_PART = 80      # percent of a phrase's places inside one longer phrase from which on it says nothing new
 
 
@@ -61,7 +62,10 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, kept: int = KEPT_P
     phrases = counts.where(F.col("phrase").contains(" ")).select("lang", "phrase", F.col("n").alias("a"))
     scored = stored(cut_scores(phrases, counts), "scored-phrases")
     left = scored.join(inside_longer(phrases), ["lang", "phrase"], "left_anti")
-    best = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    ranked = left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= kept)
+    # A language's best are among the best of its parts, so no task ranks all phrases of a large language.
+    ranked = left.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for groups in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*groups).orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= kept)
     return ranked.join(F.broadcast(totals), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
