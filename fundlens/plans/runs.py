@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.operators import performance
+from fundlens.operators import performance, spells
 from fundlens.operators.profile import customer_profile
 from fundlens.operators.tables import (incremental_refresh, missing_partitions, partition_complete,
                                        read_table, write_snapshot)
@@ -239,3 +239,17 @@ def missed_nights_catchup_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Customer profiles of the five trading days of one week."""
     target = fresh_dir(spark, "missed-nights") + "/customer_profile"
     return catch_up_profiles(spark, Sources(spark, source_dir), MISSED_NIGHTS, target)
+
+
+# ---------------------------------------------------------------- nightly holding spells
+SPELL_NIGHTS = [date(2026, 6, day) for day in (22, 23, 25, 26)]   # the night of the 24th did not run
+
+
+def holding_spells_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed holding spells of four nights, each from the loads since the night before; one night was missed."""
+    root = fresh_dir(spark, "nightly-spells")
+    holdings = Sources(spark, source_dir).stock_holdings
+    for night in SPELL_NIGHTS:
+        spells.update_spells(spark, root, holdings, night)
+    return read_table(spark, f"{root}/{spells.SPELLS}").select(
+        "init_date", "cuid", "uid", "sec_code", "bdate", "edate", "holdday")
