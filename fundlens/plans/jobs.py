@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import calendar_columns
 from fundlens.functions.ranking import row_number_global
-from fundlens.operators import keyed, profile
+from fundlens.operators import json_objects, keyed, profile
 from fundlens.operators.affinity import current_tags
 from fundlens.operators.fund_types import fund_type_of_funds, new_fund_campaign_targets
 from fundlens.operators.recommend import (fund_recommendations, model_inputs, on_card_scale, purchase_labels,
@@ -151,6 +151,18 @@ def profile_push_delta_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return keyed.changed_attributes(cached, profile.profile_fields(features(spark, source_dir).customer_profile), "uid")
 
 
+def json_attribute_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One attribute object per user, merged from the JSON objects of the event log.
+
+    Rows without an object or a user go to the warehouse's ``rejected_attributes``, with the reason.
+    """
+    events = features(spark, source_dir).src.events.dropDuplicates()
+    parsed = written_once(json_objects.parse_objects(events, "props"), "parsed-objects")
+    rejected = json_objects.rejected_objects(parsed, "user_id", "props").withColumn("init_date", F.lit(NIGHTLY_AS_OF))
+    write_snapshot(rejected, f"{warehouse_dir(spark, source_dir)}/rejected_attributes", as_of=NIGHTLY_AS_OF)
+    return json_objects.merge_objects(parsed, "user_id", ["ts", "event_id", "props"])
+
+
 def scored_fund_range_page_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three funds of each customer, from the second on, among scored funds with codes below 020000."""
     page = keyed.member_range_page(features(spark, source_dir).fund_affinity, "uid", "fund_code",

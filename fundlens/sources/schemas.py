@@ -11,6 +11,8 @@ def _struct(*fields):
 
 
 SCHEMAS = {
+    "events": _struct(
+        ("event_id", L), ("ts", T.TimestampNTZType()), ("user_id", L), ("event_type", S), ("value", DBL), ("props", S)),
     "cust_info": _struct(
         ("cust_no", S), ("cust_status", S), ("is_org", S), ("open_date", S),
         ("close_date", S), ("education_level", S), ("profession", S),
