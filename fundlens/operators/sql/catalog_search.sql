@@ -1,75 +1,16 @@
--- First page of live hybrid funds in the catalog at 2026-06-26, newest first, with the total.
-WITH catalog AS (
-SELECT * FROM (
-WITH base AS (
-  WITH t AS (
-    SELECT DISTINCT trim(code) AS code, species_type, tag_type, tag_value, weight, init_date FROM instrument_tags
-    WHERE init_date = (SELECT max(init_date) FROM instrument_tags WHERE init_date <= DATE '2026-06-12') AND species_type = 'fund'
-  ), y AS (
-    SELECT DISTINCT trim(fund_type) AS fund_type, fund_type_name FROM fund_types
-    WHERE init_date = (SELECT max(init_date) FROM fund_types WHERE init_date <= DATE '2026-06-12')
-  ), m AS (
-    SELECT x.code, min(y.fund_type) AS fund_type
-    FROM (SELECT DISTINCT code, tag_value FROM t WHERE tag_type = 'dfType') x JOIN y ON x.tag_value = y.fund_type_name
-    GROUP BY x.code
-  ), f AS (
-    SELECT code, min(CASE WHEN tag_type = 'dfType' THEN tag_value END) AS category, max(init_date) AS init_date
-    FROM t GROUP BY code
-  )
-  SELECT CAST(row_number() OVER (ORDER BY f.code) AS BIGINT) AS record_id, f.code, f.category, m.fund_type,
-         '0' AS is_del, f.init_date, f.init_date AS upd_date
-  FROM f LEFT JOIN m ON m.code = f.code
-), cur AS (
-  WITH t AS (
-    SELECT DISTINCT trim(code) AS code, species_type, tag_type, tag_value, weight, init_date FROM instrument_tags
-    WHERE init_date = (SELECT max(init_date) FROM instrument_tags WHERE init_date <= DATE '2026-06-26') AND species_type = 'fund'
-  ), y AS (
-    SELECT DISTINCT trim(fund_type) AS fund_type, fund_type_name FROM fund_types
-    WHERE init_date = (SELECT max(init_date) FROM fund_types WHERE init_date <= DATE '2026-06-26')
-  ), m AS (
-    SELECT x.code, min(y.fund_type) AS fund_type
-    FROM (SELECT DISTINCT code, tag_value FROM t WHERE tag_type = 'dfType') x JOIN y ON x.tag_value = y.fund_type_name
-    GROUP BY x.code
-  ), f AS (
-    SELECT code, min(CASE WHEN tag_type = 'dfType' THEN tag_value END) AS category, max(init_date) AS init_date
-    FROM t GROUP BY code
-  )
-  SELECT CAST(row_number() OVER (ORDER BY f.code) AS BIGINT) AS record_id, f.code, f.category, m.fund_type,
-         '0' AS is_del, f.init_date, f.init_date AS upd_date
-  FROM f LEFT JOIN m ON m.code = f.code
-), new AS (
-  SELECT c.* FROM cur c WHERE c.code NOT IN (SELECT code FROM base)
-), appended AS (
-  SELECT CAST((SELECT coalesce(max(record_id), 0) FROM base) + row_number() OVER (ORDER BY code) AS BIGINT) AS record_id,
-         code, CASE WHEN category IS NULL OR trim(category) = '' THEN '未分类' ELSE category END AS category,
-         fund_type, is_del, DATE '2026-06-26' AS init_date, DATE '2026-06-26' AS upd_date
-  FROM new
-)
-SELECT * FROM base UNION ALL SELECT * FROM appended
-)), live AS (
-  WITH t AS (
-    SELECT DISTINCT trim(code) AS code, species_type, tag_type, tag_value, weight, init_date FROM instrument_tags
-    WHERE init_date = (SELECT max(init_date) FROM instrument_tags WHERE init_date <= DATE '2026-06-26') AND species_type = 'fund'
-  ), y AS (
-    SELECT DISTINCT trim(fund_type) AS fund_type, fund_type_name FROM fund_types
-    WHERE init_date = (SELECT max(init_date) FROM fund_types WHERE init_date <= DATE '2026-06-26')
-  ), m AS (
-    SELECT x.code, min(y.fund_type) AS fund_type
-    FROM (SELECT DISTINCT code, tag_value FROM t WHERE tag_type = 'dfType') x JOIN y ON x.tag_value = y.fund_type_name
-    GROUP BY x.code
-  ), f AS (
-    SELECT code, min(CASE WHEN tag_type = 'dfType' THEN tag_value END) AS category, max(init_date) AS init_date
-    FROM t GROUP BY code
-  )
-  SELECT CAST(row_number() OVER (ORDER BY f.code) AS BIGINT) AS record_id, f.code, f.category, m.fund_type,
-         '0' AS is_del, f.init_date, f.init_date AS upd_date
-  FROM f LEFT JOIN m ON m.code = f.code
-), patched AS (
-  SELECT record_id, code, category, fund_type,
-         CASE WHEN code NOT IN (SELECT code FROM live) THEN '1' ELSE is_del END AS is_del, init_date,
-         CASE WHEN code NOT IN (SELECT code FROM live) THEN DATE '2026-06-26' ELSE upd_date END AS upd_date
-  FROM catalog
+-- The first ten online algorithms, live factors and live tasks that belong to 匹配 (matching).
+WITH named AS (
+  SELECT * FROM algorithms WHERE contains(algorithm_name, '匹配')
 ), hits AS (
-  SELECT * FROM patched WHERE coalesce(is_del, '0') <> '1' AND contains(category, '混合')
+  SELECT 'algorithms' AS catalog, algorithm_id AS id, algorithm_name AS name,
+         row_number() OVER (ORDER BY create_time DESC, algorithm_id DESC) AS position
+  FROM named WHERE algorithm_state = '0'
+  UNION ALL
+  SELECT 'factors', factor_id, factor_name, row_number() OVER (ORDER BY factor_id)
+  FROM factors WHERE is_del = '0' AND algorithm_id IN (SELECT algorithm_id FROM named)
+  UNION ALL
+  SELECT 'tasks', task_id, task_name, row_number() OVER (ORDER BY create_time DESC, task_id DESC)
+  FROM tasks WHERE is_del = '0' AND contains(algorithm_name, '匹配')
 )
-SELECT *, (SELECT count(*) FROM hits) AS total FROM hits ORDER BY init_date DESC, record_id DESC LIMIT 20
+SELECT catalog, CAST(position AS INTEGER) AS position, count(*) OVER (PARTITION BY catalog) AS total, id, name
+FROM hits QUALIFY position <= 10

@@ -203,18 +203,14 @@ def upsert_records(spark: SparkSession, path: str, versions: DataFrame, as_of: d
     return spark.read.schema(merged.schema).parquet(partition_path(path, "run_date", as_of))
 
 
-def search_page(records: DataFrame, equals: dict[str, object] | None = None,
-                contains: dict[str, str] | None = None, deleted_col: str | None = "is_del",
-                order: Sequence[Column] = (), page: int = 1, size: int = 10,
-                blank_matches_nothing: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Filter, sort newest first and cut one 1-based page; also the total count.
+def filter_records(records: DataFrame, equals: dict[str, object] | None = None,
+                   contains: dict[str, str] | None = None, deleted_col: str | None = "is_del",
+                   blank_matches_nothing: bool = False) -> DataFrame:
+    """Live records that equal or contain the filter values.
 
     Blank or ``"null"`` filter values mean "no filter" (with
     ``blank_matches_nothing``, a blank substring term matches no row, as in
-    factor search). Soft-deleted rows
-    (``deleted_col`` = '1') are hidden. Returns ``(page_rows, total)``; the
-    page is a global sort cut with ``offset``/``limit``, the paging feature
-    itself.
+    factor search). Soft-deleted rows (``deleted_col`` = '1') are hidden.
     """
     def given(v) -> bool:
         return v is not None and str(v).strip() not in ("", "null")
@@ -230,6 +226,19 @@ def search_page(records: DataFrame, equals: dict[str, object] | None = None,
             rows = rows.where(F.col(c).contains(str(v)))
         elif blank_matches_nothing:
             rows = rows.where(F.lit(False))
+    return rows
+
+
+def search_page(records: DataFrame, equals: dict[str, object] | None = None,
+                contains: dict[str, str] | None = None, deleted_col: str | None = "is_del",
+                order: Sequence[Column] = (), page: int = 1, size: int = 10,
+                blank_matches_nothing: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Filter as ``filter_records`` does, sort newest first and cut one 1-based page; also the total count.
+
+    Returns ``(page_rows, total)``; the page is a global sort cut with
+    ``offset``/``limit``, the paging feature itself.
+    """
+    rows = filter_records(records, equals, contains, deleted_col, blank_matches_nothing)
     total = rows.agg(F.count(F.lit(1)).alias("total"))
     ordered = rows.orderBy(*order) if order else rows
     page_rows = ordered.offset((page - 1) * size).limit(size)

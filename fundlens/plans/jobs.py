@@ -14,14 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import calendar_columns
-from fundlens.functions.ranking import row_number_global
 from fundlens.operators import json_objects, keyed, profile
-from fundlens.operators.affinity import current_tags
-from fundlens.operators.fund_types import fund_type_of_funds, new_fund_campaign_targets
+from fundlens.operators.fund_types import new_fund_campaign_targets
 from fundlens.operators.recommend import (fund_recommendations, model_inputs, on_card_scale, purchase_labels,
                                           score_propensity, train_propensity_model)
-from fundlens.operators.tables import (append_with_keys, column_readiness, patch_rows,
-                                       read_table, search_page, upsert_records, write_snapshot,
+from fundlens.operators.tables import (column_readiness, read_table, upsert_records, write_snapshot,
                                        written_once)
 from fundlens.params import NEW_ISSUE_CODE, PURCHASE_CODE, REDEMPTION_CODES, RunParams
 from fundlens.plans.features import Features
@@ -315,50 +312,6 @@ def propensity_calibration_job(spark: SparkSession, source_dir: str) -> DataFram
         (F.col("points") >= profile.PUSH_THRESHOLD).cast("int").alias("is_push"))
 
 
-UNCATEGORISED = "未分类"   # category given to catalog funds without a category tag
-
-
-def fund_catalog(f: Features, version_as_of: date) -> DataFrame:
-    """Catalog records of the funds in the tag version in force at ``version_as_of``."""
-    tags = current_tags(f.src.instrument_tags, version_as_of).where(F.col("species_type") == "fund")
-    category = F.when(F.col("tag_type") == "dfType", F.col("tag_value"))
-    funds = tags.groupBy("code").agg(F.min(category).alias("category"), F.max("init_date").alias("init_date"))
-    types = fund_type_of_funds(f.src.instrument_tags, f.src.fund_types, version_as_of).groupBy(
-        F.col("fund_code").alias("code")).agg(F.min("fund_type").alias("fund_type"))
-    records = funds.join(types, "code", "left").withColumn("is_del", F.lit("0")).withColumn(
-        "upd_date", F.col("init_date"))
-    numbered = row_number_global(records, ["code"], out="record_id")
-    return numbered.select(F.col("record_id").cast("long").alias("record_id"), "code", "category",
-                           "fund_type", "is_del", "init_date", "upd_date")
-
-
-def catalog_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fund catalog of the previous run, with funds first tagged since then appended
-    under new ids and the business date; funds without a category get a default."""
-    f = features(spark, source_dir)
-    base = fund_catalog(f, PREVIOUS_RUN)
-    current = fund_catalog(f, f.p.as_of)
-    new = current.join(base.select("code"), "code", "left_anti").withColumn("upd_date", F.lit(f.p.as_of))
-    return append_with_keys(base, new, "record_id", f.p.as_of, order=["code"],
-                            defaults={"category": UNCATEGORISED})
-
-
-def catalog_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First page (20 rows) of live hybrid funds in the catalog, newest first, with the total.
-
-    Funds no longer tagged at the business date are soft deleted before the search.
-    """
-    f = features(spark, source_dir)
-    catalog = catalog_append_job(spark, source_dir)
-    live = fund_catalog(f, f.p.as_of).select("code")
-    gone = catalog.join(live, "code", "left_anti").select("record_id", F.lit("1").alias("is_del"))
-    patched = patch_rows(catalog, gone, "record_id", f.p.as_of)
-    page, total = search_page(patched, equals={"fund_type": ""}, contains={"category": "混合"},
-                              order=[F.col("init_date").desc(), F.col("record_id").desc()],
-                              page=1, size=20)
-    return page.withColumn("total", F.lit(total.first()["total"]).cast("long"))
-
-
 def scorecard_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the fixed scorecards ranked customers: both cards scored as of
     2026-05-29, then, per whole-point score band, how many customers subscribed to a

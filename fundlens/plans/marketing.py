@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,35 @@ def algorithm_version_search_job(spark: SparkSession, source_dir: str) -> DataFr
     return catalog.find_algorithms(src.algorithms, src.factors, SEARCH_TERMS)
 
 
+def pages(found: dict[str, DataFrame], key: str) -> DataFrame:
+    """The result pages of several searches in one table, with the search's name in ``key``."""
+    named = [page.select(F.lit(name).alias(key), "position", "total", "id", "name") for name, page in found.items()]
+    return functools.reduce(DataFrame.unionByName, named)
+
+
+def task_factor_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages of tasks and factors as marketing staff look them up, one filter of each kind among them."""
+    src = features(spark, source_dir).src
+    return pages({
+        "all": catalog.search_tasks(src.tasks, name="null", page=2),
+        "bond": catalog.search_tasks(src.tasks, name="债券", task_type="1"),
+        "stock": catalog.search_tasks(src.tasks, algorithm="匹配", client_scope="股票客户"),
+        "factor": catalog.search_factors(src.factors, src.algorithms, "匹配"),
+        "blank": catalog.search_factors(src.factors, src.algorithms, " "),
+    }, "request")
+
+
+def catalog_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the three catalogs hold for 匹配 (matching): online algorithms, their live factors and live tasks."""
+    src = features(spark, source_dir).src
+    term = "匹配"
+    return pages({
+        "algorithms": catalog.search_algorithms(src.algorithms, term, algorithm_state="0"),
+        "factors": catalog.search_factors(src.factors, src.algorithms, term),
+        "tasks": catalog.search_tasks(src.tasks, algorithm=term),
+    }, "catalog")
+
+
 def algorithm_factor_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer factor values for every online algorithm; unknown factors are logged and written aside."""
     f = features(spark, source_dir)
