@@ -14,7 +14,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.ranking import row_number_global
 from fundlens.params import EXCLUDED_FUND
 from fundlens.sources.tables import between, latest_version, trim_cols
 
@@ -168,17 +167,22 @@ def tag_affinity(fund_scores: DataFrame, stock_scores: DataFrame, instrument_tag
                           F.lit(as_of).alias("init_date"))
 
 
+def numbered(entries: DataFrame, col: str) -> DataFrame:
+    """The entries of a dictionary of fixed size with their place, from 1, in byte order; one task sorts them."""
+    return entries.select(col, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(col)).alias("position"))
+
+
 def tag_dictionary(instrument_tags: DataFrame, as_of: date) -> DataFrame:
     """Every distinct ``value#type`` tag, numbered from 1 in byte order."""
     tags = current_tags(instrument_tags, as_of).select(tag_key().alias("tag")).distinct()
-    return row_number_global(tags, ["tag"], out="position").select("tag", "position")
+    return numbered(tags, "tag")
 
 
 def fund_type_dictionary(fund_types: DataFrame, as_of: date) -> DataFrame:
     """Every fund-type code of the version in force, numbered from 1 in text order."""
     codes = latest_version(fund_types, "init_date", as_of).select(
         F.trim("fund_type").alias("fund_type")).distinct()
-    return row_number_global(codes, ["fund_type"], out="position").select("fund_type", "position")
+    return numbered(codes, "fund_type")
 
 
 def instrument_tag_sets(instrument_tags: DataFrame, as_of: date) -> DataFrame:

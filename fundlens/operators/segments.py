@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from fundlens.functions.numeric import round_half_away
 from fundlens.functions.ranking import rank_min
+from fundlens.operators.tables import written_once
 from fundlens.params import EXCLUDED_FUND
 from fundlens.sources.tables import (active_individual, between, latest_customer_info,
                                      parse_yyyymmdd, trim_cols)
@@ -135,8 +136,12 @@ def risk_population(drawdown: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def drawdown_percentile(population: DataFrame) -> DataFrame:
-    """``pct = 100·rank/n`` with ``rank`` = 1 + customers with a smaller drawdown."""
-    ranked = rank_min(population, "max_retracement", out="_rank", count_out="_n")
+    """``pct = 100·rank/n`` with ``rank`` = 1 + customers with a smaller drawdown.
+
+    Ranking reads the population twice, so it is written once rather than
+    computed twice from the daily profits.
+    """
+    ranked = rank_min(written_once(population, "risk-population"), "max_retracement", out="_rank", count_out="_n")
     return ranked.withColumn("_pct", F.lit(100.0) * F.col("_rank") / F.col("_n")).drop(
         "_rank", "_n")
 
