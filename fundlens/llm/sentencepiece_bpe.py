@@ -4,16 +4,22 @@ Texts are cut into words (merges never cross the start of a run of spaces), and
 all words not met before are encoded together. Their characters lie in one flat
 array. Each round finds the best pair of every word with a segmented minimum,
 merges it in all words at once and compacts the array, until no pair remains.
+
+A round passes over all symbols of the words still open, and long words need many
+rounds. Words of more than ``LONG`` characters, such as texts without spaces, are
+therefore merged on their own, pair by pair from a heap.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 
 import numpy as np
 
 SPACE = "▁"
 NONE = np.iinfo(np.int64).max
+LONG = 128
 # Words kept between batches of one Python worker.
 MAX_WORDS = 300_000
 
@@ -69,6 +75,7 @@ class PieceModel:
                     for part in (left, right):
                         if part in rank and rank[piece] <= rank[part]:
                             alone[part] = False
+        self.pairs = pairs
         self.keys = np.array(sorted(pairs), np.int64)
         self.ranks = np.array([pairs[k][0] for k in self.keys.tolist()] + [NONE], np.int64)
         self.merged = np.array([pairs[k][1] for k in self.keys.tolist()] + [0], np.int64)
@@ -108,6 +115,15 @@ class PieceModel:
         symbol = self.chars[points]
         char = np.arange(len(symbol))  # where a symbol begins, which also keeps words in order at the end
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        long = np.flatnonzero(lengths > LONG)
+        if len(long):
+            ends = np.cumsum(lengths)
+            for i in long.tolist():
+                start = int(ends[i] - lengths[i])
+                at, left = self._merge_long(symbol[start:ends[i]])
+                done.append((at + start, left, np.full(len(at), i)))
+            short = np.repeat(lengths <= LONG, lengths)
+            char, symbol, word = char[short], symbol[short], word[short]
         pair = np.full(len(symbol), len(self.keys), np.int64)
         inner = np.flatnonzero(word[:-1] == word[1:])
         pair[inner] = self._look_up(symbol[inner], symbol[inner + 1])
@@ -148,6 +164,34 @@ class PieceModel:
         order = np.argsort(char)
         return self._with_bytes(points, char[order], symbol[order], word[order], len(words))
 
+    def _merge_long(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and symbols that are left of one word; each merge looks at its neighbours only."""
+        shift, pairs = self.shift, self.pairs
+        ranks = self.ranks[self._look_up(symbols[:-1], symbols[1:])]
+        first = np.flatnonzero(ranks != NONE)
+        keys = symbols[first] << shift | symbols[first + 1]
+        heap = list(zip(ranks[first].tolist(), first.tolist(), keys.tolist()))
+        heapq.heapify(heap)
+        held = symbols.tolist()
+        after, before = list(range(1, len(held) + 1)), list(range(-1, len(held) - 1))
+        while heap:
+            _, left, key = heapq.heappop(heap)
+            right = after[left]
+            if held[left] < 0 or right == len(held) or held[left] << shift | held[right] != key:
+                continue  # one of the two has been merged since
+            held[left], held[right] = pairs[key][1], -1
+            after[left] = right = after[right]
+            if right < len(held):
+                before[right] = left
+            for a, b in ((before[left], left), (left, right)):
+                if a >= 0 and b < len(held):
+                    key = held[a] << shift | held[b]
+                    if key in pairs:
+                        heapq.heappush(heap, (pairs[key][0], a, key))
+        left = np.array(held, np.int64)
+        at = np.flatnonzero(left >= 0)
+        return at, left[at]
+
     def _with_bytes(self, points, char, symbol, word, n_words):
         """Replace characters without a piece by the pieces of their bytes."""
         odd = np.flatnonzero(symbol >= self.n_pieces)
