@@ -30,12 +30,31 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(df: DataFrame, tokens: str, at: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
-    """One row for each position and mask, with columns ``at`` and ``seed``; masks beyond the end give null."""
+def _spots(texts: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """One row for each place ``at`` of a document where a mask can lie."""
     shortest = min(m[-1] for m in masks)
-    spots = df.where(F.size(tokens) > shortest).select(
-        "*", F.explode(F.sequence(F.lit(0), F.size(tokens) - 1 - shortest)).alias(at))
+    return texts.where(F.size("words") > shortest).select(
+        "*", F.explode(F.sequence(F.lit(0), F.size("words") - 1 - shortest)).alias("at"))
 
+
+def _item_spots(items: DataFrame, masks: tuple[tuple[int, ...], ...], overlap: int) -> DataFrame:
+    """One row for each place of an item where a mask can lie, with only the words within reach of it.
+
+    ``item_at`` is the place among these words, so a row has the same size however long the item is.
+    """
+    shortest = min(m[-1] for m in masks)
+
+    def reach(i: Column) -> Column:
+        back = F.least(i, F.lit(overlap - 1))
+        return F.struct(F.slice("item_words", i - back + 1, back + 2 * overlap).alias("item_words"), back.alias("item_at"))
+
+    places = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1 - shortest), reach)
+    return items.where(F.size("item_words") > shortest).select(
+        "item_id", F.least(F.lit(overlap), F.size("item_words")).alias("length"), F.inline(places))
+
+
+def _seeds(spots: DataFrame, tokens: str, at: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """One row for each place and mask, with a column ``seed``; masks beyond the end give null."""
     def seed(mask: tuple[int, ...]) -> Column:
         picked = [F.get(F.col(tokens), F.col(at) + o) for o in mask]
         return F.when(F.col(at) + mask[-1] < F.size(tokens), F.xxhash64(F.lit(sum(1 << o for o in mask)), *picked))
@@ -71,10 +90,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = benchmark.select(F.col(item_col).alias("item_id"), words(F.col("text")).alias("item_words"))
     texts = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("words"))
 
-    def search(part: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
-        wanted = _seeds(part, "item_words", "item_at", masks).where("seed IS NOT NULL")
-        hits = _seeds(texts, "words", "at", masks).join(F.broadcast(wanted), "seed")
-        near = hits.select("doc_id", "item_id", F.least(F.lit(overlap), F.size("item_words")).alias("length"),
+    def search(part: DataFrame, masks: tuple[tuple[int, ...], ...], passes: int, turn: int) -> DataFrame:
+        wanted = _seeds(_item_spots(part, masks, overlap), "item_words", "item_at", masks).where(
+            F.col("seed").isNotNull() & (F.pmod("seed", F.lit(passes)) == turn))
+        hits = _seeds(_spots(texts, masks), "words", "at", masks).join(F.broadcast(wanted), "seed")
+        near = hits.select("doc_id", "item_id", "length",
                            _around("words", "at", overlap).alias("own"),
                            _around("item_words", "item_at", overlap).alias("theirs"))
         return near.groupBy("doc_id", "item_id", "length").agg(F.max(_agreeing()).alias("agreeing")).where(
@@ -84,9 +104,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     n_words = F.size("item_words")
     for part, masks, least in ((items.where(n_words >= OVERLAP), MASKS, 1),
                                (items.where((n_words >= MIN_WORDS) & (n_words < OVERLAP)), SHORT_MASKS, 0)):
-        passes = max(-(-_seeds(part, "item_words", "item_at", masks).count() // seeds_at_once), least)
-        share = F.pmod(F.xxhash64("item_id", "item_words"), F.lit(passes))
-        found += [search(part if passes == 1 else part.where(share == i), masks) for i in range(passes)]
+        seeds = part.agg(F.sum(n_words)).first()[0] or 0
+        passes = max(-(-seeds * len(masks) // seeds_at_once), least)
+        found += [search(part, masks, passes, i) for i in range(passes)]
     return reduce(DataFrame.union, found).distinct()
 
 
