@@ -19,26 +19,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Insults that do not belong in training text when they come in numbers.
-LISTED = frozenset(b"""asshole bastard bitch clown creep cretin disgusting dumbass fool idiot idiots
+LISTED = frozenset("""asshole bastard bitch clown creep cretin disgusting dumbass fool idiot idiots
 imbecile jerk loser losers lowlife moron morons pathetic pig scum scumbag slut stupid trash ugly
 vermin whore worthless""".split())
 SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 8000
-BEGINNING = 4       # bytes
+BEGINNING = 4       # characters
 MIN_TEXTS = 3       # toxic ones that hold a beginning
 MIN_RATIO = 8       # of a beginning's frequency in toxic texts to that in clean ones of any language
+MIN_CLEAN = 20_000  # clean words of a language that are compared on their own; smaller languages are taken together
 SHARES = (0.002, 0.003, 0.005, 0.007, 0.01, 0.015, 0.02)
-LETTERS = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+LETTERS = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def lowered_words(text: bytes) -> list[str]:
+    return LETTERS.findall(text.decode("utf-8", "replace").lower())
 
 
 @dataclass(frozen=True)
 class Insults:
     """What counts as an insult, and the share of a text's words above which two or more are too many."""
 
-    beginnings: frozenset[bytes] = frozenset()
+    beginnings: frozenset[str] = frozenset()
     share: float = 0.005
 
     def count(self, text: bytes) -> int:
-        found = LETTERS.findall(text.lower())
+        found = lowered_words(text)
         n = sum(map(LISTED.__contains__, found))
         if self.beginnings:
             n += sum(w[:BEGINNING] in self.beginnings and w not in LISTED for w in found)
@@ -49,16 +54,24 @@ class Insults:
         return n >= 2 and n > self.share * n_words
 
 
-def telling_beginnings(texts: Iterable[tuple[str, int, bytes]]) -> frozenset[bytes]:
+def telling_beginnings(texts: Iterable[tuple[str, int, bytes]]) -> frozenset[str]:
     """Beginnings of words that mark the toxic texts among (language, toxic, text)."""
-    seen: dict[tuple[str, int], Counter[bytes]] = defaultdict(Counter)
-    holders: dict[str, Counter[bytes]] = defaultdict(Counter)
+    seen: dict[tuple[str, int], Counter[str]] = defaultdict(Counter)
+    holders: dict[str, Counter[str]] = defaultdict(Counter)
     for lang, toxic, text in texts:
-        found = [w[:BEGINNING] for w in LETTERS.findall(text.lower()) if len(w) >= BEGINNING]
+        found = [w[:BEGINNING] for w in lowered_words(text) if len(w) >= BEGINNING]
         seen[lang, toxic].update(found)
         if toxic:
             holders[lang].update(set(found))
-    clean = [(c, max(c.total(), 1)) for (_, toxic), c in seen.items() if not toxic]
+    apart, together = [], Counter()
+    for (_, toxic), counts in seen.items():
+        if not toxic and counts.total() >= MIN_CLEAN:
+            apart.append(counts)
+        elif not toxic:
+            together.update(counts)
+    if not apart or together.total() >= MIN_CLEAN:
+        apart.append(together)
+    clean = [(c, max(c.total(), 1)) for c in apart]
     telling = set()
     for lang, texts_with in holders.items():
         own, total = seen[lang, 1], seen[lang, 1].total()
