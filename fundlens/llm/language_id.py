@@ -9,7 +9,6 @@ wins by a narrow margin is marked as not accepted.
 from __future__ import annotations
 
 import functools
-import re
 
 import pyarrow as pa
 import zstandard
@@ -23,7 +22,6 @@ SAMPLE_DOCS, SAMPLE_CHARS = 64, 3000
 LEVEL = 3
 MIN_MARGIN = 0.01
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def sampled_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -52,7 +50,7 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
 
 def predicted_language(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float]:
     """The language whose dictionary suits the text best, and by which share it beats the next one."""
-    if not text or not dictionaries or not LETTER.search(text):
+    if not text or not dictionaries or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     data = text.lower().encode("utf-8", "replace")
     sizes = sorted((len(c.compress(data)), lang) for lang, c in _compressors(dictionaries))

@@ -29,11 +29,17 @@ THRESHOLD = 0.8
 
 @dataclass(frozen=True)
 class Template:
-    """Words that tell a license. A phrase must stand in the text as it is."""
+    """Words that tell a license. A phrase must stand in the text as it is.
+
+    Related licenses differ in single words: near the text, those of ``needs``
+    must stand and those of ``bars`` must not.
+    """
 
     label: str
     text: str
     phrase: bool = False
+    needs: tuple[str, ...] = ()
+    bars: tuple[str, ...] = ()
 
     @property
     def words(self) -> list[str]:
@@ -54,12 +60,21 @@ TEMPLATES = PHRASES + (
     Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
                     "GNU General Public License as published by the Free Software Foundation"),
     Template("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software "
-                     "Foundation"),
+                     "Foundation", needs=("lesser",)),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met"),
-    Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+             needs=("mozilla",)),
     Template("cc-by", "CC BY 4.0", phrase=True),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License",
+             needs=("attribution",), bars=("noncommercial", "sharealike", "noderivatives")),
+    Template("cc-by-nc", "licensed under a Creative Commons Attribution NonCommercial 4.0 International License",
+             needs=("noncommercial",), bars=("sharealike", "noderivatives")),
+    Template("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike 4.0 International License",
+             needs=("sharealike",), bars=("noncommercial",)),
+    Template("cc-by-nc-sa", "licensed under a Creative Commons Attribution NonCommercial ShareAlike 4.0 International License",
+             needs=("noncommercial", "sharealike")),
+    Template("cc-by-nc-sa", "CC BY-NC-SA 4.0", phrase=True),
     Template("cc-by-nc", "CC BY-NC 4.0", phrase=True),
     Template("cc-by-sa", "CC BY-SA 4.0", phrase=True),
 )
@@ -104,11 +119,12 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
         size, needed = _needed(t, threshold)
         ordered = sorted({ranks[w.encode()] for w in t.words})
         for at, rank in enumerate(ordered[:size - needed + 1]):
-            rows.append((rank, number, t.label, t.phrase, t.words, ordered, at, size, needed))
+            rows.append((rank, number, t.label, t.phrase, t.words, ordered, at, size, needed,
+                         list(t.needs), list(t.bars)))
             prefixes.add(rank)
     index = docs.sparkSession.createDataFrame(
         rows, "token int, template int, label string, phrase boolean, phrase_words array<string>, "
-              "template_tokens array<int>, template_at int, size int, needed int")
+              "template_tokens array<int>, template_at int, size int, needed int, needs array<string>, bars array<string>")
     rare = frozenset(w for w, rank in ranks.items() if rank in prefixes)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +157,8 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
     shared = F.size(F.array_intersect("tokens", "template_tokens"))
     starts = F.filter(F.sequence(F.lit(0), F.least(F.lit(reach), F.size("words")) - 1), lambda i: F.slice(
         "words", i + 1, F.size("phrase_words")) == F.col("phrase_words"))
-    matched = pairs.where(shared >= F.col("needed")).select(
+    told_apart = (F.size(F.array_except("needs", "words")) == 0) & ~F.arrays_overlap("bars", "words")
+    matched = pairs.where((shared >= F.col("needed")) & told_apart).select(
         "row", "start", "template", "label", "phrase", (shared / F.col("size")).alias("share"),
         F.when(F.col("phrase"), F.transform(starts, lambda i: i + F.col("start"))).alias("starts")).where(
         "NOT phrase OR size(starts) > 0").distinct()
