@@ -23,10 +23,10 @@ LISTED = frozenset("""asshole bastard bitch clown creep cretin disgusting dumbas
 imbecile jerk loser losers lowlife moron morons pathetic pig scum scumbag slut stupid trash ugly
 vermin whore worthless""".split())
 SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 8000
-BEGINNING = 4       # characters
+BEGINNING = 5       # characters; shorter ones also begin harmless words
 MIN_TEXTS = 3       # toxic ones that hold a beginning
 MIN_RATIO = 8       # of a beginning's frequency in toxic texts to that in clean ones of any language
-MIN_CLEAN = 20_000  # clean words of a language that are compared on their own; smaller languages are taken together
+SURE_WORDS = 20_000  # a clean language with fewer words counts one more use of a beginning as one in so many
 SHARES = (0.002, 0.003, 0.005, 0.007, 0.01, 0.015, 0.02)
 LETTERS = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -63,20 +63,12 @@ def telling_beginnings(texts: Iterable[tuple[str, int, bytes]]) -> frozenset[str
         seen[lang, toxic].update(found)
         if toxic:
             holders[lang].update(set(found))
-    apart, together = [], Counter()
-    for (_, toxic), counts in seen.items():
-        if not toxic and counts.total() >= MIN_CLEAN:
-            apart.append(counts)
-        elif not toxic:
-            together.update(counts)
-    if not apart or together.total() >= MIN_CLEAN:
-        apart.append(together)
-    clean = [(c, max(c.total(), 1)) for c in apart]
+    clean = [(c, max(c.total(), 1)) for (_, toxic), c in seen.items() if not toxic]
     telling = set()
     for lang, texts_with in holders.items():
         own, total = seen[lang, 1], seen[lang, 1].total()
         telling |= {b for b, n in texts_with.items() if n >= MIN_TEXTS and all(
-            own[b] / total >= MIN_RATIO * (c[b] + 1) / size for c, size in clean)}
+            own[b] / total >= MIN_RATIO * (c[b] / size + 1 / max(size, SURE_WORDS)) for c, size in clean)}
     return frozenset(telling)
 
 

@@ -77,7 +77,7 @@ def test_a_small_language_does_not_hide_the_insults_of_others():
 
     known = [("fr", toxic, text(toxic)) for toxic in (0, 1) for _ in range(300)]
     alone = insults.telling_beginnings(known)
-    assert alone == {"œufp", "жаба"}
+    assert alone == {"œufpo", "жабан"}
     assert insults.telling_beginnings([*known, ("xx", 0, b"one short clean text")]) == alone
     assert insults.Insults(alone).count("Œufpourri жабы, жабанище idiot".encode()) == 3
 
