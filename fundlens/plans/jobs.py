@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import calendar_columns
@@ -42,22 +42,21 @@ def features(spark: SparkSession, source_dir: str, as_of: date = NIGHTLY_AS_OF,
 
 
 def published(df: DataFrame, name: str, source_dir: str, as_of: date = NIGHTLY_AS_OF,
-              first: date | None = None) -> DataFrame:
+              dates: Column | None = None) -> DataFrame:
     """Write a feature table to the warehouse in place of what it holds for the same dates, and read it back.
 
-    Tables of one date hold rows of ``as_of`` only; with ``first``, a table has
-    a partition for each of its dates from ``first`` to ``as_of``.
+    Without ``dates`` all rows belong to ``as_of``. Other tables have a partition for each
+    of their dates; ``dates`` tells which ``init_date`` values ``df`` covers.
     """
     spark = df.sparkSession
     root = warehouse_dir(spark, source_dir)
-    if first is None:
+    if dates is None:
         return FeatureStore(spark, root).replace(df, name, as_of)
     write_snapshot(df, f"{root}/{name}")
     rows = read_table(spark, f"{root}/{name}", df.schema)
     if rows is None:
         return spark.createDataFrame([], df.schema)
-    day = F.col("init_date")
-    return rows.where(between(day, first, as_of) | day.isNull()).select(*df.columns)
+    return rows.where(dates).select(*df.columns)
 
 
 def _feature_job(name: str):
@@ -66,7 +65,8 @@ def _feature_job(name: str):
         found = f.table(name)
         if name not in PUBLISHED:
             return found
-        return published(found, name, source_dir, first=f.p.daily_pnl_start if name == "daily_pnl" else None)
+        days = between("init_date", f.p.daily_pnl_start, f.p.as_of) if name == "daily_pnl" else None
+        return published(found, name, source_dir, dates=days)
     job.__name__ = f"{name}_job"
     job.__doc__ = f"The ``{name}`` feature table as of the nightly business date."
     return job
@@ -116,9 +116,11 @@ best_tag_per_customer_job = _feature_job("best_tag_per_customer")
 
 def weekly_position_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly stock position for the weeks loaded from 2026-06-01 to the business date."""
-    first = date(2026, 6, 1)
-    f = Features(Sources(spark, source_dir), RunParams(as_of=NIGHTLY_AS_OF, position_start=first))
-    return published(f.weekly_position, "weekly_position", source_dir, first=first)
+    f = Features(Sources(spark, source_dir), RunParams(as_of=NIGHTLY_AS_OF, position_start=date(2026, 6, 1)))
+    rows = written_once(f.weekly_position, "weekly-position")
+    weeks = [r[0] for r in rows.select("init_date").distinct().collect()]   # late loads belong to earlier weeks
+    day = F.col("init_date")
+    return published(rows, "weekly_position", source_dir, dates=day.isin([w for w in weeks if w]) | day.isNull())
 
 
 def new_fund_campaign_targets_job(spark: SparkSession, source_dir: str) -> DataFrame:
