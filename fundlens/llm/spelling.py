@@ -1,20 +1,13 @@
 """How new words are spelled: a probabilistic suffix tree over bytes.
 
 Each word is its bytes and a closing blank; the tree gives the chance of each
-next byte after a context of up to ``DEPTH`` bytes. A longer context is kept only
-if it is frequent and its next-byte distribution diverges from that of the
-shorter context. A byte is scored in the longest kept suffix of what precedes
-it; what was not seen there is shared out by the next shorter one.
-
-The tree is learned from distinct words, each counted once, since a new word
-resembles the rare ones. Only contexts above a fixed share of all bytes are
-kept, which bounds its size at any corpus size.
+next byte after a context of up to ``DEPTH`` bytes. It is learned from distinct
+words, each counted once, since a new word resembles the rare ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,96 +15,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import stored
+from fundlens.llm.suffix_tree import PACKED, frequent_weights, grow, packed, parts_for, summed_weights
 
 DEPTH = 6
-MIN_SHARE = 2e-6        # of all next-byte events; at most 1 / MIN_SHARE of them are kept for each depth
-MIN_COUNT = 5           # of a context with its next byte
-MIN_DIVERGENCE = 0.01   # in nats
-DISCOUNT = 0.75         # taken off each count
-PASSED_ON = 0.03        # share of a context that always goes to its suffix, however often it was seen
+MIN_COUNT = 5              # of a context with its next byte
 BEGIN, CLOSE = 0x09, 0x20  # never inside a word
 
 
-def contexts_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word and its close: the ``DEPTH`` bytes before it and itself, packed; and its word."""
-    pad = bytes([BEGIN]) * DEPTH
+def grams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The last ``DEPTH`` + 1 bytes at the beginning of every word, at each of its bytes and at its close, packed; and its word."""
+    pad = bytes([BEGIN]) * (DEPTH + 1)
     flat = np.frombuffer(b"".join(pad + w + bytes([CLOSE]) for w in words), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
     ends = np.cumsum(lengths + DEPTH)
     at = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
-    packed = np.zeros(len(at), np.int64)
+    gram = np.zeros(len(at), np.int64)
     for back in range(DEPTH, -1, -1):
-        packed = packed << 8 | flat[at - back]
-    return packed, np.repeat(np.arange(len(words)), lengths)
+        gram = gram << 8 | flat[at - back]
+    return gram, np.repeat(np.arange(len(words)), lengths)
 
 
-def context_counts(words: DataFrame) -> DataFrame:
-    """``depth``, ``gram`` (a context and its next byte, packed) and ``n``, each word counted once."""
+def key_of(gram: np.ndarray, length: int) -> np.ndarray:
+    """The key of the last ``length`` bytes of packed grams; mixed, so that keys spread evenly."""
+    short = (gram & (1 << 8 * length) - 1 | length << 56).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (short ^ short >> np.uint64(32)).view(np.int64)
+
+
+def gram_counts(words: DataFrame) -> DataFrame:
+    """``length``, ``key``, ``context``, ``suffix``, ``last`` (the last byte) and ``n``, each word counted once."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed, _ = contexts_of(batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(packed, return_counts=True))], ["gram", "n"])
-
-    longest = words.select("word").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    each = longest.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "gram", "n")
-    short = F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)")
-    return each.groupBy("depth", short.alias("gram")).agg(F.sum("n").alias("n"))
-
-
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Index of each wanted key, or the number of keys."""
-    at = np.searchsorted(keys, wanted)
-    return np.where(np.append(keys, -1)[at] == wanted, at, len(keys))
-
-
-@dataclass
-class Spelling:
-    """Kept contexts by depth, their next bytes with chances, and the share each passes on to its suffix."""
-
-    contexts: list[np.ndarray]
-    passed_on: list[np.ndarray]
-    grams: list[np.ndarray]
-    chances: list[np.ndarray]
-
-    def log10_of(self, words: list[bytes]) -> np.ndarray:
-        """Log-probability of each word, spelled out with its close."""
-        packed, word = contexts_of(words)
-        chance = np.full(len(packed), 1 / 256)
-        for depth in range(len(self.contexts)):
-            gram = packed & (1 << 8 * (depth + 1)) - 1
-            passed = np.append(self.passed_on[depth], 1.0)[find(self.contexts[depth], gram >> 8)]
-            chance = passed * chance + np.append(self.chances[depth], 0.0)[find(self.grams[depth], gram)]
-        return np.bincount(word, np.log10(chance), len(words))
-
-
-def fit_spelling(words: DataFrame) -> Spelling:
-    """Grow the tree from distinct words (column ``word``)."""
-    n_words = words.count()
-    grams = stored(context_counts(words), "context-counts")
-    events = grams.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    rows = grams.where(F.col("n") >= F.lit(max(MIN_COUNT, MIN_SHARE * events))).orderBy("depth", "gram").toPandas()
-    tree = Spelling([], [], [], [])
-    before_grams, before_n, before_chance = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    for depth in range(DEPTH + 1):
-        own = rows[rows.depth == depth]
-        gram, n = own.gram.to_numpy(np.int64), own.n.to_numpy(np.int64)
-        context = gram >> 8
-        # A context was itself a next byte once before, except the beginnings of words.
-        start = sum(BEGIN << 8 * i for i in range(depth))
-        total = np.append(before_n, 0)[find(before_grams, context)]
-        total[context == start] = n.sum() if depth == 0 else n_words
-        known = total > 0
-        gram, n, context, total = gram[known], n[known], context[known], total[known]
-        ratio = n / total
-        shorter = np.append(before_chance, 1 / 256)[find(before_grams, gram & (1 << 8 * depth) - 1)] if depth else 1 / 256
-        names, at = np.unique(context, return_inverse=True)
-        divergence = np.bincount(at, ratio * np.log(ratio / shorter), len(names))
-        kept = (divergence >= MIN_DIVERGENCE) | (depth == 0)
-        own = (1 - PASSED_ON) * (n - DISCOUNT) / total
-        tree.contexts.append(names[kept])
-        tree.passed_on.append(1 - np.bincount(at, own, len(names))[kept])
-        tree.grams.append(gram[kept[at]])
-        tree.chances.append(own[kept[at]])
-        before_grams, before_n, before_chance = gram, n, ratio
-    return tree
+            longest, _ = grams_of(batch.column("word").to_pylist())
+            longest = longest[longest & 0xFF != BEGIN]
+            for length in range(1, DEPTH + 2):
+                gram, n = np.unique(longest & (1 << 8 * length) - 1, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(gram), length, np.int32)), pa.array(key_of(gram, length)),
+                     pa.array(key_of(gram >> 8, length - 1)), pa.array(key_of(gram, length - 1)),
+                     pa.array((gram & 0xFF).astype(np.int32)), pa.array(n)],
+                    ["length", "key", "context", "suffix", "last", "n"])
+
+    names = ["length", "key", "context", "suffix", "last"]
+    return words.select("word").mapInArrow(run, "length int, key long, context long, suffix long, last int, n long").groupBy(
+        *names).agg(F.sum("n").alias("n"))
+
+
+def spelled(words: DataFrame, learned_from: DataFrame) -> DataFrame:
+    """``word`` and ``spelling``, the log10-probability of each distinct word when it is spelled out."""
+    grams = stored(gram_counts(learned_from), "byte-grams")
+    single = grams.where("length = 1")
+    alone = np.ones(256)
+    for r in single.select("last", "n").collect():  # at most 256 rows
+        alone[r["last"]] += r["n"]
+    events = int(alone.sum())
+    alone /= events
+    shorter = single.select("key", "n", (F.col("n") / events).alias("ratio"), ((F.col("n") + 1) / events).alias("chance"))
+    found = []
+    for length in range(2, DEPTH + 2):
+        own = grams.where(F.col("length") == length)
+        totals = own.groupBy("context").agg(F.sum("n").alias("total"))
+        shorter, contexts = grow(own.where(F.col("n") >= MIN_COUNT), totals, shorter)
+        found += [shorter.select("key", "n", "weight"), contexts]
+    weights = found[0]
+    for more in found[1:]:
+        weights = weights.unionByName(more)
+
+    words = stored(words.select("word", F.xxhash64("word").alias("row")), "new-words")
+    size = words.agg(F.coalesce(F.sum(F.length("word") + 2), F.lit(0))).first()[0]
+    parts = parts_for(words, (DEPTH + 1) * size)
+    shipped = words.sparkSession.sparkContext.broadcast(frequent_weights(weights, events))
+
+    def keyed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        longest, word = grams_of(batch.column("word").to_pylist())
+        for length in range(1, DEPTH + 2):
+            keys = key_of(longest, length)
+            yield longest, word, keys, shipped.value.split(keys)
+
+    def frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = np.zeros(batch.num_rows)
+            for length, (longest, word, _, (weight, _)) in enumerate(keyed(batch), 1):
+                if length == 1:
+                    weight = weight + np.where(longest & 0xFF != BEGIN, np.log10(alone)[longest & 0xFF], 0.0)
+                total += np.bincount(word, weight, len(total))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("row"), pa.array(total)],
+                                             ["word", "row", "frequent"])
+
+    def others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("row").to_numpy()
+            for _, word, keys, (_, other) in keyed(batch):
+                yield packed(rows[word[other]], keys[other], parts)
+
+    sums = summed_weights(words.mapInArrow(others, PACKED), weights, parts).groupBy("row").agg(F.sum("weight").alias("weight"))
+    return words.mapInArrow(frequent, "word binary, row long, frequent double").join(sums, "row", "left").select(
+        "word", (F.col("frequent") + F.coalesce("weight", F.lit(0.0))).alias("spelling"))

@@ -1,44 +1,38 @@
 """A language model of texts: a probabilistic suffix tree over words.
 
 A text is the sequence of its lower-cased words and one end, the empty word. A
-word is scored in the longest kept suffix of the ``DEPTH`` words before it (the
-end of a text stands before its first word); what was not seen there is shared
-out by the next shorter suffix, down to the frequency of single words. A context
-is kept only if its next words are frequent and their distribution diverges from
-that of the shorter context. Words that the training texts lack share what
-discounting leaves over and are spelled out as bytes.
-
-Counting runs over the whole corpus: words first, then one pass for each length
-of context. Only words and contexts above a fixed share of all tokens are sent
-to the tasks, which bounds their number at any corpus size; the counts of all
-other words reach their documents by a join.
+word is scored in the longest kept suffix of the two words before it (the end of
+a text stands before its first word); what was not seen there is shared out by
+the next shorter suffix, down to the frequency of single words. Words that the
+training texts lack share what discounting leaves over and are spelled out as
+bytes.
+
+Every context with a next word that follows it twice is kept if its next words
+diverge from those of the shorter context, however large the corpus is. Counts
+and contexts are tables; words and contexts of a text are looked up by joins.
+Only those above a fixed share of all tokens are also sent to the tasks, which
+spares the joins the rows of frequent ones and changes no result.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import id_and_text, stored, text_chunks, texts_as_bytes
-from fundlens.llm.spelling import find, fit_spelling
-
-DEPTH = 2
-MIN_WORD_SHARE = 1e-6   # of all tokens; at most 1 / MIN_WORD_SHARE words are sent to the tasks
-MIN_GRAM_SHARE = 5e-7   # of all tokens; at most 1 / MIN_GRAM_SHARE contexts with their next word for each length
-MIN_GRAM_COUNT = 2
-MIN_DIVERGENCE = 0.01   # in nats
-DISCOUNT = 0.75         # taken off each count in a context
+from fundlens.llm.spelling import spelled
+from fundlens.llm.suffix_tree import FREQUENT_SHARE, PACKED, frequent_weights, grow, packed, parts_for, summed_weights
+
+MIN_GRAM_COUNT = 2      # of a context with its next word
 SPELLED_COUNT = 5       # spelling is learned from words seen less often
-WORD_BITS = 21          # of a packed gram; 2 ** WORD_BITS is more than 1 / MIN_GRAM_SHARE
-RARE, END = -1, 0       # numbers of any word that is not sent to the tasks, and of the end of a text
-FLUSH, GRAMS_AT_ONCE, WORDS_AT_ONCE = 400_000, 4_000_000, 500_000
+HASH_SEED = 42          # that of Spark's xxhash64
+FLUSH, GRAMS_AT_ONCE = 400_000, 3_000_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -62,117 +56,86 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def numbered_words(texts: Iterable[bytes | None], numbers: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
-    """The words of all texts in a row, each text with its end, and their numbers."""
-    words = [w for text in texts for w in (*(text or b"").lower().split(), b"")]
-    return words, np.fromiter(map(numbers.get, words, repeat(RARE)), np.int64, len(words))
+def tokens_of(texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray]:
+    """The distinct tokens of all texts, and the texts in a row, each with its end, as indexes of them."""
+    flat = pa.array([w for text in texts for w in (*(text or b"").lower().split(), b"")], pa.binary()).dictionary_encode()
+    return flat.dictionary.to_pylist(), flat.indices.to_numpy()
+
+
+def hashed(words: list[bytes]) -> np.ndarray:
+    """The key of each word, as Spark's ``xxhash64`` gives it."""
+    return np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words), np.uint64, len(words)).view(np.int64)
+
 
+END = int(hashed([b""])[0])
 
-def in_parts(words: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """Bounded parts of numbered texts, with the words before each part and how many of its results they take."""
-    words = np.append(END, words)
-    for start in range(0, len(words) - 1, WORDS_AT_ONCE):
-        lead = min(start, DEPTH)
-        yield words[start - lead:start + WORDS_AT_ONCE + 1], lead
 
+def joined_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of grams, from the keys of their contexts and suffixes."""
+    a, b = context.view(np.uint64), suffix.view(np.uint64)
+    key = (a ^ a >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + b * np.uint64(0xC2B2AE3D27D4EB4F)
+    return ((key ^ key >> np.uint64(32)) * np.uint64(0x165667B19E3779F9)).view(np.int64)
 
-@dataclass
-class WordTree:
-    """Grams of each length (a context and its next word) with what they say about that word.
 
-    A context is numbered as the gram that it was itself one word earlier.
+def word_grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the grams that end in each word, given the keys of words of whole texts in a row.
+
+    Returns the word before each word, the grams of two words, where those of
+    three end (contexts do not reach over the end of a text), and those.
     """
+    before = np.append(END, words[:-1])
+    pairs = joined_key(before, words)
+    at = np.flatnonzero(before != END)
+    return before, pairs, at, joined_key(pairs[at - 1], pairs[at])
+
 
-    grams: list[np.ndarray] = field(default_factory=list)
-    chances: list[np.ndarray] = field(default_factory=list)
-    passed_on: list[np.ndarray] = field(default_factory=list)
-
-    def walk(self, words: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-        """For each length: the context of every word but the first, and its gram.
-
-        Also returns the grams one longer than those of the tree, packed. The
-        number is -1 where there is no such context or gram.
-        """
-        context, word, found = words[:-1], words[1:], []
-        for known in self.grams:
-            at = find(known, np.where((context >= 0) & (word >= 0), context << WORD_BITS | word, -1))
-            at[at == len(known)] = -1
-            found.append((context, at))
-            # Contexts do not reach over the end of a text.
-            context = np.append(-1, np.where(word != END, at, -1)[:-1])
-        return found, np.where((context >= 0) & (word >= 0), context << WORD_BITS | word, -1)
-
-    def log10_chances(self, words: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """Log-probability of every word but the first, given the chance of each numbered word without a context.
-
-        For a rare word it is only what its contexts pass on.
-        """
-        chance = np.append(alone, 1.0)[words[1:]]
-        for (context, gram), own, passed in zip(self.walk(words)[0], self.chances, self.passed_on, strict=True):
-            chance = np.append(passed, 1.0)[context] * chance + np.append(own, 0.0)[gram]
-        return np.log10(chance)
-
-    def grow(self, gram: np.ndarray, n: np.ndarray, before_n: np.ndarray, suffix: np.ndarray,
-             before_ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add the counted grams of the next length, sorted.
-
-        ``before_n``, ``suffix`` and ``before_ratio`` describe the grams one
-        shorter: counts, the same gram without its first word, and the share
-        of each in its context. Returns the last two for the new grams.
-        """
-        context, word = gram >> WORD_BITS, gram & (1 << WORD_BITS) - 1
-        shorter = find(self.grams[-1], suffix[context] << WORD_BITS | word) if self.grams else word
-        ratio = n / before_n[context]
-        divergence = np.bincount(context, ratio * np.log(ratio / before_ratio[shorter]), len(before_n))
-        kept = divergence >= MIN_DIVERGENCE
-        own = np.where(kept[context], (n - DISCOUNT) / before_n[context], 0.0)
-        self.grams.append(gram)
-        self.chances.append(own)
-        self.passed_on.append(1 - np.bincount(context, own, len(before_n)))
-        return shorter, ratio
-
-
-def gram_counts(numbered: DataFrame, tree: WordTree) -> DataFrame:
-    """``gram`` and ``n`` for the grams one longer than those of the tree, over all numbered texts."""
-    shipped = numbered.sparkSession.sparkContext.broadcast(tree)
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """``length``, ``key``, ``context``, ``suffix`` and ``n`` of the grams of two and three words over all texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flushed() -> pa.RecordBatch:
-            gram, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
+        def flushed() -> Iterator[pa.RecordBatch]:
+            words = np.concatenate(held) if held else np.zeros(0, np.int64)
+            before, pairs, at, triples = word_grams(words)
+            for length, keys, context, suffix in ((2, pairs, before, words), (3, triples, pairs[at - 1], pairs[at])):
+                _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n), length, np.int32)), pa.array(context[first]), pa.array(suffix[first]), pa.array(n)],
+                    ["length", "context", "suffix", "n"])
+
+        held: list[np.ndarray] = []
+        for batch in text_chunks(batches):
+            names, tokens = tokens_of(texts_as_bytes(batch))
+            held.append(hashed(names)[tokens])
+            if sum(map(len, held)) > GRAMS_AT_ONCE:
+                yield from flushed()
+                held.clear()
+        if held:
+            yield from flushed()
 
-        held = [np.zeros(0, np.int64)]
-        for batch in batches:
-            for words in batch.column("words"):
-                for part, lead in in_parts(words.values.to_numpy()):
-                    gram = shipped.value.walk(part.astype(np.int64))[1][lead:]
-                    held.append(gram[gram >= 0])
-                    if sum(map(len, held)) > GRAMS_AT_ONCE:
-                        yield flushed()
-                        held = held[:1]
-        yield flushed()
+    return texts.select("text").mapInArrow(run, "length int, context long, suffix long, n long").groupBy(
+        "length", "context", "suffix").agg(F.sum("n").alias("n"))
 
-    return numbered.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
+def with_keys(grams: DataFrame) -> DataFrame:
+    """Add the ``key`` of each gram."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = joined_key(*(batch.column(c).to_numpy().astype(np.int64) for c in ("context", "suffix")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key)], [*batch.schema.names, "key"])
 
-def fit_words(texts: DataFrame, numbers: dict[bytes, int], counts: np.ndarray, tokens: int) -> WordTree:
-    """Grow the tree over the frequent words, whose numbers and counts are given."""
-    shipped = texts.sparkSession.sparkContext.broadcast(numbers)
+    return grams.mapInArrow(run, "length int, context long, suffix long, n long, key long")
 
-    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            _, found = numbered_words(texts_as_bytes(batch), shipped.value)
-            yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.int32)], pa.list_(pa.int32()))], ["words"])
 
-    numbered = stored(texts.select("text").mapInArrow(number, "words array<int>"), "numbered-texts")
-    tree, before, suffix, ratio = WordTree(), counts, np.arange(len(counts)), counts / max(tokens, 1)
-    least = max(MIN_GRAM_COUNT, MIN_GRAM_SHARE * tokens)
-    for _ in range(DEPTH):
-        rows = gram_counts(numbered, tree).where(F.col("n") >= F.lit(least)).orderBy("gram").toPandas()
-        gram, n = rows.gram.to_numpy(np.int64), rows.n.to_numpy(np.int64)
-        suffix, ratio = tree.grow(gram, n, before, suffix, ratio)
-        before = n
-    return tree
+def context_weights(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``weight`` of all grams and contexts; ``words`` has those of single words with ``ratio`` and ``chance``."""
+    grams = stored(with_keys(gram_counts(texts).where(F.col("n") >= MIN_GRAM_COUNT)), "word-grams")
+    shorter, weights = words, words.where("often").select("key", "n", F.lit(0.0).alias("weight"))
+    for length in (2, 3):
+        totals = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
+        shorter, contexts = grow(grams.where(F.col("length") == length), totals, shorter)
+        weights = weights.unionByName(shorter.select("key", "n", "weight")).unionByName(contexts)
+    return weights
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -193,58 +156,72 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     off = min(max(total["once"] / max(total["once"] + 2 * total["twice"], 1), 0.05), 0.95)
     new = float(np.log10(off * distinct / tokens)) if tokens else 0.0
 
-    often = (F.col("n") >= F.lit(MIN_WORD_SHARE * tokens)) | (F.length("word") == 0)
-    frequent = {bytes(w): n for w, n in counts.where(often).orderBy("word").collect()} or {b"": 0}
-    numbers = {w: i for i, w in enumerate(frequent)}  # the end, an empty word, comes first
-    n = np.fromiter(frequent.values(), np.int64, len(frequent))
-    tree = fit_words(texts, numbers, n, tokens)
-    spelling = fit_spelling(counts.where(F.col("n") < SPELLED_COUNT))
-    alone = (n - off) / tokens if tokens else np.full(1, 1 / 256)
-    shipped = docs.sparkSession.sparkContext.broadcast((numbers, tree, alone, np.log10(n + 0.5) - below))
-    speller = docs.sparkSession.sparkContext.broadcast(spelling)
+    often = (F.col("n") >= F.lit(FREQUENT_SHARE * tokens)) | (F.length("word") == 0)
+    frequent = {bytes(w): n for w, n in counts.where(often).collect()}
+    n_words = F.lit(float(max(tokens, 1)))
+    weights = context_weights(texts, counts.select(
+        F.xxhash64("word").alias("key"), "n", often.alias("often"), (F.col("n") / n_words).alias("ratio"),
+        ((F.col("n") - F.lit(off)) / n_words).alias("chance")))
+    shipped = docs.sparkSession.sparkContext.broadcast((frequent, frequent_weights(weights, tokens)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, tree, alone, base = shipped.value
-        base = np.append(base, 0.0)
+        frequent, contexts = shipped.value
         for batch in text_chunks(batches):
-            words, found = numbered_words(texts_as_bytes(batch), numbers)
-            if not words:
-                continue
-            ends = np.flatnonzero(found == END) + 1
+            names, found = tokens_of(texts_as_bytes(batch))
+            words = hashed(names)[found]
+            ends = np.flatnonzero(words == END) + 1
             starts = np.append(0, ends[:-1])
-            chances = np.concatenate([tree.log10_chances(part, alone)[lead:] for part, lead in in_parts(found)])
-            rare = np.flatnonzero(found == RARE)
+            n = np.fromiter((frequent.get(w, 0) for w in names), np.int64, len(names))
+            common = n > 0
+            base = np.where(common, np.log10(n + 0.5) - below, 0.0)[found]
+            chance = np.where(common, np.log10(np.maximum(n - off, 0.01) / max(tokens, 1)), 0.0)[found]
+            _, pairs, at, triples = word_grams(words)
+            chance += contexts.split(words)[0] + contexts.split(pairs)[0]
+            chance[at] += contexts.split(triples)[0]
+            rare = np.flatnonzero(~common[found])
             before = np.searchsorted(rare, np.append(0, ends)).astype(np.int32)
             n_tokens = ends - starts
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_tokens), pa.array(n_tokens - np.diff(before)),
-                 pa.array(np.add.reduceat(base[found], starts)), pa.array(np.add.reduceat(chances, starts)),
-                 pa.ListArray.from_arrays(pa.array(before), pa.array([words[i] for i in rare.tolist()], pa.binary()))],
-                ["doc_id", "n_tokens", "n_common", "base", "common", "rare"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(n_tokens), pa.array(n_tokens - np.diff(before)),
+                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(chance, starts)),
+                 pa.ListArray.from_arrays(pa.array(before), pa.array(names, pa.binary()).take(pa.array(found[rare])))],
+                ["row", "doc_id", "n_tokens", "n_common", "base", "common", "rare"])
 
-    def score_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.column("n").to_numpy()
-            alone = np.log10(np.maximum(n - off, 0.01) / max(tokens, 1))
-            lacking = np.flatnonzero(n == 0)
-            if len(lacking):
-                names, at = np.unique(np.array(batch.column("word").take(pa.array(lacking)).to_pylist(), object),
-                                      return_inverse=True)
-                alone[lacking] = new + speller.value.log10_of(names.tolist())[at]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array((n > 0).astype(np.int64)),
-                                              pa.array(np.log10(n + 0.5) - below), pa.array(alone)],
-                                             ["row", "known", "base", "alone"])
-
-    first = stored(id_and_text(docs).mapInArrow(
-        score, "doc_id long, n_tokens long, n_common long, base double, common double, rare array<binary>")
-        .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = first.select("row", F.explode("rare").alias("word")).join(counts.where(~often), "word", "left").select(
-        "row", F.coalesce("n", F.lit(0)).alias("n"), F.when(F.col("n").isNull(), F.col("word")).alias("word"))
-    sums = rare.mapInArrow(score_rare, "row long, known long, base double, alone double").groupBy("row").agg(
-        F.sum("known").alias("n_rare"), F.sum("base").alias("rare_base"), F.sum("alone").alias("rare_score"))
-    known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) if tokens else F.lit(0).cast("long")
-    return first.drop("rare").join(sums, "row", "left").select(
-        "doc_id", "n_tokens", known.alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        (F.col("common") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            names, found = tokens_of(texts_as_bytes(batch))
+            words = hashed(names)[found]
+            ends = np.flatnonzero(words == END) + 1
+            rows = np.repeat(batch.column("row").to_numpy(), np.diff(np.append(0, ends)))
+            _, pairs, at, triples = word_grams(words)
+            keys, rows = np.concatenate([words, pairs, triples]), np.concatenate([rows, rows, rows[at]])
+            other = shipped.value[1].split(keys)[1]
+            yield packed(rows[other], keys[other], parts)
+
+    # Equal rows share a number: their sums are taken together and divided at the end.
+    numbered = id_and_text(docs).withColumn("row", F.xxhash64("doc_id", "text"))
+    first = stored(numbered.mapInArrow(
+        score, "row long, doc_id long, n_tokens long, n_common long, base double, common double, rare array<binary>"), "scored-texts")
+    parts = parts_for(docs, 3 * (first.agg(F.sum("n_tokens")).first()[0] or 0))
+    in_context = summed_weights(numbered.mapInArrow(ask, PACKED), weights, parts)
+
+    rare = first.select("row", F.explode("rare").alias("word")).join(counts.where(~often), "word", "left")
+    rare = stored(rare.groupBy("row", F.when(F.col("n").isNull(), F.col("word")).alias("lacking")).agg(
+        F.count("n").alias("known"), F.count("*").alias("times"),
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - below).alias("base"),
+        F.sum(F.log10((F.col("n") - off) / n_words)).alias("alone")), "rare-words")
+    lacking = rare.where("lacking is not null")
+    spelling = spelled(lacking.select(F.col("lacking").alias("word")).distinct(), counts.where(F.col("n") < SPELLED_COUNT))
+    new_words = lacking.join(spelling, F.col("lacking") == F.col("word")).select(
+        "row", (F.col("times") * (F.col("spelling") + new)).alias("weight"))
+    nothing = F.lit(0.0)
+    sums = rare.select("row", "known", "base", F.coalesce("alone", nothing).alias("weight")).unionByName(
+        in_context.unionByName(new_words).select("row", F.lit(0).cast("long").alias("known"), nothing.alias("base"), "weight")
+    ).unionByName(first.select("row", F.lit(0).cast("long").alias("known"), nothing.alias("base"), nothing.alias("weight"),
+                               F.lit(1).alias("copy")), allowMissingColumns=True).groupBy("row").agg(
+        F.sum("copy").alias("copies"), F.sum("known").alias("known"), F.sum("base").alias("rare_base"), F.sum("weight").alias("weight"))
+    known = F.col("n_common") + F.expr("known div copies") if tokens else F.lit(0).cast("long")
+    return first.drop("rare").join(sums, "row").select(
+        "doc_id", "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("rare_base") / F.col("copies")).alias("base_score"),
+        (F.col("common") + F.col("weight") / F.col("copies")).alias("score"))

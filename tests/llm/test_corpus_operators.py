@@ -23,6 +23,7 @@ from fundlens.llm import (
     quality_rules,
     repeats,
     simhash,
+    suffix_tree,
     suffix_tree_lm,
     token_counts,
     tokenized,
@@ -244,25 +245,52 @@ def test_language_model_base_and_order(docs, rows, empty):
     assert len(untaught) == len(rows) and all(r.n_known == 0 and r.base_score == 0 and r.score < 0 for r in untaught)
 
 
-def test_word_contexts_by_hand():
-    """Grams of made-up numbered texts, counted one by one, and chances that add up to one."""
-    r, n = random.Random(3), 6
-    texts = [[r.choice([1, 1, 2, 3, 4, 5]) for _ in range(r.randint(0, 30))] + [0] for _ in range(200)]
-    flat = np.array([0, *(w for t in texts for w in t)])
-    counts = np.bincount(flat[1:], minlength=n)
-    tree, before, suffix, ratio = suffix_tree_lm.WordTree(), counts, np.arange(n), counts / counts.sum()
-    named = [(w,) for w in range(n)]
-    for length in (2, 3):
-        want = Counter(tuple(t[i:i + length]) for t in ([0, *t] for t in texts) for i in range(len(t) - length + 1))
-        gram = tree.walk(flat)[1]
-        keys, found = np.unique(gram[gram >= 0], return_counts=True)
-        named = [(*named[k >> suffix_tree_lm.WORD_BITS], k & (1 << suffix_tree_lm.WORD_BITS) - 1) for k in keys.tolist()]
-        assert dict(zip(named, found.tolist(), strict=True)) == want
-        suffix, ratio = tree.grow(keys, found, before, suffix, ratio)
-        before = found
-    for context in ([0, 1], [1, 1], [3, 5]):
-        total = sum(10 ** tree.log10_chances(np.array([*context, w]), counts / counts.sum())[-1] for w in range(n))
-        assert total == pytest.approx(1)
+def plain_log10(texts: list[str], scored: list[str]) -> list[float]:
+    """Log-probabilities of texts of known words, context by context, from plain counters."""
+    grams = [Counter(), Counter(), Counter()]
+    for t in texts:
+        w = ["", *t.split(), ""]
+        for length in (1, 2, 3):
+            grams[length - 1].update(tuple(w[i:i + length]) for i in range(length == 1, len(w) - length + 1))
+    n, once, twice = sum(grams[0].values()), *(sum(c == k for c in grams[0].values()) for k in (1, 2))
+    off = min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
+
+    def ratio(gram):
+        return grams[len(gram) - 1][gram] / (grams[len(gram) - 2][gram[:-1]] if len(gram) > 1 else n)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (grams[0][gram] - off) / n
+        context = gram[:-1]
+        after = {g: c for g, c in grams[len(gram) - 1].items() if g[:-1] == context and c >= 2}
+        if sum(ratio(g) * math.log(ratio(g) / ratio(g[1:])) for g in after) < suffix_tree.MIN_DIVERGENCE:
+            return chance(gram[1:])
+        total = grams[len(gram) - 2][context]
+        own = {g: (c - suffix_tree.DISCOUNT) / total for g, c in after.items()}
+        return own.get(gram, 0) + (1 - sum(own.values())) * chance(gram[1:])
+
+    found = []
+    for t in scored:
+        w = ["", *t.split(), ""]
+        found.append(sum(math.log10(chance(tuple(w[max(i - 2, 0):i + 1]))) for i in range(1, len(w))))
+    return found
+
+
+@pytest.mark.parametrize("share", [1e-6, 0.02])
+def test_word_contexts_equal_plain_counting(spark, monkeypatch, share):
+    """Made-up texts; contexts seen twice count in a corpus of any size, whether looked up in the tasks or by a join."""
+    for module in (suffix_tree, suffix_tree_lm):
+        monkeypatch.setattr(module, "FREQUENT_SHARE", share)
+    r = random.Random(3)
+    small = ["a rare phrase stands here", "a rare phrase stands here"]
+    texts = small + [" ".join(r.choice("aabcdefg") for _ in range(r.randint(0, 30))) for _ in range(300)]
+    scored = [*texts[:40], "here stands a rare phrase", "a rare a rare", ""]
+    train = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame([*enumerate(scored), (0, scored[0])], "doc_id long, text string")
+    found = suffix_tree_lm.score_documents(docs, train).collect()
+    want = plain_log10(texts, scored)
+    assert len(found) == len(scored) + 1
+    assert all(x.score == pytest.approx(want[x.doc_id]) for x in found)
 
 
 def test_held_out_texts_are_likelier_than_by_word_frequency(spark):
