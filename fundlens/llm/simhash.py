@@ -28,8 +28,8 @@ SEED = 42
 BLOCKS = 3
 BLOCK_BITS = (22, 21, 21)
 CODE_BITS, RADIUS = 15, 1
-# Fingerprints that have their home at one anchor and are compared in one task; more are dealt to several.
-HOMES_PER_TASK = 20_000
+# Fingerprints of one anchor that are compared together: those with their home there, and its visitors.
+HOMES_AT_ONCE, VISITORS_AT_ONCE = 20_000, 200_000
 PAIRS_AT_ONCE = 2_000_000
 
 
@@ -117,6 +117,27 @@ def close_pairs(group: np.ndarray, prints: np.ndarray, home: np.ndarray,
         start = stop
 
 
+def deal(visits: DataFrame) -> DataFrame:
+    """Deal the homes and the visitors of a crowded anchor into shares; each pair of shares is one ``share``.
+
+    Every home meets every visitor of its anchor in some share that has it as
+    ``home``, and no share grows with the number of fingerprints at its anchor.
+    """
+    crowded = (visits.groupBy("anchor").agg(F.count_if("home").alias("homes"), F.count("*").alias("visitors"))
+               .where((F.col("homes") > HOMES_AT_ONCE) | (F.col("visitors") > VISITORS_AT_ONCE))
+               .select("anchor", F.greatest(F.ceil(F.col("homes") / HOMES_AT_ONCE), F.lit(1)).alias("rows"),
+                       F.ceil(F.col("visitors") / VISITORS_AT_ONCE).alias("columns")))
+    row, column = F.pmod(F.xxhash64("fingerprint"), "rows"), F.pmod(F.xxhash64("fingerprint", F.lit(1)), "columns")
+    begin = row * F.col("columns")
+    as_visitor = F.sequence(column, column + (F.col("rows") - 1) * F.col("columns"), F.col("columns"))
+    as_home = F.when(F.col("home"), F.sequence(begin, begin + F.col("columns") - 1)).otherwise(F.array().cast("array<long>"))
+    shares = F.when(F.col("rows").isNull(), F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_distinct(F.concat(as_visitor, as_home)))
+    at_home = F.col("home") & (F.col("rows").isNull() | (F.floor(F.col("share") / F.col("columns")) == row))
+    return (visits.join(crowded, "anchor", "left").withColumn("share", F.explode(shares))
+            .select("anchor", "share", "fingerprint", at_home.alias("home")))
+
+
 def linked_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     """Links (``node``, ``other``) that join exactly the fingerprints reachable over close pairs.
 
@@ -124,13 +145,7 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     the pairs it finds instead of all pairs of a group.
     """
     visits = _at_anchors(prints, max_distance)
-    crowded = (visits.where("home").groupBy("anchor").count().where(F.col("count") > HOMES_PER_TASK)
-               .select("anchor", F.ceil(F.col("count") / HOMES_PER_TASK).cast("int").alias("shares")))
-    share = F.pmod(F.xxhash64("fingerprint"), F.col("shares")).cast("int")
-    dealt = (visits.join(crowded, "anchor", "left").withColumn("shares", F.coalesce("shares", F.lit(1)))
-             .withColumn("own", share)
-             .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-             .select("anchor", "share", "fingerprint", (F.col("home") & (F.col("own") == F.col("share"))).alias("home")))
+    dealt = deal(visits)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -138,7 +153,7 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
             return
         table = pa.Table.from_batches(held)
         anchor, part, own, home = (table.column(c).to_numpy() for c in ("anchor", "share", "fingerprint", "home"))
-        group = anchor << 20 | part
+        group = anchor << 29 | part
         order = np.argsort(group, kind="stable")
         names, code = np.unique(own[order], return_inverse=True)
         for left, right in spanning_links(len(names), (

@@ -5,7 +5,7 @@ import math
 import os
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -141,6 +141,24 @@ def test_links_are_found_in_every_bit():
         assert homes & {key for at, key, _ in found if at == 1}
 
 
+def test_crowded_anchors_lose_no_link(spark, monkeypatch):
+    """Made-up fingerprints that crowd a few anchors, dealt into shares of a few rows."""
+    monkeypatch.setattr(simhash, "HOMES_AT_ONCE", 3)
+    monkeypatch.setattr(simhash, "VISITORS_AT_ONCE", 7)
+    r = random.Random(4)
+    centres = [r.getrandbits(63) for _ in range(3)]
+    prints = sorted({c ^ sum(1 << b for b in r.sample(range(63), r.randint(0, 5))) for c in centres for _ in range(60)})
+    visits = simhash._at_anchors(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), 4)
+    cells = defaultdict(lambda: ([], []))
+    for x in simhash.deal(visits).collect():
+        cells[x.anchor, x.share][0].append(x.fingerprint)
+        if x.home:
+            cells[x.anchor, x.share][1].append(x.fingerprint)
+    met = {frozenset((a, b)) for every, homes in cells.values() for a in homes for b in every}
+    assert all(frozenset(p) in met for p in combinations(prints, 2) if (p[0] ^ p[1]).bit_count() <= 4)
+    assert max(len(every) for every, _ in cells.values()) < 40 < len(prints)
+
+
 def test_sentencepiece_equals_the_library(docs, rows, empty):
     library = sentencepiece.SentencePieceProcessor(model_proto=tokenized.model_bytes())
     found = {r.doc_id: r for r in tokenized.encode_documents(docs, tokenized.model_bytes()).collect()}
