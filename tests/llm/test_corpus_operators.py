@@ -311,6 +311,36 @@ def test_word_contexts_equal_plain_counting(spark, monkeypatch, share):
     assert all(x.score == pytest.approx(want[x.doc_id]) for x in found)
 
 
+@pytest.mark.parametrize("share, crowded", [(0.02, 3), (0.001, 0)])
+def test_grams_equal_plain_counting_wherever_pairs_are_counted(spark, monkeypatch, share, crowded):
+    """Made-up texts; pairs of the most frequent words are counted apart from what follows them."""
+    monkeypatch.setattr(suffix_tree_lm, "CROWDED", crowded)
+    r = random.Random(5)
+    texts = ["", "x", *(" ".join(r.choice("aaabbcdefg") for _ in range(r.randint(0, 30))) for _ in range(200))]
+    words = Counter(w for t in texts for w in [*t.encode().split(), b""])
+    names = {int(suffix_tree_lm.hashed([w])[0]): w for w in words}
+    frequent = [w for w, n in words.most_common() if n >= share * words.total()]
+    codes = spark.sparkContext.broadcast(suffix_tree_lm.Codes(suffix_tree_lm.hashed(frequent)))
+    found = suffix_tree_lm.gram_counts(spark.createDataFrame([(t,) for t in texts], "text string"), codes, words.total()).collect()
+    pairs = {x.key: (names[x.context], names[x.suffix]) for x in found if x.length == 2}
+    grams = {pairs[x.key]: x.n for x in found if x.length == 2} | {
+        pairs[x.context] + pairs[x.suffix][1:]: x.n for x in found if x.length == 3}
+    want = Counter()
+    for t in texts:
+        w = [b"", *t.encode().split(), b""]
+        want.update(tuple(w[i:i + n]) for n in (2, 3) for i in range(len(w) - n + 1))
+    assert grams == {g: n for g, n in want.items() if n >= 2} and len(grams) == len(found)
+
+
+def test_counting_grams_sends_few_bytes_a_word():
+    r = np.random.default_rng(1)
+    keys = suffix_tree_lm.hashed([b"", *(b"w%d" % i for i in range(20_000))])
+    words = np.append(keys[np.minimum(r.zipf(1.3, 200_000), 20_000)], suffix_tree_lm.END)
+    codes = suffix_tree_lm.Codes(keys[:5000])
+    sent = suffix_tree_lm.counted_windows(codes, words, codes.of(words), 12)
+    assert sent.nbytes < 8 * len(words)
+
+
 def test_held_out_texts_are_likelier_than_by_word_frequency(spark):
     """Made-up texts whose next word depends on the last one."""
     r = random.Random(8)
