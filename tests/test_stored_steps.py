@@ -17,3 +17,7 @@ def test_backfill_repeats_sums_not_days_for_each_date(spark, sf0001):
     below = plan.split("Generate explode")[1]
     # whole rows once, days, then the sums of days
     assert below.count("Aggregate [") == 3
+
+
+def test_profile_is_read_from_stored_parts(spark, sf0001):
+    assert scans(jobs.features(spark, sf0001, materialize=True).customer_profile) == 1
