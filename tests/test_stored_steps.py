@@ -21,3 +21,7 @@ def test_backfill_repeats_sums_not_days_for_each_date(spark, sf0001):
 
 def test_profile_is_read_from_stored_parts(spark, sf0001):
     assert scans(jobs.features(spark, sf0001, materialize=True).customer_profile) == 1
+
+
+def test_profile_changes_reads_two_stored_profiles(spark, sf0001):
+    assert scans(jobs.profile_changes_job(spark, sf0001)) == 2
