@@ -29,3 +29,7 @@ def test_profile_changes_reads_two_stored_profiles(spark, sf0001):
 
 def test_profile_attribute_merge_reads_two_stored_profiles(spark, sf0001):
     assert scans(jobs.profile_attribute_merge_job(spark, sf0001)) == 2
+
+
+def test_profile_push_delta_reads_two_stored_profiles(spark, sf0001):
+    assert scans(jobs.profile_push_delta_job(spark, sf0001)) == 2
