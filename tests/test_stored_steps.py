@@ -33,3 +33,11 @@ def test_profile_attribute_merge_reads_two_stored_profiles(spark, sf0001):
 
 def test_profile_push_delta_reads_two_stored_profiles(spark, sf0001):
     assert scans(jobs.profile_push_delta_job(spark, sf0001)) == 2
+
+
+def test_missed_nights_write_profiles_from_stored_parts(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(runs, "write_snapshot", lambda df, *_, **__: written.append(scans(df)))
+    monkeypatch.setattr(runs, "read_table", lambda *_: spark.createDataFrame([], "init_date date"))
+    runs.catch_up_profiles(spark, Sources(spark, sf0001), [date(2026, 6, 26)], f"{sf0001}/not-written")
+    assert written == [1]
