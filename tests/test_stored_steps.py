@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from fundlens.plans import jobs, runs
 from fundlens.sources.tables import Sources
 
@@ -23,21 +25,30 @@ def test_profile_is_read_from_stored_parts(spark, sf0001):
     assert scans(jobs.features(spark, sf0001, materialize=True).customer_profile) == 1
 
 
-def test_profile_changes_reads_two_stored_profiles(spark, sf0001):
-    assert scans(jobs.profile_changes_job(spark, sf0001)) == 2
+@pytest.fixture
+def asked(monkeypatch):
+    """The runs that profiles are taken from, with whether their tables are stored; each has one made-up profile."""
+    found = []
 
+    class OneProfile:
+        def __init__(self, sources, params, materialize=False):
+            found.append((params.as_of, materialize))
+            self.customer_profile = sources.spark.sql(
+                f"SELECT 'u' uid, '1#0.50' tags_preference_vector, {params.as_of.day}.00BD buy_possibility, 0D hold_stock_cycle, "
+                f"'1#1' buy_fund_type_vector, '101' user_like_fund_type_vector, 0 is_push, DATE'{params.as_of}' init_date")
 
-def test_profile_attribute_merge_reads_two_stored_profiles(spark, sf0001):
-    assert scans(jobs.profile_attribute_merge_job(spark, sf0001)) == 2
+    for module in (jobs, runs):
+        monkeypatch.setattr(module, "Features", OneProfile)
+    return found
 
 
-def test_profile_push_delta_reads_two_stored_profiles(spark, sf0001):
-    assert scans(jobs.profile_push_delta_job(spark, sf0001)) == 2
+@pytest.mark.parametrize("name", ["profile_changes", "profile_attribute_merge", "profile_push_delta"])
+def test_compared_profiles_are_built_from_stored_tables(spark, sf0001, asked, name):
+    assert getattr(jobs, f"{name}_job")(spark, sf0001).count() == 1
+    assert asked == [(jobs.PREVIOUS_RUN, True), (jobs.NIGHTLY_AS_OF, True)]
 
 
-def test_missed_nights_write_profiles_from_stored_parts(spark, sf0001, monkeypatch):
-    written = []
-    monkeypatch.setattr(runs, "write_snapshot", lambda df, *_, **__: written.append(scans(df)))
-    monkeypatch.setattr(runs, "read_table", lambda *_: spark.createDataFrame([], "init_date date"))
-    runs.catch_up_profiles(spark, Sources(spark, sf0001), [date(2026, 6, 26)], f"{sf0001}/not-written")
-    assert written == [1]
+def test_missed_nights_are_built_from_stored_tables(spark, sf0001, asked, tmp_path):
+    nights = runs.MISSED_NIGHTS[:2]
+    assert runs.catch_up_profiles(spark, Sources(spark, sf0001), nights, str(tmp_path / "profiles")).count() == 2
+    assert asked == [(night, True) for night in nights]
