@@ -4,11 +4,13 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -332,6 +334,24 @@ def test_grams_equal_plain_counting_wherever_pairs_are_counted(spark, monkeypatc
     assert grams == {g: n for g, n in want.items() if n >= 2} and len(grams) == len(found)
 
 
+def test_language_model_counts_windows_in_bounded_memory():
+    """A task that reads many texts holds only a part of their words at a time."""
+    r = np.random.default_rng(5)
+    names = np.array([f"w{i}" for i in range(20_000)])
+    # Texts of random words, made up for this test.
+    texts = [" ".join(names[np.minimum(r.zipf(1.3, 20_000), 19_999)]) for _ in range(160)]
+    batches = pa.table({"text": texts}).to_batches(max_chunksize=10)
+    codes = suffix_tree_lm.Codes(suffix_tree_lm.hashed([b"", *(n.encode() for n in names[:5000])]))
+    tracemalloc.start()
+    try:
+        sent = sum(batch.num_rows for batch in suffix_tree_lm.windows_of(batches, codes, 12))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sent > 12
+    assert peak < 200e6
+
+
 def test_counting_grams_sends_few_bytes_a_word():
     r = np.random.default_rng(1)
     keys = suffix_tree_lm.hashed([b"", *(b"w%d" % i for i in range(20_000))])
