@@ -90,3 +90,10 @@ def test_customers_expanded_to_funds_are_not_shuffled(spark):
     by_customer = [line for line in plan.splitlines() if "Exchange hashpartitioning(uid" in line]
     assert len(by_customer) == 2   # the tag scores and the seen funds, both before the expansion
     assert not any("fund_code" in line.split("hashpartitioning(")[1].split(")")[0] for line in by_customer)
+
+
+def test_daily_profit_is_shuffled_once_and_returns_need_no_sort(spark, sf0001):
+    features = jobs.features(spark, sf0001)
+    assert plan_text(features.daily_pnl).count("Exchange ") == 1
+    assert "SortAggregate" not in plan_text(features.period_return)
+    assert "SortAggregate" not in plan_text(features.return_curve)
