@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fundlens.llm import (
@@ -30,6 +31,8 @@ from fundlens.llm import (
     token_counts,
     tokenized,
 )
+from fundlens.llm.common import stored
+from fundlens.session import shared_dir
 
 ODD = [None, "", " \n\t", "a", "ü" * 300, "x" * 50_000, "same text twice", "same text twice"]
 
@@ -296,6 +299,30 @@ def plain_log10(texts: list[str], scored: list[str]) -> list[float]:
     return found
 
 
+def test_tokens_are_parted_at_ascii_blanks():
+    texts = ["", None, " a B\x1fÉ   x", "  ", "\n", "A", "a ", "  q\x0b\x85", None, " z \t", "\u00a0 Z"]
+    want = [w for t in texts for w in (*(t or "").encode().lower().split(), b"")]
+    for kind in (pa.string(), pa.large_string()):
+        names, found = suffix_tree_lm.tokens_of(pa.array(texts, kind))
+        assert [names[i] for i in found] == want and len(set(names)) == len(names)
+
+
+def test_only_weights_of_contexts_stay_stored(spark, docs, monkeypatch):
+    """What the weights are made from is gone before texts are scored."""
+    kept = []
+
+    def watched(df, purpose):
+        kept.append(purpose)
+        return stored(df, purpose)
+
+    monkeypatch.setattr(suffix_tree_lm, "stored", watched)
+    monkeypatch.setattr(suffix_tree_lm, "spelled", lambda words, known: words.withColumn("spelling", F.lit(-1.0)))
+    before = set(os.listdir(shared_dir(spark).removeprefix("file:")))
+    suffix_tree_lm.score_documents(docs, docs)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(shared_dir(spark).removeprefix("file:"))) - before}
+    assert "context-weights" in kept and not left & {"word-grams", "contexts", "grams"}
+
+
 @pytest.mark.parametrize("share", [1e-6, 0.02])
 def test_word_contexts_equal_plain_counting(spark, monkeypatch, share):
     """Made-up texts; contexts seen twice count in a corpus of any size, whether looked up in the tasks or by a join."""
