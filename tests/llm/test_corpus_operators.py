@@ -26,6 +26,7 @@ from fundlens.llm import (
     quality_rules,
     repeats,
     simhash,
+    spelling,
     suffix_tree,
     suffix_tree_lm,
     token_counts,
@@ -323,6 +324,55 @@ def test_only_weights_of_contexts_stay_stored(spark, docs, monkeypatch):
     assert "context-weights" in kept and not left & {"word-grams", "contexts", "grams"}
 
 
+def test_texts_are_looked_up_in_turns(spark, docs, monkeypatch):
+    """Only a part of all texts has its words on disk at a time, and each text is looked up once."""
+    turns = []
+
+    def watched(df, purpose):
+        found = stored(df, purpose)
+        if purpose == "weights-in-context":
+            turns.append({r.row for r in found.select("row").collect()})
+        return found
+
+    monkeypatch.setattr(suffix_tree_lm, "stored", watched)
+    suffix_tree_lm.score_documents(docs, docs)
+    assert len(turns) > 2 and len(set().union(*turns)) == sum(map(len, turns)) == docs.distinct().count()
+
+
+def test_spelling_equals_plain_counting(spark):
+    """Made-up words; each byte is foretold by the longest context that tells more than the next shorter one."""
+    r = random.Random(4)
+    known = sorted({"".join(r.choice("aab" if i % 2 else "bcd") for i in range(r.randint(1, 9))) for _ in range(400)})
+    grams = Counter()
+    for w in known:
+        w = "\t" * spelling.DEPTH + w + " "
+        grams.update(w[i - n + 1:i + 1] for i in range(spelling.DEPTH, len(w)) for n in range(1, spelling.DEPTH + 2))
+    events = sum(n for g, n in grams.items() if len(g) == 1) + 256
+
+    def following(context):
+        return {context + b: grams[context + b] for b in "abcd " if grams[context + b]}
+
+    def ratio(gram):
+        return grams[gram] / (sum(following(gram[:-1]).values()) if len(gram) > 1 else events)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (grams[gram] + 1) / events
+        after = following(gram[:-1])
+        total, kept = sum(after.values()), {g: n for g, n in after.items() if n >= spelling.MIN_COUNT}
+        if sum(ratio(g) * math.log(ratio(g) / ratio(g[1:])) for g in kept) < suffix_tree.MIN_DIVERGENCE:
+            return chance(gram[1:])
+        own = {g: (n - suffix_tree.DISCOUNT) / total for g, n in kept.items()}
+        return own.get(gram, 0) + (1 - sum(own.values())) * chance(gram[1:])
+
+    asked = ["", "a", "zz", "bacab", *known[:30]]
+    found = spelling.spelled(*(spark.createDataFrame([(w.encode(),) for w in words], "word binary") for words in (asked, known)))
+    found = {bytes(x.word).decode(): x.spelling for x in found.collect()}
+    padded = {w: "\t" * spelling.DEPTH + w + " " for w in asked}
+    want = {w: sum(math.log10(chance(p[i - spelling.DEPTH:i + 1])) for i in range(spelling.DEPTH, len(p))) for w, p in padded.items()}
+    assert found == pytest.approx(want)
+
+
 @pytest.mark.parametrize("share", [1e-6, 0.02])
 def test_word_contexts_equal_plain_counting(spark, monkeypatch, share):
     """Made-up texts; contexts seen twice count in a corpus of any size, whether looked up in the tasks or by a join."""
